@@ -53,9 +53,21 @@ def parse_documents(texts: DataFrame, value: str = "value") -> DataFrame:
             F.raise_error(F.concat(F.lit("not a JSON object: "),
                                    F.coalesce(F.substring(F.col(J.TEXT), 1, 200),
                                               F.lit("null"))))))
-    known = ["_id", "first_name", "last_name", "age", "position"]
+    # A known field is taken into its typed column only when its JSON type
+    # fits; otherwise it stays among the remaining fields in ``extra``.
+    oid = F.variant_get(F.col(J.DOC), "$._id['$oid']", "string")
+    taken = {
+        "_id": F.col("_t__id").startswith("OBJECT") & oid.isNotNull(),
+        "first_name": J.field_is_string("first_name"),
+        "last_name": J.field_is_string("last_name"),
+        "age": J.field_is_bigint("age")
+               & F.try_variant_get(F.col(J.DOC), "$.age", "int").isNotNull(),
+        "position": J.field_is_string("position"),
+    }
+    consumed = F.filter(F.array(*[F.when(c, F.lit(k)) for k, c in taken.items()]),
+                        lambda x: x.isNotNull())
     keys = F.filter(F.json_object_keys(F.col(J.TEXT)),
-                    lambda k: ~F.array_contains(F.array(*[F.lit(x) for x in known]), k))
+                    lambda k: ~F.array_contains(consumed, k))
     raw = F.from_json(F.col(J.TEXT), "map<string,string>")
     vmap = F.col(J.DOC).cast("map<string,variant>")
 
@@ -67,12 +79,12 @@ def parse_documents(texts: DataFrame, value: str = "value") -> DataFrame:
 
     extra = F.when(F.size(keys) > 0,
                    F.concat(F.lit("{"), F.array_join(F.transform(keys, render), ","), F.lit("}")))
-    oid = F.variant_get(F.col(J.DOC), "$._id['$oid']", "string")
     return checked.where(F.col("_ok")).select(
         oid.alias("_id"),
         J.field_string("first_name").alias("first_name"),
         J.field_string("last_name").alias("last_name"),
-        F.when(J.field_is_bigint("age"), F.variant_get(F.col(J.DOC), "$.age", "int")).alias("age"),
+        F.when(J.field_is_bigint("age"), F.try_variant_get(F.col(J.DOC), "$.age", "int"))
+        .alias("age"),
         J.field_string("position").alias("position"),
         extra.alias("extra"))
 
