@@ -76,3 +76,11 @@ def windowed_message_rates_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_positions(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_messages(_messages(spark, folder).select(*POSITION))
+
+
+def sink_write_batches(spark: SparkSession, folder: str, size: int = 1000,
+                       interval_ms: int = 1000) -> DataFrame:
+    """Each partition's messages grouped into sink write batches that close
+    at ``size`` records or ``interval_ms`` after the batch opened."""
+    from tidewater.operators.batching import sink_batches
+    return sink_batches(_messages(spark, folder), size, interval_ms)
