@@ -17,7 +17,7 @@ def sequential(folder, size, interval_ms):
     out = []
     for (t, p), g in df.groupby(["topic", "partition"]):
         g = g.sort_values("offset")
-        ts = g.timestamp.dt.tz_convert("UTC").astype("int64").to_numpy() // 1000
+        ts = g.timestamp.dt.tz_convert("UTC").dt.as_unit("us").astype("int64").to_numpy()
         offs = g.offset.to_numpy()
         b, i, n = 0, 0, len(offs)
         while i < n:
