@@ -18,13 +18,17 @@ OFFSET_CHUNK = 1 << 20
 
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per topic position.  Rows read twice are equal in every column,
-    so keeping any one of them is exact.  Select the needed columns first:
-    only those then travel through the shuffle."""
-    return df.dropDuplicates(POSITION)
+    so a plain ``distinct`` over the selected columns is exact.  It plans as a
+    hash aggregate with every column as a grouping key (binary payloads can
+    be keys, but not aggregate buffers), so copies are combined map-side
+    before the shuffle.  Select only the needed columns first: only those
+    then travel through the shuffle."""
+    return df.distinct()
 
 
 def chunk_of(offset_col: str = "offset", chunk: int = OFFSET_CHUNK):
-    return F.floor(F.col(offset_col) / F.lit(chunk)).cast("bigint")
+    """Chunk number of an offset (integral division, offsets are >= 0)."""
+    return F.expr(f"`{offset_col}` div {int(chunk)}")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

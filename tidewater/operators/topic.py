@@ -93,7 +93,7 @@ def count_below(positions: DataFrame, probes: DataFrame, probe_col: str,
     all earlier chunks -- probes may sit in chunks with no positions, so the
     per-chunk table includes their chunks too."""
     extra = [c for c in probes.columns if c not in ("topic", "partition", probe_col)]
-    pos = (positions.select(*POSITION).dropDuplicates(POSITION)
+    pos = (positions.select(*POSITION).distinct()
            .withColumn("_w", F.lit(1)))
     for c in extra:
         pos = pos.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))

@@ -76,7 +76,7 @@ def archive_topic_by_day(spark: SparkSession, folder: str, out_dir: str | None =
     day of broker time.  Each run replaces exactly the days it writes
     (dynamic partition overwrite), so a rerun never duplicates."""
     out_dir = out_dir or new_run_dir(spark, "archive")
-    msgs = (read_table(spark, folder, RATING_MESSAGES).dropDuplicates(POSITION)
+    msgs = (read_table(spark, folder, RATING_MESSAGES).distinct()
             .withColumn("day", F.to_date(F.col("timestamp"))))
     for _ in range(1 + reruns):
         (msgs.repartition("day").write.mode("overwrite")
@@ -92,7 +92,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, out_dir: str | Non
     fails on a bad message.  Returns the quarantine."""
     out_dir = out_dir or new_run_dir(spark, "quarantine")
     msgs = read_table(spark, folder, RATING_MESSAGES).select(*POSITION, "timestamp", "value")
-    classified = J.classify_ratings(msgs.dropDuplicates(POSITION))
+    classified = J.classify_ratings(msgs.distinct())
     # Classify once: the written table feeds both outputs.
     classified.write.mode("overwrite").parquet(f"{out_dir}/_classified")
     done = spark.read.parquet(f"{out_dir}/_classified")
