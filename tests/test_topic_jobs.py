@@ -140,3 +140,42 @@ def test_chunked_ordering_matches_single_chunk(spark, folder):
     g_small = Counter(tuple(r) for r in ops.offset_gaps(msgs, chunk=50).collect())
     g_big = Counter(tuple(r) for r in ops.offset_gaps(msgs).collect())
     assert g_small == g_big
+
+
+def _topic_rows(spark, rows):
+    import datetime as dt
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    data = [("t", p, o, base + dt.timedelta(seconds=s), 0, k, v) for p, o, s, k, v in rows]
+    return spark.createDataFrame(
+        data, "topic string, partition int, offset long, timestamp timestamp, "
+              "timestamp_type int, key binary, value binary")
+
+
+def test_producer_retries_small_cases(spark):
+    from tidewater.operators.topic import producer_retries
+    rows = [
+        (0, 1, 100, None, b"a"), (0, 2, 130, None, b"a"),      # retry of 1
+        (0, 3, 95, None, b"a"),                                 # earlier time, later offset
+        (0, 4, 300, None, b"a"),                                # too far from all
+        (0, 5, 100, b"", b"a"),                                 # empty key differs from null
+        (0, 6, 160, None, b"a"), (0, 6, 160, None, b"a"),       # read twice, retry of 2
+        (1, 7, 100, None, b"a"),                                # other partition
+        (0, 8, 100, None, None), (0, 9, 100, None, None),       # tombstones never retry
+    ]
+    got = {(r.partition, r.offset): r.original_offset
+           for r in producer_retries(_topic_rows(spark, rows), 30).collect()}
+    assert got == {(0, 2): 1, (0, 3): 1, (0, 6): 2}
+
+
+def test_count_below_across_chunks(spark):
+    from tidewater.operators.topic import count_below
+    offsets = [0, 1, 2, 5, 9, 10, 11, 30, 31, 64]
+    pos = spark.createDataFrame([("t", 0, o) for o in offsets + [5, 9]],
+                                "topic string, partition int, offset long")
+    probes = spark.createDataFrame([("t", 0, x, x) for x in (0, 3, 9, 12, 40, 64, 100)] +
+                                   [("t", 1, 5, 5)],
+                                   "topic string, partition int, x long, tag long")
+    got = {(r.partition, r.tag): r.below for r in count_below(pos, probes, "x", chunk=4).collect()}
+    want = {(0, x): sum(o < x for o in offsets) for x in (0, 3, 9, 12, 40, 64, 100)}
+    want[(1, 5)] = 0
+    assert got == want

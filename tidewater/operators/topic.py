@@ -177,20 +177,37 @@ def replay_from(messages: DataFrame, start_ts) -> DataFrame:
         decode_utf8(F.col("value")).alias("text"))
 
 
+def payload_digest(key, value):
+    """SHA-256 of a message's key and value bytes (a null key differs from an
+    empty one): a fixed 64-character stand-in for the pair."""
+    key_part = F.coalesce(F.sha2(key, 256), F.lit("-"))
+    return F.sha2(F.concat_ws(":", key_part, F.sha2(value, 256)), 256)
+
+
 def producer_retries(messages: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Messages repeating an earlier-offset message's key and value bytes in
     the same partition with broker times at most ``within_seconds`` apart.
 
     Within one (partition, key, value) group ordered by time, the smallest
     offset in the band [t - w, t + w] is the original when it is below the
-    row's own offset -- a sliding range window, no pairs are formed."""
-    facts = distinct_messages(messages.select(*POSITION, "timestamp", "key", "value")
-                              .where(F.col("value").isNotNull()))
+    row's own offset -- a sliding range window, no pairs are formed.  The
+    group is cut into time buckets of width w; each row also visits its two
+    neighbouring buckets as context, so every band lies inside one bucket's
+    window and even a payload repeated a million times is spread over its
+    time range.  Only positions, times and a payload digest are copied."""
     w_us = int(within_seconds) * 1_000_000
-    w = (Window.partitionBy("topic", "partition", F.xxhash64("key", "value"), "key", "value")
-         .orderBy(F.unix_micros("timestamp")).rangeBetween(-w_us, w_us))
-    return (facts.withColumn("original_offset", F.min("offset").over(w))
-            .where(F.col("original_offset") < F.col("offset"))
+    if w_us <= 0:
+        raise ValueError("within_seconds must be positive")
+    facts = distinct_messages(messages.where(F.col("value").isNotNull()).select(
+        *POSITION, F.unix_micros("timestamp").alias("_ts"),
+        payload_digest(F.col("key"), F.col("value")).alias("_g")))
+    spread = facts.select(
+        "*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_d")).withColumn(
+        "_bucket", F.expr(f"floor(_ts / {w_us})") + F.col("_d"))
+    w = (Window.partitionBy("topic", "partition", "_g", "_bucket")
+         .orderBy("_ts").rangeBetween(-w_us, w_us))
+    return (spread.withColumn("original_offset", F.min("offset").over(w))
+            .where((F.col("_d") == 0) & (F.col("original_offset") < F.col("offset")))
             .select(*POSITION, "original_offset"))
 
 

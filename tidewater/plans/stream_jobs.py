@@ -79,7 +79,10 @@ def archive_topic_by_day(spark: SparkSession, folder: str, out_dir: str | None =
     msgs = (read_table(spark, folder, RATING_MESSAGES).distinct()
             .withColumn("day", F.to_date(F.col("timestamp"))))
     for _ in range(1 + reruns):
-        (msgs.repartition("day").write.mode("overwrite")
+        # Cluster rows of a day together, but by (day, partition, offset
+        # chunk), so no task receives a whole day.
+        (msgs.repartition("day", "partition", F.expr("offset div 1048576"))
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day")
          .parquet(out_dir))
     return spark.read.parquet(out_dir).select(
