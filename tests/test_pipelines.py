@@ -12,6 +12,7 @@ import pytest
 from tidewater.plans import keyed_jobs, pipelines, stream_jobs
 from tidewater.session import new_run_dir
 from tidewater.sinks.keyed_table import KeyedTable, TableSchemaError
+from tidewater.sinks.storage import write_json
 
 from . import model
 
@@ -40,8 +41,7 @@ def test_keyed_table_keeps_existing_rows_and_checks_schema(spark, sf0001):
     with pytest.raises(ValueError):
         KeyedTable(spark, root, "flink-sink", "movie_ratings")
     bad = KeyedTable(spark, root, "other", "t")
-    spark.createDataFrame([(0, "key"), (1, "value")], "pos int, column string") \
-        .write.json(f"{bad.dir}/_schema")
+    write_json(spark, f"{bad.dir}/_schema.json", {"columns": ["key", "value"]})
     with pytest.raises(TableSchemaError):
         bad.create_if_absent()
 

@@ -74,3 +74,21 @@ def non_ascii(s: Column) -> Column:
     """True when a string holds any character outside ASCII (ASCII text is
     always in NFC, so only these need the normalization UDF)."""
     return s.rlike(r"[^\x00-\x7F]")
+
+
+UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000,
+               "day": 86_400_000_000}
+
+
+def utc_floor(ts: Column, unit: str) -> Column:
+    """A timestamp rounded down to a whole UTC second, minute, hour or day,
+    whatever the session time zone."""
+    step = UNIT_MICROS[unit]
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(UNIT_MICROS["day"]))
+    return F.date_from_unix_date(days.cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import byte_length, decode_utf8, is_valid_utf8
+from tidewater.functions.text import byte_length, decode_utf8, is_valid_utf8, utc_floor
 from tidewater.operators.common import (OFFSET_CHUNK, POSITION, TOPIC_PARTITION,
                                         bounded_broadcast, chunk_of, distinct_messages)
 
@@ -132,7 +132,7 @@ def partition_skew(messages: DataFrame) -> DataFrame:
     all messages, ratio to the topic's mean per partition, and the busiest UTC
     hour (earliest on ties).  Windows run only over aggregated rows."""
     facts = distinct_messages(messages.select(
-        *POSITION, F.date_trunc("hour", "timestamp").alias("hour")))
+        *POSITION, utc_floor(F.col("timestamp"), "hour").alias("hour")))
     hourly = facts.groupBy("topic", "partition", "hour").agg(F.count(F.lit(1)).alias("n"))
     wbusy = Window.partitionBy(*TOPIC_PARTITION).orderBy(F.desc("n"), F.asc("hour"))
     per_part = (hourly
@@ -215,7 +215,7 @@ def windowed_counts(messages: DataFrame, unit: str = "minute") -> DataFrame:
     """Messages, tombstones and payload bytes per partition and time window
     of broker time (batch form of the running stream)."""
     facts = distinct_messages(messages.select(
-        *POSITION, F.date_trunc(unit, "timestamp").alias("window_start"),
+        *POSITION, utc_floor(F.col("timestamp"), unit).alias("window_start"),
         byte_length(F.col("value")).alias("_len")))
     return facts.groupBy("topic", "partition", "window_start").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import json as J
-from tidewater.functions.text import byte_length
+from tidewater.functions.text import byte_length, utc_date, utc_floor
 from tidewater.operators.common import POSITION
 from tidewater.operators.records import typed_ratings
 from tidewater.plans.pipelines import rating_stream
@@ -29,7 +29,7 @@ SHAPE_SCHEMA = T.StructType([
 
 def _minute_counts(batch: DataFrame) -> DataFrame:
     facts = relay.dedupe_in_batch(batch).select(
-        "topic", "partition", F.date_trunc("minute", "timestamp").alias("window_start"),
+        "topic", "partition", utc_floor(F.col("timestamp"), "minute").alias("window_start"),
         byte_length(F.col("value")).alias("_len"))
     return facts.groupBy("topic", "partition", "window_start").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -54,7 +54,7 @@ def windowed_message_rates(spark: SparkSession, folder: str, out_dir: str | None
 def _hourly_shapes(batch: DataFrame) -> DataFrame:
     msgs = relay.dedupe_in_batch(batch).select(*POSITION, "timestamp", "value")
     classified = J.classify_ratings(msgs)
-    return (classified.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"),
+    return (classified.groupBy(utc_floor(F.col("timestamp"), "hour").alias("window_start"),
                                "status", "shape")
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -77,7 +77,7 @@ def archive_topic_by_day(spark: SparkSession, folder: str, out_dir: str | None =
     (dynamic partition overwrite), so a rerun never duplicates."""
     out_dir = out_dir or new_run_dir(spark, "archive")
     msgs = (read_table(spark, folder, RATING_MESSAGES).distinct()
-            .withColumn("day", F.to_date(F.col("timestamp"))))
+            .withColumn("day", utc_date(F.col("timestamp"))))
     for _ in range(1 + reruns):
         # Cluster rows of a day together, but by (day, partition, offset
         # chunk), so no task receives a whole day.

@@ -3,10 +3,10 @@ log in a folder, resolved to the latest write per id when read.
 
 Layout under a root folder::
 
-    <root>/<namespace>/_namespace/      namespace properties (replication)
-    <root>/<namespace>/<table>/_schema/ column list of the table
+    <root>/<namespace>/_namespace.json     namespace properties (replication)
+    <root>/<namespace>/<table>/_schema.json column list of the table
     <root>/<namespace>/<table>/log/load=<n>/ rows (id, data, batch_id, written_at)
-    <root>/<namespace>/<table>/_versions/  pointers to compacted versions
+    <root>/<namespace>/<table>/_versions/  numbered pointers to compacted versions
 
 Plain Parquet cannot update rows in place, so every load appends under its
 own ``load`` number and a reload of the same number replaces its files (a
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sinks.storage import list_names, path_exists, read_json, write_json
+
 SAFE_NAME = re.compile(r"^[A-Za-z][A-Za-z0-9_]*$")
 KEYED_COLUMNS = ["id", "data"]
 LOG_SCHEMA = T.StructType([
@@ -39,17 +41,6 @@ class TableSchemaError(RuntimeError):
     """An existing table has other columns than the keyed layout."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def check_name(name: str) -> str:
     if not isinstance(name, str) or not SAFE_NAME.match(name):
         raise ValueError(f"unsafe name {name!r}: use letters, digits and underscores, "
@@ -73,21 +64,21 @@ class KeyedTable:
         """Create the namespace (with its replication factor) and the table
         when absent; an existing table must have the keyed columns."""
         spark = self.spark
-        if not path_exists(spark, f"{self.ns_dir}/_namespace"):
-            spark.createDataFrame([(self.namespace, "SimpleStrategy", int(replication))],
-                                  "namespace string, strategy string, replication int") \
-                .coalesce(1).write.mode("overwrite").json(f"{self.ns_dir}/_namespace")
-        schema_dir = f"{self.dir}/_schema"
-        if path_exists(spark, schema_dir):
-            cols = [r["column"] for r in spark.read.json(schema_dir).orderBy("pos").collect()]
+        ns_meta = f"{self.ns_dir}/_namespace.json"
+        if not path_exists(spark, ns_meta):
+            write_json(spark, ns_meta, {"namespace": self.namespace,
+                                        "strategy": "SimpleStrategy",
+                                        "replication": int(replication)}, overwrite=True)
+        schema_file = f"{self.dir}/_schema.json"
+        if path_exists(spark, schema_file):
+            cols = read_json(spark, schema_file).get("columns")
             if cols != KEYED_COLUMNS:
                 raise TableSchemaError(
                     f"table {self.namespace}.{self.table} exists with columns {cols}, "
                     f"expected {KEYED_COLUMNS}")
         else:
-            spark.createDataFrame([(i, c) for i, c in enumerate(KEYED_COLUMNS)],
-                                  "pos int, column string") \
-                .coalesce(1).write.mode("overwrite").json(schema_dir)
+            write_json(spark, schema_file, {"columns": KEYED_COLUMNS, "key": "id"},
+                       overwrite=True)
         return self
 
     # -- writing ----------------------------------------------------------
@@ -104,24 +95,27 @@ class KeyedTable:
         out.write.mode("overwrite").parquet(f"{self.log_dir()}/load={int(load_no)}")
 
     def next_load_no(self) -> int:
-        if not path_exists(self.spark, self.log_dir()):
-            return 0
-        loads = self.log().agg(F.max("load")).first()[0]
-        return 0 if loads is None else int(loads) + 1
+        loads = [int(n[5:]) for n in list_names(self.spark, self.log_dir())
+                 if n.startswith("load=")]
+        return max(loads) + 1 if loads else 0
 
     # -- reading ----------------------------------------------------------
+    def _versions(self) -> list[int]:
+        return sorted(int(n[:-5]) for n in list_names(self.spark, f"{self.dir}/_versions")
+                      if n.endswith(".json"))
+
     def log_dir(self) -> str:
         """Folder of the current log version (see ``compact``)."""
-        ptr = f"{self.dir}/_versions"
-        if path_exists(self.spark, ptr):
-            row = (self.spark.read.json(ptr).orderBy(F.desc("seq")).first())
-            return f"{self.dir}/{row['version']}"
+        seqs = self._versions()
+        if seqs:
+            version = read_json(self.spark, f"{self.dir}/_versions/{seqs[-1]}.json")["version"]
+            return f"{self.dir}/{version}"
         return f"{self.dir}/log"
 
     def log(self) -> DataFrame:
         """Every stored write with its load number."""
         d = self.log_dir()
-        if not path_exists(self.spark, d):
+        if not any(n.startswith("load=") for n in list_names(self.spark, d)):
             return self.spark.createDataFrame([], LOG_READ_SCHEMA)
         return (self.spark.read.schema(LOG_READ_SCHEMA)
                 .option("basePath", d).parquet(f"{d}/load=*"))
@@ -133,19 +127,18 @@ class KeyedTable:
     # -- maintenance ------------------------------------------------------
     def compact(self) -> str:
         """Rewrite the log as one load holding only the latest write per id,
-        into a new version folder, then switch the pointer to it.  Readers
-        see either the old or the new version, never a mix."""
+        into a new version folder, then switch to it by adding a pointer
+        file with the next sequence number.  The pointer is created only
+        after the data is complete and is never rewritten (creating an
+        existing one fails), so readers see either the old or the new
+        version, never a mix."""
         import uuid
         version = f"v-{uuid.uuid4().hex[:12]}"
         latest = resolve_latest(self.log()).select("id", "data", "batch_id", "written_at")
         latest.write.mode("overwrite").parquet(f"{self.dir}/{version}/load=0")
-        # The pointer is a new, never rewritten entry with a higher sequence
-        # number, written only after the data is complete.
-        seq = 1
-        if path_exists(self.spark, f"{self.dir}/_versions"):
-            seq = int(self.spark.read.json(f"{self.dir}/_versions").agg(F.max("seq")).first()[0]) + 1
-        self.spark.createDataFrame([(seq, version)], "seq long, version string").coalesce(1) \
-            .write.mode("append").json(f"{self.dir}/_versions")
+        seqs = self._versions()
+        seq = seqs[-1] + 1 if seqs else 1
+        write_json(self.spark, f"{self.dir}/_versions/{seq}.json", {"version": version})
         return version
 
 

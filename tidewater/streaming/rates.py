@@ -14,7 +14,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.sinks.keyed_table import path_exists
+from tidewater.sinks.storage import list_names, path_exists
 
 
 def accumulator(state_dir: str, keys: list[str], sums: list[str],
@@ -52,14 +52,8 @@ def read_totals(spark: SparkSession, state_dir: str, schema) -> DataFrame:
     state_dir = state_dir.rstrip("/")
     if not path_exists(spark, state_dir):
         return spark.createDataFrame([], schema)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    latest = -1
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v="):
-            latest = max(latest, int(name[2:]))
+    versions = [int(n[2:]) for n in list_names(spark, state_dir) if n.startswith("v=")]
+    latest = max(versions) if versions else -1
     if latest < 0:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{state_dir}/v={latest}")
