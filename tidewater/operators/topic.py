@@ -221,3 +221,19 @@ def windowed_counts(messages: DataFrame, unit: str = "minute") -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("_len").isNull()).alias("tombstones"),
         F.coalesce(F.sum("_len"), F.lit(0)).cast("bigint").alias("value_bytes"))
+
+
+def compact_by_key(messages: DataFrame) -> DataFrame:
+    """Log compaction of a keyed topic: per (topic, partition, key) the
+    latest message (highest offset), dropped when that latest message is a
+    tombstone.  Messages without a key cannot be compacted and are left
+    out.  A max over an ordered struct, combined map-side, so a hot key
+    costs one partial row per task."""
+    latest = (messages.where(F.col("key").isNotNull())
+              .groupBy("topic", "partition", "key")
+              .agg(F.max(F.struct("offset", "timestamp", "timestamp_type", "value")).alias("_m")))
+    return (latest.where(F.col("_m.value").isNotNull())
+            .select("topic", "partition", F.col("_m.offset").alias("offset"),
+                    F.col("_m.timestamp").alias("timestamp"),
+                    F.col("_m.timestamp_type").alias("timestamp_type"),
+                    "key", F.col("_m.value").alias("value")))

@@ -84,3 +84,10 @@ def sink_write_batches(spark: SparkSession, folder: str, size: int = 1000,
     at ``size`` records or ``interval_ms`` after the batch opened."""
     from tidewater.operators.batching import sink_batches
     return sink_batches(_messages(spark, folder), size, interval_ms)
+
+
+def topic_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating topic as a compacted topic keeps it: the latest message of
+    each key per partition, without keys whose latest message is a
+    tombstone."""
+    return ops.compact_by_key(_messages(spark, folder))
