@@ -69,6 +69,18 @@ def parse_records(df: DataFrame, value: str = "value", binary: bool = True) -> D
             .drop("_arr", "_tail_ok"))
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, for conditions on parsed columns.
+
+    A ``where`` would be pushed below the projections that parse the JSON,
+    with the parse expression substituted into the predicate once for every
+    column it reaches -- several parses per row.  Exploding a one-element
+    array that is null unless ``cond`` holds keeps exactly the same rows,
+    but is not a predicate, so the parse runs once per row."""
+    return (df.withColumn("_keep", F.explode(F.when(cond, F.array(F.lit(True)))))
+            .drop("_keep"))
+
+
 def with_field_types(df: DataFrame, names) -> DataFrame:
     """Add ``_t_<name>``: Spark's type name of top-level field ``name`` of
     ``_doc`` (STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID for JSON
@@ -200,4 +212,4 @@ def valid_message_records(df: DataFrame, value: str = "value") -> DataFrame:
     exactly one JSON object with no key repeated at any level), with the
     parsed view columns added."""
     parsed = parse_records(df, value)
-    return parsed.where(F.coalesce(F.col(UTF8), F.lit(False)) & F.col(RECORD))
+    return keep_rows(parsed, F.coalesce(F.col(UTF8), F.lit(False)) & F.col(RECORD))

@@ -48,11 +48,10 @@ def parse_documents(texts: DataFrame, value: str = "value") -> DataFrame:
     remaining fields in text order (null when none)."""
     parsed = J.with_field_types(J.parse_records(texts, value, binary=False),
                                 ["_id", "first_name", "last_name", "age", "position"])
-    checked = parsed.withColumn(
-        "_ok", F.when(F.col(J.RECORD), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("not a JSON object: "),
-                                   F.coalesce(F.substring(F.col(J.TEXT), 1, 200),
-                                              F.lit("null"))))))
+    # Every row passes through this check: a text that is not one JSON
+    # object without repeated keys fails the job.
+    failure = F.raise_error(F.concat(F.lit("not a JSON object: "),
+                                     F.coalesce(F.substring(F.col(J.TEXT), 1, 200), F.lit("null"))))
     # A known field is taken into its typed column only when its JSON type
     # fits; otherwise it stays among the remaining fields in ``extra``.
     oid = F.variant_get(F.col(J.DOC), "$._id['$oid']", "string")
@@ -79,8 +78,8 @@ def parse_documents(texts: DataFrame, value: str = "value") -> DataFrame:
 
     extra = F.when(F.size(keys) > 0,
                    F.concat(F.lit("{"), F.array_join(F.transform(keys, render), ","), F.lit("}")))
-    return checked.where(F.col("_ok")).select(
-        oid.alias("_id"),
+    return parsed.select(
+        F.when(F.col(J.RECORD), oid).otherwise(failure).alias("_id"),
         J.field_string("first_name").alias("first_name"),
         J.field_string("last_name").alias("last_name"),
         F.when(J.field_is_bigint("age"), F.try_variant_get(F.col(J.DOC), "$.age", "int"))
@@ -130,8 +129,7 @@ def document_issues(docs: DataFrame) -> DataFrame:
     ]
     issues = F.filter(F.array(*[F.when(cond, F.lit(code)) for code, cond in codes]),
                       lambda x: x.isNotNull())
-    return (parsed.select("_id", issues.alias("issues"))
-            .where(F.size("issues") > 0))
+    return J.keep_rows(parsed.select("_id", issues.alias("issues")), F.size("issues") > 0)
 
 
 def same_text(a, b):

@@ -1,6 +1,13 @@
 """Operators that look inside rating payloads: validation, typed ingest,
-quarantine, field census and drift, late payloads, title spellings, document
-ids and projection."""
+field census and drift, late payloads, title spellings, document ids and
+projection.
+
+Each operator parses every row where it is read, keeps only the small facts
+it needs (status, field names, a title, a timestamp), and only then drops
+the copies of positions read twice -- copies give identical facts, so this
+is exact, and the shuffle carries the facts instead of the payload bytes.
+Filters on parsed columns go through ``keep_rows`` so the parse runs once.
+"""
 
 from __future__ import annotations
 
@@ -17,8 +24,8 @@ TYPED_COLUMNS = ["movie", "user_id", "rating", "timestamp", "format", "actor"]
 def validate(messages: DataFrame) -> DataFrame:
     """Status (first defect, or ok) and shape (v1/v2/partial for ok) of every
     message."""
-    msgs = distinct_messages(messages.select(*POSITION, "value"))
-    return J.classify_ratings(msgs).select(*POSITION, "status", "shape")
+    classified = J.classify_ratings(messages.select(*POSITION, "value"))
+    return distinct_messages(classified.select(*POSITION, "status", "shape"))
 
 
 def typed_ratings(messages: DataFrame) -> DataFrame:
@@ -43,27 +50,13 @@ def typed_ratings(messages: DataFrame) -> DataFrame:
         J.field_string("actor").alias("actor"))
 
 
-def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into (typed rows of usable messages, quarantine of the
-    rest with status and original bytes).  Both come from one classified
-    frame; callers persist it or write both outputs from one pass."""
-    msgs = distinct_messages(messages.select(*POSITION, "timestamp", "value"))
-    classified = J.classify_ratings(msgs)
-    good = classified.where(F.col("status") == "ok")
-    typed = typed_ratings(good.select(*POSITION, "value"))
-    quarantine = (classified.where(F.col("status") != "ok")
-                  .select(*POSITION, "timestamp", "status", F.col("value").alias("raw")))
-    return typed, quarantine
-
-
 def field_sets(messages: DataFrame) -> DataFrame:
     """Valid records counted by their exact set of top-level keys (sorted by
     code point, comma-joined), with first and last broker time."""
-    msgs = distinct_messages(messages.select(*POSITION, "timestamp", "value"))
-    valid = J.valid_message_records(msgs)
-    keyed = valid.select(
-        F.array_join(F.array_sort(F.json_object_keys(F.col(J.TEXT))), ",").alias("field_set"),
-        "timestamp")
+    valid = J.valid_message_records(messages.select(*POSITION, "timestamp", "value"))
+    keyed = distinct_messages(valid.select(
+        *POSITION, "timestamp",
+        F.array_join(F.array_sort(F.json_object_keys(F.col(J.TEXT))), ",").alias("field_set")))
     return keyed.groupBy("field_set").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
@@ -72,51 +65,59 @@ def field_sets(messages: DataFrame) -> DataFrame:
 def field_types(messages: DataFrame) -> DataFrame:
     """For each top-level field of valid records, how many records carry it
     with each JSON type (integer means written without fraction or
-    exponent)."""
-    msgs = distinct_messages(messages.select(*POSITION, "value"))
-    valid = J.valid_message_records(msgs)
+    exponent).  A valid record has each key once, so (position, field)
+    identifies an entry."""
+    valid = J.valid_message_records(messages.select(*POSITION, "value"))
     entries = valid.select(
-        F.col(J.TEXT).alias("_text"),
+        *POSITION, F.col(J.TEXT).alias("_text"),
         F.explode(F.map_entries(F.col(J.DOC).cast("map<string,variant>"))).alias("e"))
-    typed = entries.select(
-        F.col("e.key").alias("field"),
+    typed = distinct_messages(entries.select(
+        *POSITION, F.col("e.key").alias("field"),
         J.json_type_name(
             F.schema_of_variant(F.col("e.value")),
-            F.from_json(F.col("_text"), "map<string,string>")[F.col("e.key")]).alias("json_type"))
+            F.from_json(F.col("_text"), "map<string,string>")[F.col("e.key")]).alias("json_type")))
     return typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def _payload_times(messages: DataFrame) -> DataFrame:
+    """(position, broker time, payload timestamp) of valid records whose
+    top-level timestamp is a JSON integer within BIGINT, one row per
+    position."""
+    valid = J.with_field_types(
+        J.valid_message_records(messages.select(*POSITION, "timestamp", "value")), ["timestamp"])
+    valid = J.keep_rows(valid, J.field_is_bigint("timestamp"))
+    return distinct_messages(valid.select(
+        *POSITION, "timestamp",
+        F.variant_get(F.col(J.DOC), "$.timestamp", "bigint").alias("payload_ts")))
+
+
 def late_payloads(messages: DataFrame, max_skew_seconds: int = 60) -> DataFrame:
     """Valid records whose own integer timestamp is more than
     ``max_skew_seconds`` from the broker time, either way."""
-    msgs = distinct_messages(messages.select(*POSITION, "timestamp", "value"))
-    valid = J.with_field_types(J.valid_message_records(msgs), ["timestamp"])
-    lagged = valid.where(J.field_is_bigint("timestamp")).select(
-        *POSITION, F.col("timestamp").alias("broker_ts"),
-        F.variant_get(F.col(J.DOC), "$.timestamp", "bigint").alias("payload_ts"))
-    lagged = lagged.withColumn("lag_seconds",
-                               epoch_seconds_floor(F.col("broker_ts")) - F.col("payload_ts"))
+    lagged = _payload_times(messages).select(
+        *POSITION, F.col("timestamp").alias("broker_ts"), "payload_ts",
+        (epoch_seconds_floor(F.col("timestamp")) - F.col("payload_ts")).alias("lag_seconds"))
     d = int(max_skew_seconds)
-    return lagged.where((F.col("lag_seconds") > d) | (F.col("lag_seconds") < -d))
+    return J.keep_rows(lagged, (F.col("lag_seconds") > d) | (F.col("lag_seconds") < -d))
 
 
 def record_lags(messages: DataFrame) -> DataFrame:
     """Broker time (whole seconds, rounded down) minus payload timestamp, for
     valid records whose timestamp is a JSON integer."""
-    msgs = distinct_messages(messages.select(*POSITION, "timestamp", "value"))
-    valid = J.with_field_types(J.valid_message_records(msgs), ["timestamp"])
-    return valid.where(J.field_is_bigint("timestamp")).select(
+    return _payload_times(messages).select(
         "topic", "partition",
-        (epoch_seconds_floor(F.col("timestamp"))
-         - F.variant_get(F.col(J.DOC), "$.timestamp", "bigint")).alias("lag"))
+        (epoch_seconds_floor(F.col("timestamp")) - F.col("payload_ts")).alias("lag"))
 
 
 def movie_titles(messages: DataFrame) -> DataFrame:
-    """The top-level movie string of each valid record (escapes resolved)."""
-    msgs = distinct_messages(messages.select(*POSITION, "value"))
-    valid = J.with_field_types(J.valid_message_records(msgs), ["movie"])
-    return valid.where(J.field_is_string("movie")).select(
-        J.field_string("movie").alias("movie"))
+    """The top-level movie string of each valid record (escapes resolved),
+    one row per position."""
+    valid = J.with_field_types(J.valid_message_records(messages.select(*POSITION, "value")),
+                               ["movie"])
+    valid = J.keep_rows(valid, J.field_is_string("movie"))
+    return distinct_messages(valid.select(
+        *POSITION, F.variant_get(F.col(J.DOC), "$.movie", "string").alias("movie"))
+    ).select("movie")
 
 
 def title_variants(messages: DataFrame) -> DataFrame:
@@ -134,18 +135,21 @@ def title_variants(messages: DataFrame) -> DataFrame:
 
 def payload_id_collisions(messages: DataFrame) -> DataFrame:
     """Document ids ({"$oid": ...} in _id) carried by two or more messages,
-    with how many distinct payload texts carry them."""
-    msgs = distinct_messages(messages.select(*POSITION, "value"))
-    valid = J.with_field_types(J.valid_message_records(msgs), ["_id"])
+    with how many distinct payload texts carry them (compared by SHA-256 of
+    the payload bytes, so only the digest travels)."""
+    valid = J.with_field_types(J.valid_message_records(messages.select(*POSITION, "value")),
+                               ["_id"])
     id_map = F.variant_get(F.col(J.DOC), "$._id", "variant").cast("map<string,variant>")
-    with_map = valid.where(F.col("_t__id").startswith("OBJECT")).select(
-        F.col(J.TEXT).alias("text"), id_map.alias("_m"))
+    with_map = J.keep_rows(valid, F.coalesce(F.col("_t__id").startswith("OBJECT"), F.lit(False)))
+    with_map = with_map.select(*POSITION, F.sha2(F.col("value"), 256).alias("digest"),
+                               id_map.alias("_m"))
     oid_var = F.col("_m").getItem("$oid")
-    oids = with_map.where(
-        (F.size("_m") == 1) & (F.schema_of_variant(oid_var) == "STRING")
-    ).select(F.variant_get(oid_var, "$", "string").alias("oid"), "text")
+    oids = J.keep_rows(with_map, (F.size("_m") == 1)
+                       & F.coalesce(F.schema_of_variant(oid_var) == "STRING", F.lit(False)))
+    oids = distinct_messages(oids.select(
+        *POSITION, F.variant_get(oid_var, "$", "string").alias("oid"), "digest"))
     return (oids.groupBy("oid").agg(F.count(F.lit(1)).alias("messages"),
-                                    F.countDistinct("text").alias("distinct_texts"))
+                                    F.countDistinct("digest").alias("distinct_texts"))
             .where(F.col("messages") >= 2))
 
 
@@ -154,8 +158,7 @@ def project(messages: DataFrame, fields) -> DataFrame:
     order, values unchanged; absent fields stay absent.  Null for a null
     value or a text that is not a valid record."""
     fields = list(fields)
-    msgs = distinct_messages(messages.select(*POSITION, "value"))
-    parsed = J.parse_records(msgs)
+    parsed = J.parse_records(messages.select(*POSITION, "value"))
     wanted = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
     keys = F.filter(F.json_object_keys(F.col(J.TEXT)), lambda k: F.array_contains(wanted, k))
     raw = F.from_json(F.col(J.TEXT), "map<string,string>")
@@ -171,7 +174,7 @@ def project(messages: DataFrame, fields) -> DataFrame:
 
     body = F.array_join(F.transform(keys, render), ",")
     projected = F.when(F.col(J.RECORD), F.concat(F.lit("{"), body, F.lit("}")))
-    return parsed.select(*POSITION, projected.alias("projected"))
+    return distinct_messages(parsed.select(*POSITION, projected.alias("projected")))
 
 
 def json_string(s):
