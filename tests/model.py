@@ -57,7 +57,8 @@ def field_sets(folder):
         k = ",".join(sorted(d.keys()))
         n, lo, hi = agg.get(k, (0, r.timestamp, r.timestamp))
         agg[k] = (n + 1, min(lo, r.timestamp), max(hi, r.timestamp))
-    return {k: v[0] for k, v in agg.items()}
+    return {k: (v[0], v[1].to_pydatetime().replace(tzinfo=None),
+                v[2].to_pydatetime().replace(tzinfo=None)) for k, v in agg.items()}
 
 
 def field_types(folder):

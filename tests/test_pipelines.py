@@ -138,3 +138,9 @@ def test_archive_rerun_is_idempotent(spark, folder):
     a = stream_jobs.archive_topic_by_day(spark, folder, d, reruns=0).count()
     b = stream_jobs.archive_topic_by_day(spark, folder, d, reruns=1).count()
     assert a == b == len(model.messages(folder))
+
+
+def test_topic_sink_round_trip(spark, folder):
+    rows = pipelines.topic_sink_job(spark, folder).collect()
+    assert Counter(r.value for r in rows) == decoded(folder)
+    assert all(r.key is None for r in rows)

@@ -52,3 +52,11 @@ def kafka_reader_options(bootstrap_servers: str, topic: str, group_id: str | Non
     if group_id:
         opts["kafka.group.id"] = group_id
     return opts
+
+
+def write_kafka(texts: DataFrame, bootstrap_servers: str, topic: str,
+                value: str = "value") -> None:
+    """Append texts to a Kafka topic as values without keys (needs Spark's
+    Kafka connector on the classpath; delivery is at least once)."""
+    (texts.select(F.col(value).cast("binary").alias("value")).write.format("kafka")
+     .options(**kafka_writer_options(bootstrap_servers, topic)).save())
