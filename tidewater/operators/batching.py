@@ -153,6 +153,11 @@ def sink_batches(messages: DataFrame, size: int = 1000, interval_ms: int = 1000,
             .withColumn("chunk", F.col("chunk") - 1).withColumn("_look", F.lit(True)))
     rows = ranked.withColumn("_look", F.lit(False)).unionByName(look).select(
         "topic", "partition", "chunk", "rank", "offset", "ts", "_look")
+    # Both chunk passes read these rows: checkpoint them once (a compact
+    # table of numbers) instead of ranking the topic twice.
+    from tidewater.session import work_root
+    work_root(messages.sparkSession)
+    rows = rows.checkpoint(eager=True)
     keys = ["topic", "partition", "chunk"]
     summary = rows.groupBy(*keys).applyInPandas(
         _summarize(size, interval, chunk),
