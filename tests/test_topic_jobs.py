@@ -179,3 +179,14 @@ def test_count_below_across_chunks(spark):
     want = {(0, x): sum(o < x for o in offsets) for x in (0, 3, 9, 12, 40, 64, 100)}
     want[(1, 5)] = 0
     assert got == want
+
+
+def test_row_ids_stable_namespaced_or_random(spark, sf0001):
+    a = {(r.offset, r.partition): r.id for r in topic_jobs.assign_row_id(spark, sf0001).collect()}
+    b = {(r.offset, r.partition): r.id for r in topic_jobs.assign_row_id(spark, sf0001).collect()}
+    assert a == b
+    c = {(r.offset, r.partition): r.id
+         for r in topic_jobs.assign_row_id(spark, sf0001, namespace="topic-v2").collect()}
+    assert not set(a.values()) & set(c.values())
+    rnd = [r.id for r in topic_jobs.assign_row_id(spark, sf0001, random_ids=True).collect()]
+    assert len(set(rnd)) == len(rnd) == len(a)

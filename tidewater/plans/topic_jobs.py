@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.ids import position_uuid
+from tidewater.functions.ids import position_uuid, random_uuid
 from tidewater.functions.text import decode_utf8
 from tidewater.operators import topic as ops
 from tidewater.operators.common import POSITION, distinct_messages
@@ -61,12 +61,17 @@ def replay_from_timestamp(spark: SparkSession, folder: str,
     return ops.replay_from(_messages(spark, folder), start)
 
 
-def assign_row_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message's payload text paired with a new unique row id."""
-    msgs = ops.dedupe_positions(_messages(spark, folder))
-    return msgs.select(*POSITION,
-                       position_uuid(F.col("topic"), F.col("partition"), F.col("offset")).alias("id"),
-                       decode_utf8(F.col("value")).alias("data"))
+def assign_row_id(spark: SparkSession, folder: str, namespace: str | None = None,
+                  random_ids: bool = False) -> DataFrame:
+    """Every message's payload text paired with a new unique row id.
+
+    Ids derive from the message's position (and ``namespace``, for a topic
+    that was recreated and reuses offsets), so a rerun assigns the same ids;
+    ``random_ids`` gives random UUIDs instead, which change on every run."""
+    msgs = distinct_messages(_messages(spark, folder).select(*POSITION, "value"))
+    row_id = (random_uuid() if random_ids else
+              position_uuid(F.col("topic"), F.col("partition"), F.col("offset"), namespace))
+    return msgs.select(*POSITION, row_id.alias("id"), decode_utf8(F.col("value")).alias("data"))
 
 
 def windowed_message_rates_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,3 +47,9 @@ def read_json(spark: SparkSession, path: str):
     finally:
         stream.close()
     return json.loads(text)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a file or folder (one summary call)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())

@@ -46,21 +46,12 @@ def sample_documents(docs: DataFrame, fraction: float, seed: int) -> DataFrame:
     return docs.where(u < F.lit(fraction))
 
 
-def default_range_count(docs: DataFrame) -> int:
-    """Ranges giving about SPLIT_BYTES of documents each, from the size of
-    the files behind ``docs`` (at least one range)."""
-    files = docs.inputFiles()
-    spark = docs.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return max(1, -(-total // SPLIT_BYTES))
+def range_count_for_bytes(total_bytes: int) -> int:
+    """Ranges giving about SPLIT_BYTES of documents each (at least one)."""
+    return max(1, -(-int(total_bytes) // SPLIT_BYTES))
 
 
-def range_split_scan(docs: DataFrame, num_ranges: int | None = None,
+def range_split_scan(docs: DataFrame, num_ranges: int,
                      samples_per_range: int = SAMPLES_PER_RANGE) -> DataFrame:
     """Split the scan into contiguous _id ranges of about equal size.
 
@@ -68,7 +59,9 @@ def range_split_scan(docs: DataFrame, num_ranges: int | None = None,
     output range, via spark.sql.execution.rangeExchange.sampleSizePerPartition)
     to place the boundaries, then routes every document to its range; the
     range number is the partition the document landed in."""
-    n = num_ranges or default_range_count(docs)
+    if not num_ranges:
+        raise ValueError("num_ranges is required (see range_count_for_bytes)")
+    n = int(num_ranges)
     spark = docs.sparkSession
     key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
     old = spark.conf.get(key, None)
@@ -76,18 +69,14 @@ def range_split_scan(docs: DataFrame, num_ranges: int | None = None,
     try:
         ranged = (docs.select("_id").repartitionByRange(n, "_id")
                   .withColumn("range_no", F.spark_partition_id()))
-        # Sampling happens when the exchange is planned; plan it now while
-        # the setting holds.
-        ranged = ranged.checkpoint(eager=True) if _has_checkpoint_dir(spark) else ranged
+        # Boundaries are sampled when the exchange runs: run it now, while
+        # the setting holds, and keep the result in the shared work folder.
+        from tidewater.session import work_root
+        work_root(spark)
+        ranged = ranged.checkpoint(eager=True)
     finally:
         if old is None:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, old)
     return ranged
-
-
-def _has_checkpoint_dir(spark) -> bool:
-    from tidewater.session import work_root
-    work_root(spark)
-    return True
