@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import keyed as ops
 from tidewater.session import new_run_dir
 from tidewater.sinks.keyed_table import KeyedTable
 from tidewater.sources.tables import KEYED_WRITES, read_table
 
+__all__ = [
+    "keyed_table_sink",
+    "keyed_table_as_of_batch",
+    "keyed_write_repeats",
+    "partition_by_key",
+    "create_and_load",
+    "keyed_table_compaction",
+]
+
 NAMESPACE = "flink_sink"
 TABLE = "movie_ratings"
 

@@ -17,6 +17,13 @@ from tidewater.session import new_run_dir
 from tidewater.sources.tables import RATING_MESSAGES, read_table
 from tidewater.streaming import rates, relay
 
+__all__ = [
+    "windowed_message_rates",
+    "shape_rates_by_hour",
+    "archive_topic_by_day",
+    "quarantine_bad_messages",
+]
+
 RATE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("messages", T.LongType()),

@@ -11,6 +11,20 @@ from tidewater.operators import topic as ops
 from tidewater.operators.common import POSITION, distinct_messages
 from tidewater.sources.tables import RATING_MESSAGES, read_table
 
+__all__ = [
+    "dedupe_reread_positions",
+    "topic_source",
+    "producer_retry_duplicates",
+    "offset_gap_report",
+    "partition_offset_summary",
+    "partition_skew_report",
+    "rate_limited_drain",
+    "replay_from_timestamp",
+    "assign_row_id",
+    "sink_write_batches",
+    "topic_log_compaction",
+]
+
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RATING_MESSAGES)
@@ -79,10 +93,6 @@ def windowed_message_rates_batch(spark: SparkSession, folder: str) -> DataFrame:
     return ops.windowed_counts(_messages(spark, folder), "minute")
 
 
-def distinct_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_messages(_messages(spark, folder).select(*POSITION))
-
-
 def sink_write_batches(spark: SparkSession, folder: str, size: int = 1000,
                        interval_ms: int = 1000) -> DataFrame:
     """Each partition's messages grouped into sink write batches that close
