@@ -112,7 +112,7 @@ def typed(folder):
     for r in messages(folder).itertuples():
         raw = text_of(r.value)
         d = record(r.value, need_utf8=False)
-        valid = None if r.value is None else d is not None
+        valid = d is not None
         row = {"raw": raw, "valid": valid, "fields": list(d.keys()) if d is not None else None}
         d = d or {}
 

@@ -32,7 +32,8 @@ def typed_ratings(messages: DataFrame) -> DataFrame:
     """One typed row per message, keeping the raw text and every field name.
 
     ``raw`` is the decoded text; ``valid`` whether it is one JSON object with
-    no repeated key; ``fields`` its top-level keys in text order.  Typed
+    no repeated key (false for a null value); ``fields`` its top-level keys in
+    text order.  Typed
     columns hold a field only when its JSON type fits: strings for movie,
     format and actor, integers within BIGINT for user_id and timestamp, any
     number for rating."""
@@ -40,7 +41,7 @@ def typed_ratings(messages: DataFrame) -> DataFrame:
     parsed = J.with_field_types(J.parse_records(msgs), TYPED_COLUMNS)
     return parsed.select(
         *POSITION, F.col(J.TEXT).alias("raw"),
-        F.when(F.col("value").isNotNull(), F.col(J.RECORD)).alias("valid"),
+        F.col(J.RECORD).alias("valid"),
         F.when(F.col(J.RECORD), F.json_object_keys(F.col(J.TEXT))).alias("fields"),
         J.field_string("movie").alias("movie"),
         J.field_bigint("user_id").alias("user_id"),
