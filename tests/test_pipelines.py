@@ -144,3 +144,35 @@ def test_topic_sink_round_trip(spark, folder):
     rows = pipelines.topic_sink_job(spark, folder).collect()
     assert Counter(r.value for r in rows) == decoded(folder)
     assert all(r.key is None for r in rows)
+
+
+def _forget_last_commit(checkpoint_dir: str) -> int:
+    """Remove the newest commit record of a streaming checkpoint, as if the
+    run had stopped after writing its batch but before committing it."""
+    import os
+    commits = f"{checkpoint_dir.removeprefix('file:')}/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    return last
+
+
+def test_replayed_batch_replaces_its_output(spark, folder):
+    out = new_run_dir(spark, "replay-test")
+    first = Counter(tuple(r) for r in pipelines.resumable_stream(spark, folder, out, restarts=0)
+                    .collect())
+    _forget_last_commit(f"{out}/_checkpoint")
+    again = Counter(tuple(r) for r in pipelines.resumable_stream(spark, folder, out, restarts=0)
+                    .collect())
+    assert again == first and sum(first.values()) == len(model.messages(folder))
+
+
+def test_keyed_table_replay_keeps_one_row_per_message(spark, folder):
+    root = new_run_dir(spark, "keyed-replay")
+    first = Counter(tuple(r) for r in pipelines.topic_to_keyed_table(spark, folder, root=root,
+                                                                      restarts=0).collect())
+    _forget_last_commit(f"{root}/_checkpoints/keyed")
+    again = Counter(tuple(r) for r in pipelines.topic_to_keyed_table(spark, folder, root=root,
+                                                                      restarts=0).collect())
+    assert again == first
