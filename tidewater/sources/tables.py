@@ -58,8 +58,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` stored in ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Batch read of table ``name`` stored in ``folder``.
+
+    A large table is read as many file splits and needs nothing more.  A
+    table small enough to fit in fewer splits than the session has cores
+    (one file, one row group) would run every per-row step -- JSON parsing
+    above all -- in a handful of tasks, so it is spread round-robin over the
+    cores first; that shuffle only ever happens to small inputs."""
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
