@@ -26,6 +26,23 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the
+    session has cores before heavy per-row work (JSON parsing).
+
+    A large table is read as many file splits and is returned unchanged.  A
+    small one (one file, one row group) would otherwise parse every row in a
+    single task; the round-robin shuffle that fixes that only ever happens
+    to inputs smaller than one split per core.  Streaming frames are left
+    alone."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def chunk_of(offset_col: str = "offset", chunk: int = OFFSET_CHUNK):
     """Chunk number of an offset (integral division, offsets are >= 0)."""
     return F.expr(f"`{offset_col}` div {int(chunk)}")
