@@ -28,7 +28,7 @@ def validate(messages: DataFrame) -> DataFrame:
     return distinct_messages(classified.select(*POSITION, "status", "shape"))
 
 
-def typed_ratings(messages: DataFrame) -> DataFrame:
+def typed_ratings(messages: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One typed row per message, keeping the raw text and every field name.
 
     ``raw`` is the decoded text; ``valid`` whether it is one JSON object with
@@ -36,8 +36,10 @@ def typed_ratings(messages: DataFrame) -> DataFrame:
     text order.  Typed
     columns hold a field only when its JSON type fits: strings for movie,
     format and actor, integers within BIGINT for user_id and timestamp, any
-    number for rating."""
-    msgs = distinct_messages(messages.select(*POSITION, "value"))
+    number for rating.  ``deduplicated`` says the input already holds one
+    row per position (no dedupe shuffle then)."""
+    msgs = messages.select(*POSITION, "value")
+    msgs = msgs if deduplicated else distinct_messages(msgs)
     parsed = J.with_field_types(J.parse_records(msgs), TYPED_COLUMNS)
     return parsed.select(
         *POSITION, F.col(J.TEXT).alias("raw"),

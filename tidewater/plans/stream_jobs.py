@@ -106,7 +106,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, out_dir: str | Non
     # Classify once: the written table feeds both outputs.
     classified.write.mode("overwrite").parquet(f"{out_dir}/_classified")
     done = spark.read.parquet(f"{out_dir}/_classified")
-    typed_ratings(done.where(F.col("status") == "ok").select(*POSITION, "value")) \
+    typed_ratings(done.where(F.col("status") == "ok"), deduplicated=True) \
         .write.mode("overwrite").parquet(f"{out_dir}/ratings")
     (done.where(F.col("status") != "ok")
      .select(*POSITION, "timestamp", "status", F.col("value").alias("raw"))
