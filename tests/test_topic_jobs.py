@@ -111,10 +111,16 @@ def test_shape_rates_by_hour(spark, folder):
 
 
 def test_quarantine_splits_every_message_once(spark, folder):
-    q = stream_jobs.quarantine_bad_messages(spark, folder)
+    from tidewater.session import new_run_dir
+    out = new_run_dir(spark, "quarantine-test")
+    q = stream_jobs.quarantine_bad_messages(spark, folder, out)
     statuses = Counter(r.status for r in q.collect())
     v = Counter(r.status for r in record_jobs.validate_rating_messages(spark, folder).collect())
     assert statuses == Counter({k: n for k, n in v.items() if k != "ok"})
+    typed = spark.read.parquet(f"{out}/ratings")
+    assert typed.count() == v["ok"]
+    assert typed.where("valid").count() == v["ok"]
+    assert typed.select("topic", "partition", "offset").distinct().count() == v["ok"]
 
 
 def test_rate_limited_drain_laws(spark, folder):
