@@ -176,3 +176,12 @@ def test_keyed_table_replay_keeps_one_row_per_message(spark, folder):
     again = Counter(tuple(r) for r in pipelines.topic_to_keyed_table(spark, folder, root=root,
                                                                       restarts=0).collect())
     assert again == first
+
+
+def test_running_rates_equal_batch_rates(spark, folder):
+    from tidewater.plans import topic_jobs
+    stream = Counter(tuple(r) for r in stream_jobs.windowed_message_rates(spark, folder).collect())
+    batch = Counter(tuple(r) for r in topic_jobs.windowed_message_rates_batch(spark, folder)
+                    .select("topic", "partition", "window_start", "messages", "tombstones",
+                            "value_bytes").collect())
+    assert stream == batch
