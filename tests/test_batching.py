@@ -50,3 +50,13 @@ def test_sink_batches_match_sequential(spark, odd, size, interval_ms, chunk):
                        chunk).withColumn("us", F.unix_micros("opened_at")).drop("opened_at")
     rows = sorted(tuple(r) for r in got.collect())
     assert rows == sequential(odd, size, interval_ms)
+
+
+def test_last_batch_spanning_into_a_short_final_chunk(spark):
+    import datetime as dt
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [("t", 0, o, base + dt.timedelta(milliseconds=o)) for o in range(12)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    got = sorted((r.batch_no, r.first_offset, r.last_offset, r.messages)
+                 for r in sink_batches(df, size=7, interval_ms=60_000, chunk=10).collect())
+    assert got == [(0, 0, 6, 7), (1, 7, 11, 5)]

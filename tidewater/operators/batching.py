@@ -107,6 +107,8 @@ def _fold(chunk: int):
         for c in chunks:
             if entry > (c + 1) * chunk:
                 continue
+            if (c, entry) not in table:
+                break  # the last batch reached past the partition's end
             out.append((topic, partition, c, entry, base))
             exit_rank, opened = table[(c, entry)]
             entry, base = exit_rank, base + opened
@@ -119,7 +121,8 @@ def _label(size: int, interval: int):
         cols = ["topic", "partition", "batch_no", "first_offset", "last_offset",
                 "messages", "opened_at_us"]
         if pdf.empty or entries.empty:
-            return pd.DataFrame({c: [] for c in cols})
+            return pd.DataFrame({c: pd.Series([], dtype=object if c == "topic" else "int64")
+                                 for c in cols})
         topic, partition, _ = key
         rank, ts, offset, look = _chunk_frame(pdf)
         nxt = _next_pointers(ts, size, interval)
