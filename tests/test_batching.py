@@ -60,3 +60,36 @@ def test_last_batch_spanning_into_a_short_final_chunk(spark):
     got = sorted((r.batch_no, r.first_offset, r.last_offset, r.messages)
                  for r in sink_batches(df, size=7, interval_ms=60_000, chunk=10).collect())
     assert got == [(0, 0, 6, 7), (1, 7, 11, 5)]
+
+
+def test_random_topics_match_sequential(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    for p in range(4):
+        offset, ms = rng.randint(0, 50), 0
+        for _ in range(rng.randint(1, 60)):
+            offset += rng.choice([1, 1, 1, 2, 7])
+            ms += rng.randint(-300, 900)
+            rows.append(("t", p, offset, base + dt.timedelta(milliseconds=ms)))
+    rows += rows[:5]  # positions read twice
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp")
+    pdf = pd.DataFrame(rows, columns=["topic", "partition", "offset", "timestamp"]).drop_duplicates()
+    for size, interval_ms, chunk in [(3, 1000, 5), (7, 2500, 7), (1, 1000, 4), (20, 400, 25)]:
+        want = []
+        for (t, p), g in pdf.groupby(["topic", "partition"]):
+            g = g.sort_values("offset")
+            ts = [int(x.timestamp() * 1_000_000) for x in g.timestamp]
+            offs = list(g.offset)
+            b, i = 0, 0
+            while i < len(offs):
+                j = i + 1
+                while j < len(offs) and j - i < size and ts[j] < ts[i] + interval_ms * 1000:
+                    j += 1
+                want.append((t, p, b, offs[i], offs[j - 1], j - i, ts[i]))
+                b, i = b + 1, j
+        got = sink_batches(df, size, interval_ms, chunk).withColumn(
+            "us", F.unix_micros("opened_at")).drop("opened_at")
+        assert sorted(tuple(r) for r in got.collect()) == sorted(want), (size, interval_ms, chunk)
