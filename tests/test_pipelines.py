@@ -185,3 +185,15 @@ def test_running_rates_equal_batch_rates(spark, folder):
                     .select("topic", "partition", "window_start", "messages", "tombstones",
                             "value_bytes").collect())
     assert stream == batch
+
+
+def test_continuous_relay_then_stop(spark, sf0001):
+    from tidewater.sinks.topic import read_topic
+    out = new_run_dir(spark, "continuous")
+    q = pipelines.topic_to_topic(spark, sf0001, out, until_caught_up=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = Counter(r.value for r in read_topic(spark, f"{out}/sink").collect())
+    assert got == decoded(sf0001)
