@@ -152,14 +152,12 @@ def json_type_name(spark_type: Column, raw: Column) -> Column:
              .otherwise("number"))
 
 
-@F.pandas_udf(T.StringType())
-def _fallback_status(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else jsonrules.classify_text(t)[0])
-
-
-@F.pandas_udf(T.StringType())
-def _fallback_shape(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else jsonrules.classify_text(t)[1])
+@F.pandas_udf(T.StructType([T.StructField("status", T.StringType()),
+                            T.StructField("shape", T.StringType())]))
+def _fallback_rule(texts: pd.Series) -> pd.DataFrame:
+    """Status and shape by the plain-Python rule; null in, null out."""
+    pairs = [(None, None) if t is None else jsonrules.classify_text(t) for t in texts]
+    return pd.DataFrame(pairs, columns=["status", "shape"], dtype=object)
 
 
 RATING_FIELDS = jsonrules.REQUIRED_FIELDS + jsonrules.OPTIONAL_FIELDS
@@ -178,8 +176,7 @@ def classify_ratings(df: DataFrame, value: str = "value") -> DataFrame:
     # Texts the strict parser rejects (syntax error, repeated key, or a
     # non-object with a repeated key) are decided by the Python rule.
     leftover = F.when(v.isNotNull() & F.col(UTF8) & ~F.col(STRICT), F.col(TEXT))
-    parsed = parsed.withColumns({"_slow_status": _fallback_status(leftover),
-                                 "_slow_shape": _fallback_shape(leftover)})
+    parsed = parsed.withColumn("_slow", _fallback_rule(leftover))
     missing = None
     for f in jsonrules.REQUIRED_FIELDS:
         c = ~field_present(f) | (F.col(f"_t_{f}") == "VOID")
@@ -193,7 +190,7 @@ def classify_ratings(df: DataFrame, value: str = "value") -> DataFrame:
     n_opt = field_present("format").cast("int") + field_present("actor").cast("int")
     status = (F.when(v.isNull(), "tombstone")
                .when(~F.col(UTF8), "bad_utf8")
-               .when(~F.col(STRICT), F.col("_slow_status"))
+               .when(~F.col(STRICT), F.col("_slow.status"))
                .when(~F.col(RECORD), "not_object")
                .when(missing, "missing_field")
                .when(wrong, "wrong_type")
@@ -201,7 +198,7 @@ def classify_ratings(df: DataFrame, value: str = "value") -> DataFrame:
                .otherwise("ok"))
     parsed = parsed.withColumn("status", status)
     shape = (F.when(v.isNull() | ~F.col(UTF8), F.lit(None))
-              .when(~F.col(STRICT), F.col("_slow_shape"))
+              .when(~F.col(STRICT), F.col("_slow.shape"))
               .when(F.col("status") == "ok",
                     F.when(n_opt == 2, "v2").when(n_opt == 0, "v1").otherwise("partial")))
     return parsed.withColumn("shape", shape).select(*cols, "status", "shape")
