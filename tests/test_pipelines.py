@@ -197,3 +197,17 @@ def test_continuous_relay_then_stop(spark, sf0001):
         q.stop()
     got = Counter(r.value for r in read_topic(spark, f"{out}/sink").collect())
     assert got == decoded(sf0001)
+
+
+def test_continuous_merge_emits_snapshot_once(spark, sf0001):
+    from tidewater.sinks.topic import read_topic
+    out = new_run_dir(spark, "continuous-merge")
+    for _ in range(2):
+        q = pipelines.merged_sources_to_topic(spark, sf0001, out, until_caught_up=False)
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+    emp = pd.read_parquet(f"{sf0001}/employees.parquet")
+    rows = read_topic(spark, f"{out}/sink").count()
+    assert rows == min(10_000, len(emp)) + len(model.messages(sf0001))
