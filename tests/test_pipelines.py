@@ -211,3 +211,15 @@ def test_continuous_merge_emits_snapshot_once(spark, sf0001):
     emp = pd.read_parquet(f"{sf0001}/employees.parquet")
     rows = read_topic(spark, f"{out}/sink").count()
     assert rows == min(10_000, len(emp)) + len(model.messages(sf0001))
+
+
+def test_continuous_rates_then_stop(spark, sf0001):
+    from tidewater.streaming.rates import read_totals
+    out = new_run_dir(spark, "continuous-rates")
+    q = stream_jobs.windowed_message_rates(spark, sf0001, out, until_caught_up=False)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    totals = read_totals(spark, f"{out}/totals", stream_jobs.RATE_SCHEMA).collect()
+    assert sum(r.messages for r in totals) == len(model.messages(sf0001))

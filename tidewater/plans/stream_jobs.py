@@ -45,16 +45,21 @@ def _minute_counts(batch: DataFrame) -> DataFrame:
 
 
 def windowed_message_rates(spark: SparkSession, folder: str, out_dir: str | None = None,
-                           restarts: int = 1) -> DataFrame:
+                           restarts: int = 1, until_caught_up: bool = True) -> DataFrame:
     """Messages, tombstones and payload bytes per partition and one-minute
     window of broker time, kept as a running stream (no message dropped as
-    late; restarts do not double count)."""
+    late; restarts do not double count).  Without ``until_caught_up`` the
+    running query is returned; ``streaming.rates.read_totals`` reads the
+    current totals at any time."""
     out_dir = out_dir or new_run_dir(spark, "windowed_message_rates")
-    for _ in range(1 + restarts):
-        rates.run_accumulator(rating_stream(spark, folder), f"{out_dir}/totals",
-                              f"{out_dir}/_checkpoint",
-                              ["topic", "partition", "window_start"],
-                              ["messages", "tombstones", "value_bytes"], _minute_counts)
+    for _ in range(1 + restarts if until_caught_up else 1):
+        q = rates.run_accumulator(rating_stream(spark, folder), f"{out_dir}/totals",
+                                  f"{out_dir}/_checkpoint",
+                                  ["topic", "partition", "window_start"],
+                                  ["messages", "tombstones", "value_bytes"], _minute_counts,
+                                  until_caught_up)
+    if not until_caught_up:
+        return q
     return rates.read_totals(spark, f"{out_dir}/totals", RATE_SCHEMA)
 
 
@@ -67,13 +72,15 @@ def _hourly_shapes(batch: DataFrame) -> DataFrame:
 
 
 def shape_rates_by_hour(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        restarts: int = 1) -> DataFrame:
+                        restarts: int = 1, until_caught_up: bool = True) -> DataFrame:
     """Messages per UTC hour, status and shape, as a running stream."""
     out_dir = out_dir or new_run_dir(spark, "shape_rates_by_hour")
-    for _ in range(1 + restarts):
-        rates.run_accumulator(rating_stream(spark, folder), f"{out_dir}/totals",
-                              f"{out_dir}/_checkpoint", ["window_start", "status", "shape"],
-                              ["messages"], _hourly_shapes)
+    for _ in range(1 + restarts if until_caught_up else 1):
+        q = rates.run_accumulator(rating_stream(spark, folder), f"{out_dir}/totals",
+                                  f"{out_dir}/_checkpoint", ["window_start", "status", "shape"],
+                                  ["messages"], _hourly_shapes, until_caught_up)
+    if not until_caught_up:
+        return q
     return rates.read_totals(spark, f"{out_dir}/totals", SHAPE_SCHEMA)
 
 
