@@ -65,8 +65,8 @@ def parse_records(df: DataFrame, value: str = "value", binary: bool = True) -> D
     staged = staged.withColumn(
         STRICT, F.coalesce(F.col("_arr").isNotNull() & F.col("_tail_ok"), F.lit(False)))
     staged = staged.withColumn(RECORD, F.col(STRICT) & starts_object(F.col(TEXT)))
-    return (staged.withColumn(DOC, F.when(F.col(RECORD), F.variant_get(F.col("_arr"), "$[0]", "variant")))
-            .drop("_arr", "_tail_ok"))
+    doc = F.when(F.col(RECORD), F.variant_get(F.col("_arr"), "$[0]", "variant"))
+    return staged.withColumn(DOC, doc).drop("_arr", "_tail_ok")
 
 
 def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
