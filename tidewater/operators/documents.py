@@ -106,7 +106,8 @@ def field_profile(docs: DataFrame) -> DataFrame:
                     | (non_ascii(F.col("v"))
                        & (nfc(F.when(non_ascii(F.col("v")), F.col("v"))) != F.col("v")))))
     return checked.groupBy("column").agg(
-        F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("present"),
+        F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).cast("bigint")
+        .alias("present"),
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("missing"),
         F.count("v").cast("bigint").alias("distinct"),
         F.sum(F.when(F.col("_untidy"), F.col("n")).otherwise(0)).cast("bigint").alias("untidy"))

@@ -103,7 +103,8 @@ def archive_topic_by_day(spark: SparkSession, folder: str, out_dir: str | None =
         "day", "topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value")
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, folder: str,
+                            out_dir: str | None = None) -> DataFrame:
     """Route usable messages to the typed ratings table and every other
     message to a quarantine with its status and original bytes; never
     fails on a bad message.  Returns the quarantine."""

@@ -47,7 +47,9 @@ def generate_ratings(spark: SparkSession, n: int, rating_format: str = "v2", see
     cols = {
         "movie": pick(MOVIES, seed, "movie", i),
         "user_id": (draw(seed, "user_id", i) % (hi - lo + 1) + lo).cast("bigint"),
-        "rating": ((F.lit(10) + F.floor((draw(seed, "rating", i) % 80 + 1) / 2)) / 10).cast("double"),
+        # 1.0 to 5.0 in steps of 0.1, the two ends with half weight
+        "rating": ((F.lit(10) + F.floor((draw(seed, "rating", i) % 80 + 1) / 2)) / 10)
+        .cast("double"),
         "timestamp": (F.lit(start_epoch_s) + i * step_s).cast("bigint"),
     }
     if rating_format != "v1":
