@@ -80,3 +80,18 @@ def range_split_scan(docs: DataFrame, num_ranges: int,
         else:
             spark.conf.set(key, old)
     return ranged
+
+
+def mongo_reader_options(uri: str, database: str, collection: str,
+                         partition_size_mb: int = SPLIT_BYTES // (1024 * 1024),
+                         samples_per_partition: int = SAMPLES_PER_RANGE) -> dict:
+    """Options for scanning a MongoDB collection with Spark's MongoDB
+    connector where it is installed (``spark.read.format("mongodb")``):
+    sampled _id ranges of about ``partition_size_mb`` each.  Select the
+    wanted fields on the frame; the connector pushes the projection down."""
+    return {
+        "connection.uri": uri, "database": database, "collection": collection,
+        "partitioner": "com.mongodb.spark.sql.connector.read.partitioner.SamplePartitioner",
+        "partitioner.options.partition.size": str(int(partition_size_mb)),
+        "partitioner.options.samples.per.partition": str(int(samples_per_partition)),
+    }
