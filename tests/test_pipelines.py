@@ -223,3 +223,28 @@ def test_continuous_rates_then_stop(spark, sf0001):
         q.stop()
     totals = read_totals(spark, f"{out}/totals", stream_jobs.RATE_SCHEMA).collect()
     assert sum(r.messages for r in totals) == len(model.messages(sf0001))
+
+
+def test_topic_to_collection_success_path(spark):
+    import datetime as dt
+    folder = new_run_dir(spark, "clean-topic")
+    base = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # made-up clean payloads: one carries its own ObjectId, one is a v1 rating
+    payloads = [b'{"movie":"A","user_id":1,"rating":4.5,"timestamp":1772409889,'
+                b'"format":"MKV","actor":"Anlo"}',
+                b'{"_id":{"$oid":"00000000000000000000270f"},"movie":"B","user_id":2,'
+                b'"rating":3,"timestamp":1772409890}',
+                b'{"movie":"A","user_id":1,"rating":4.5,"timestamp":1772409889,'
+                b'"format":"MKV","actor":"Anlo"}']
+    rows = [("movie_ratings", 0, i, base, 0, None, v) for i, v in enumerate(payloads)]
+    rows.append(rows[0])  # read twice
+    spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, "
+                                "timestamp_type int, key binary, value binary") \
+        .coalesce(1).write.parquet(f"{folder}/rating_messages.parquet")
+    docs = pipelines.topic_to_collection(spark, folder).collect()
+    assert len(docs) == 3 and len({d._id for d in docs}) == 3
+    assert all(len(d._id) == 24 for d in docs)
+    by_doc = {d.doc: d for d in docs}
+    assert by_doc[payloads[1].decode()]._id == "00000000000000000000270f"
+    assert by_doc[payloads[1].decode()].rating == 3.0 and by_doc[payloads[1].decode()].format is None
+    assert {d.movie for d in docs} == {"A", "B"}

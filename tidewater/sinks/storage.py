@@ -53,3 +53,8 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under a file or folder (one summary call)."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -65,10 +65,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name``: every file already in the folder and
-    every file that arrives later, each exactly once across restarts."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Streaming read of table ``name``: every file already there and every
+    file that arrives later, each exactly once across restarts.  The table
+    is either a folder of part files (``<name>.parquet/``) or a single file
+    ``<name>.parquet`` inside ``folder``."""
+    from tidewater.sinks.storage import is_directory
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
