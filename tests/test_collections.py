@@ -164,3 +164,19 @@ def test_insert_only_load_appends(spark):
     assert all(len(r._id) == 24 for r in rows)
     with pytest.raises(DuplicateKeyError):
         coll.insert_documents(first.limit(1), d)
+
+
+def test_collection_sink_success_path(spark):
+    import datetime as dt
+    from tidewater.session import new_run_dir
+    folder = new_run_dir(spark, "clean-collection")
+    spark.createDataFrame([("a" * 24, "Ann", None, 30, "Engineer", None),
+                           ("b" * 24, "Bo", "X", 40, None, None)],
+                          "_id string, first_name string, last_name string, age int, "
+                          "position string, extra string").write.parquet(f"{folder}/employees.parquet")
+    spark.createDataFrame([("c" * 24, "Auditor", dt.datetime(2026, 3, 1))],
+                          "_id string, position string, loaded_at timestamp") \
+        .write.parquet(f"{folder}/employee_sink.parquet")
+    rows = {r._id: (r.position, r.new) for r in collection_jobs.collection_sink(spark, folder).collect()}
+    assert rows == {"a" * 24: ("Engineer", True), "b" * 24: (None, True),
+                    "c" * 24: ("Auditor", False)}
