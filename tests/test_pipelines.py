@@ -248,3 +248,18 @@ def test_topic_to_collection_success_path(spark):
     assert by_doc[payloads[1].decode()]._id == "00000000000000000000270f"
     assert by_doc[payloads[1].decode()].rating == 3.0 and by_doc[payloads[1].decode()].format is None
     assert {d.movie for d in docs} == {"A", "B"}
+
+
+def test_compacting_twice_changes_nothing(spark, sf0001):
+    from tidewater.sources.tables import read_table
+    kt = KeyedTable(spark, new_run_dir(spark, "compact-twice"), "flink_sink",
+                    "movie_ratings").create_if_absent()
+    kt.load(read_table(spark, sf0001, "keyed_writes").select("id", "data", "batch_id",
+                                                             "written_at"), 0)
+    before = Counter(tuple(r) for r in kt.rows().collect())
+    first = kt.compact()
+    once = Counter(tuple(r) for r in kt.log().drop("load").collect())
+    second = kt.compact()
+    assert first != second and kt.log_dir().endswith(second)
+    assert Counter(tuple(r) for r in kt.log().drop("load").collect()) == once
+    assert Counter(tuple(r) for r in kt.rows().collect()) == before
