@@ -263,3 +263,13 @@ def test_compacting_twice_changes_nothing(spark, sf0001):
     assert first != second and kt.log_dir().endswith(second)
     assert Counter(tuple(r) for r in kt.log().drop("load").collect()) == once
     assert Counter(tuple(r) for r in kt.rows().collect()) == before
+
+
+def test_as_of_batch_laws(spark, folder):
+    top = int(pd.read_parquet(f"{folder}/keyed_writes.parquet").batch_id.max())
+    ids = [{r.id for r in keyed_jobs.keyed_table_as_of_batch(spark, folder, b).collect()}
+           for b in (2, 9, top)]
+    assert ids[0] <= ids[1] <= ids[2]
+    current = Counter(tuple(r) for r in keyed_jobs.keyed_table_sink(spark, folder).collect())
+    assert Counter(tuple(r) for r in
+                   keyed_jobs.keyed_table_as_of_batch(spark, folder, top).collect()) == current
