@@ -180,3 +180,14 @@ def test_collection_sink_success_path(spark):
     rows = {r._id: (r.position, r.new) for r in collection_jobs.collection_sink(spark, folder).collect()}
     assert rows == {"a" * 24: ("Engineer", True), "b" * 24: (None, True),
                     "c" * 24: ("Auditor", False)}
+
+
+def test_upsert_twice_is_unchanged(spark, folder):
+    from tidewater.operators.documents import upsert_by_id
+    from tidewater.sources.tables import read_table
+    emp = read_table(spark, folder, "employees")
+    once = upsert_by_id(emp, read_table(spark, folder, "employee_sink"))
+    twice = upsert_by_id(emp, once.select("_id", "position")).collect()
+    emp_ids = {r._id for r in emp.select("_id").collect()}
+    assert {r.action for r in twice if r._id in emp_ids} == {"unchanged"}
+    assert {r.action for r in twice if r._id not in emp_ids} <= {"kept"}
