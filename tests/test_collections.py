@@ -191,3 +191,12 @@ def test_upsert_twice_is_unchanged(spark, folder):
     emp_ids = {r._id for r in emp.select("_id").collect()}
     assert {r.action for r in twice if r._id in emp_ids} == {"unchanged"}
     assert {r.action for r in twice if r._id not in emp_ids} <= {"kept"}
+
+
+def test_sample_ignores_partitioning(spark, folder):
+    from tidewater.sources.collection import sample_documents
+    from tidewater.sources.tables import read_table
+    emp = read_table(spark, folder, "employees")
+    a = {r._id for r in sample_documents(emp.repartition(1), 0.25, 5).collect()}
+    b = {r._id for r in sample_documents(emp.repartition(7, "age"), 0.25, 5).collect()}
+    assert a == b and a
