@@ -273,3 +273,15 @@ def test_as_of_batch_laws(spark, folder):
     current = Counter(tuple(r) for r in keyed_jobs.keyed_table_sink(spark, folder).collect())
     assert Counter(tuple(r) for r in
                    keyed_jobs.keyed_table_as_of_batch(spark, folder, top).collect()) == current
+
+
+def test_archive_longer_input_adds_only_new_positions(spark, sf0001):
+    from tidewater.sources.tables import read_table
+    part = new_run_dir(spark, "archive-part")
+    msgs = read_table(spark, sf0001, "rating_messages")
+    msgs.where("offset % 2 = 0").write.parquet(f"{part}/rating_messages.parquet")
+    out = new_run_dir(spark, "archive-grow")
+    stream_jobs.archive_topic_by_day(spark, part, out, reruns=0).count()
+    full = stream_jobs.archive_topic_by_day(spark, sf0001, out, reruns=0)
+    rows = full.select("topic", "partition", "offset").collect()
+    assert len(rows) == len(set(rows)) == len(model.messages(sf0001))
