@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import (blocks, buckets_of, frame_bytes, frame_of, hash_words, mix,
+from tidewater.llm.columnar import (BLOCK_BYTES, blocks, buckets_of, frame_bytes, frame_of, hash_words, mix,
                                     pack, run_sums, unpack, utf8, words)
 from tidewater.session import new_run_dir
 
@@ -120,7 +120,7 @@ def score_texts(docs: DataFrame, training: Column, most_bytes: int = 256 << 20,
                          F.coalesce(training, F.lit(False)).alias("training"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, table in enumerate(blocks(batches)):
+        for k, table in enumerate(blocks(batches, max_bytes=BLOCK_BYTES // 2)):
             block = (TaskContext.get().partitionId() << 32) + k
             found = words(table["text"])
             end = len(found.distinct)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import (binary_parts, blocks, buckets_of, frame_bytes, frame_of, hash_runs,
+from tidewater.llm.columnar import (BLOCK_BYTES, binary_parts, blocks, buckets_of, frame_bytes, frame_of, hash_runs,
                                     hash_words, pack, runs, unpack, utf8, words)
 from tidewater.llm.components import components
 from tidewater.session import new_run_dir
@@ -67,7 +67,7 @@ def _shared_shingles(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     n = buckets_of(docs)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, table in enumerate(blocks(batches)):
+        for k, table in enumerate(blocks(batches, max_bytes=BLOCK_BYTES // 2)):
             block = (TaskContext.get().partitionId() << 32) + k
             shingle, text, size = shingle_sets(table["text"], n_words)
             rows = [(block, block % n, None, None, None,
