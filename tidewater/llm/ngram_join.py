@@ -67,7 +67,7 @@ def _shared_shingles(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     n = buckets_of(docs)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, table in enumerate(blocks(batches, max_bytes=BLOCK_BYTES // 2)):
+        for k, table in enumerate(blocks(batches, max_bytes=BLOCK_BYTES // 4)):
             block = (TaskContext.get().partitionId() << 32) + k
             shingle, text, size = shingle_sets(table["text"], n_words)
             rows = [(block, block % n, None, None, None,
