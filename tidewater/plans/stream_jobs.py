@@ -35,7 +35,7 @@ SHAPE_SCHEMA = T.StructType([
 
 
 def _minute_counts(batch: DataFrame) -> DataFrame:
-    facts = relay.dedupe_in_batch(batch).select(
+    facts = batch.select(
         "topic", "partition", utc_floor(F.col("timestamp"), "minute").alias("window_start"),
         byte_length(F.col("value")).alias("_len"))
     return facts.groupBy("topic", "partition", "window_start").agg(
@@ -60,11 +60,12 @@ def windowed_message_rates(spark: SparkSession, folder: str, out_dir: str | None
                                   until_caught_up)
     if not until_caught_up:
         return q
-    return rates.read_totals(spark, f"{out_dir}/totals", RATE_SCHEMA)
+    return rates.read_totals(spark, f"{out_dir}/totals", RATE_SCHEMA,
+                             ["topic", "partition", "window_start"])
 
 
 def _hourly_shapes(batch: DataFrame) -> DataFrame:
-    msgs = relay.dedupe_in_batch(batch).select(*POSITION, "timestamp", "value")
+    msgs = batch.select(*POSITION, "timestamp", "value")
     classified = J.classify_ratings(msgs)
     return (classified.groupBy(utc_floor(F.col("timestamp"), "hour").alias("window_start"),
                                "status", "shape")
@@ -81,11 +82,12 @@ def shape_rates_by_hour(spark: SparkSession, folder: str, out_dir: str | None =
                                   ["messages"], _hourly_shapes, until_caught_up)
     if not until_caught_up:
         return q
-    return rates.read_totals(spark, f"{out_dir}/totals", SHAPE_SCHEMA)
+    return rates.read_totals(spark, f"{out_dir}/totals", SHAPE_SCHEMA,
+                             ["window_start", "status", "shape"])
 
 
 def archive_topic_by_day(spark: SparkSession, folder: str, out_dir: str | None = None,
-                         reruns: int = 1) -> DataFrame:
+                         reruns: int = 0) -> DataFrame:
     """Archive every rating message once into a folder partitioned by UTC
     day of broker time.  Each run replaces exactly the days it writes
     (dynamic partition overwrite), so a rerun never duplicates."""

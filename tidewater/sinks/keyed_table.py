@@ -12,8 +12,9 @@ Plain Parquet cannot update rows in place, so every load appends under its
 own ``load`` number and a reload of the same number replaces its files (a
 replayed micro-batch rewrites only itself).  Reads take, per id, the
 greatest (load, batch_id, written_at, data) -- an aggregate Spark combines
-map-side.  Compaction rewrites the log into a single new version and
-switches to it by writing a small pointer file last.
+map-side.  Compaction writes the latest rows of the loads it has read into a
+new version and then adds a small pointer file that names these loads.  From
+then on the version stands for them; loads that arrived meanwhile still count.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from tidewater.sinks.storage import list_names, path_exists, read_json, write_json
 
-SAFE_NAME = re.compile(r"^[A-Za-z][A-Za-z0-9_]*$")
+SAFE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 KEYED_COLUMNS = ["id", "data"]
 LOG_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -42,7 +43,7 @@ class TableSchemaError(RuntimeError):
 
 
 def check_name(name: str) -> str:
-    if not isinstance(name, str) or not SAFE_NAME.match(name):
+    if not isinstance(name, str) or not SAFE_NAME.fullmatch(name):
         raise ValueError(f"unsafe name {name!r}: use letters, digits and underscores, "
                          "starting with a letter")
     return name
@@ -92,33 +93,54 @@ class KeyedTable:
             .alias("batch_id"),
             (F.col("written_at") if "written_at" in cols else F.current_timestamp())
             .alias("written_at"))
-        out.write.mode("overwrite").parquet(f"{self.log_dir()}/load={int(load_no)}")
+        out.write.mode("overwrite").parquet(f"{self.dir}/log/load={int(load_no)}")
+
+    def load_batch(self, rows: DataFrame, batch_id: int, progress_dir: str) -> None:
+        """Write a stream's micro-batch as the table's newest load.
+
+        The load number is recorded in ``progress_dir``, beside the stream's
+        checkpoint, before any row is written, so a replay takes the same one."""
+        record = f"{progress_dir}/{int(batch_id)}.json"
+        if not path_exists(self.spark, record):
+            write_json(self.spark, record, {"load": self.next_load_no()})
+            # An empty load keeps the number from others until the rows follow.
+            self.load(rows.limit(0), read_json(self.spark, record)["load"])
+        self.load(rows, read_json(self.spark, record)["load"])
 
     def next_load_no(self) -> int:
-        loads = [int(n[5:]) for n in list_names(self.spark, self.log_dir())
-                 if n.startswith("load=")]
-        return max(loads) + 1 if loads else 0
+        return max(self._loads(), default=-1) + 1
+
+    def _loads(self) -> list[int]:
+        return [int(n[5:]) for n in list_names(self.spark, f"{self.dir}/log") if n.startswith("load=")]
 
     # -- reading ----------------------------------------------------------
     def _versions(self) -> list[int]:
         return sorted(int(n[:-5]) for n in list_names(self.spark, f"{self.dir}/_versions")
                       if n.endswith(".json"))
 
-    def log_dir(self) -> str:
-        """Folder of the current log version (see ``compact``)."""
+    def _current(self) -> dict:
+        """The newest version: its folder and the loads that it stands for."""
         seqs = self._versions()
-        if seqs:
-            version = read_json(self.spark, f"{self.dir}/_versions/{seqs[-1]}.json")["version"]
-            return f"{self.dir}/{version}"
-        return f"{self.dir}/log"
+        if not seqs:
+            return {"version": None, "loads": []}
+        return read_json(self.spark, f"{self.dir}/_versions/{seqs[-1]}.json")
 
     def log(self) -> DataFrame:
-        """Every stored write with its load number."""
-        d = self.log_dir()
-        if not any(n.startswith("load=") for n in list_names(self.spark, d)):
-            return self.spark.createDataFrame([], LOG_READ_SCHEMA)
-        return (self.spark.read.schema(LOG_READ_SCHEMA)
-                .option("basePath", d).parquet(f"{d}/load=*"))
+        """Every write that still counts, with its load number."""
+        return self._log(self._current(), self._loads())
+
+    def _log(self, current: dict, loads: list[int]) -> DataFrame:
+        found = self.spark.createDataFrame([], LOG_READ_SCHEMA)
+        if current["version"]:
+            found = self._read(f"{self.dir}/{current['version']}", ["load=*"])
+        later = sorted(set(loads) - set(current["loads"]))
+        if later:
+            found = found.unionByName(self._read(f"{self.dir}/log", [f"load={n}" for n in later]))
+        return found
+
+    def _read(self, folder: str, names: list[str]) -> DataFrame:
+        return (self.spark.read.schema(LOG_READ_SCHEMA).option("basePath", folder)
+                .parquet(*[f"{folder}/{name}" for name in names]))
 
     def rows(self) -> DataFrame:
         """Current rows: the latest write per id."""
@@ -126,19 +148,19 @@ class KeyedTable:
 
     # -- maintenance ------------------------------------------------------
     def compact(self) -> str:
-        """Rewrite the log as one load holding only the latest write per id,
-        into a new version folder, then switch to it by adding a pointer
-        file with the next sequence number.  The pointer is created only
-        after the data is complete and is never rewritten (creating an
-        existing one fails), so readers see either the old or the new
-        version, never a mix."""
+        """Write the latest row of each id into a new version and switch to it.
+
+        The pointer is created after the data is complete and is never
+        rewritten (creating an existing one fails).  It names the loads whose
+        rows the version holds, so a replay of one of them changes nothing and
+        a load that arrives during compaction is kept."""
         import uuid
         version = f"v-{uuid.uuid4().hex[:12]}"
-        latest = resolve_latest(self.log()).select("id", "data", "batch_id", "written_at")
-        latest.write.mode("overwrite").parquet(f"{self.dir}/{version}/load=0")
-        seqs = self._versions()
-        seq = seqs[-1] + 1 if seqs else 1
-        write_json(self.spark, f"{self.dir}/_versions/{seq}.json", {"version": version})
+        current, loads = self._current(), self._loads()
+        latest = resolve_latest(self._log(current, loads)).select("id", "data", "batch_id", "written_at")
+        latest.write.parquet(f"{self.dir}/{version}/load={max(loads, default=0)}")
+        seq = max(self._versions(), default=0) + 1
+        write_json(self.spark, f"{self.dir}/_versions/{seq}.json", {"version": version, "loads": loads})
         return version
 
 

@@ -1,10 +1,9 @@
-"""Running aggregates of a stream kept as versioned tables.
+"""Running aggregates of a stream, kept as one table of counts per batch.
 
-Each micro-batch aggregates its own rows (after dropping positions read
-twice within it), adds them to the totals of the previous batch and writes
-the new totals as version ``v=<batch id>``.  A replayed batch rebuilds its
-version from the one before, so a restart never counts twice; no record is
-ever dropped as late, because nothing is evicted by a watermark.
+Each micro-batch counts its own new messages and writes the counts into a folder
+of its own, which a replay rewrites; reading adds the folders up.  A restart
+never counts twice, and no record is ever dropped as late, because nothing is
+evicted by a watermark.
 """
 
 from __future__ import annotations
@@ -13,23 +12,20 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.sinks.storage import list_names, path_exists
+from tidewater.streaming.relay import first_copies
 
 
 def accumulator(state_dir: str, keys: list[str], sums: list[str],
                 batch_agg: Callable[[DataFrame], DataFrame]):
-    """foreachBatch function maintaining running sums per key."""
+    """foreachBatch function writing each batch's sums per key."""
     state_dir = state_dir.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = batch_agg(batch)
-        prev_dir = f"{state_dir}/v={batch_id - 1}"
-        if batch_id > 0 and path_exists(spark, prev_dir):
-            part = spark.read.parquet(prev_dir).unionByName(part)
-        merged = part.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
-        merged.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        counts = batch_agg(first_copies(batch, batch_id, f"{state_dir}_positions"))
+        counts.select(*keys, *sums).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
 
     return apply
 
@@ -47,13 +43,13 @@ def run_accumulator(stream: DataFrame, state_dir: str, checkpoint_dir: str, keys
     return writer.trigger(processingTime="5 seconds").start()
 
 
-def read_totals(spark: SparkSession, state_dir: str, schema) -> DataFrame:
-    """The newest version of the running totals (empty before any batch)."""
+def read_totals(spark: SparkSession, state_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The totals of all complete batches (empty before any)."""
     state_dir = state_dir.rstrip("/")
-    if not path_exists(spark, state_dir):
+    done = [f"{state_dir}/{name}" for name in list_names(spark, state_dir)
+            if name.startswith("batch=") and path_exists(spark, f"{state_dir}/{name}/_SUCCESS")]
+    if not done:
         return spark.createDataFrame([], schema)
-    versions = [int(n[2:]) for n in list_names(spark, state_dir) if n.startswith("v=")]
-    latest = max(versions) if versions else -1
-    if latest < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{state_dir}/v={latest}")
+    sums = [name for name in schema.names if name not in keys]
+    return (spark.read.schema(schema).parquet(*done).groupBy(*keys)
+            .agg(*[F.sum(name).cast("bigint").alias(name) for name in sums]).select(schema.names))
