@@ -15,10 +15,6 @@ TOPIC_PARTITION = ["topic", "partition"]
 # more than one chunk of a partition, however large the partition grows.
 OFFSET_CHUNK = 1 << 20
 
-# Inputs with at most this many file splits count as small (see
-# spread_if_small).
-SMALL_INPUT_SPLITS = 64
-
 
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per topic position.  Rows read twice are equal in every column,
@@ -30,25 +26,6 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the
-    session has cores before heavy per-row work (JSON parsing).
-
-    A large table is read as many file splits and is returned unchanged.  A
-    small one (one file, one row group) would otherwise parse every row in a
-    single task.  The round-robin shuffle that fixes that happens only when
-    the input would keep fewer than a quarter of the cores busy and has at
-    most ``SMALL_INPUT_SPLITS`` splits (a few GB), so it never moves a large
-    table.  Streaming frames are left alone."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits * 4 < cores and splits <= SMALL_INPUT_SPLITS:
-        return df.repartition(cores)
-    return df
-
-
 def chunk_of(offset_col: str = "offset", chunk: int = OFFSET_CHUNK):
     """Chunk number of an offset (integral division, offsets are >= 0)."""
     return F.expr(f"`{offset_col}` div {int(chunk)}")

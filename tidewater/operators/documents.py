@@ -23,7 +23,8 @@ def object_id(id_col) -> "F.Column":
 def render_documents(docs: DataFrame, fields=None) -> DataFrame:
     """Each document as one JSON text: _id as {"$oid": _id}, then the typed
     fields that are not null, then every field of ``extra`` (a JSON object
-    text) in its own order with values unchanged.  Adds column ``value``."""
+    text) in its own order with values unchanged.  An ``extra`` that is not one
+    JSON object is left out.  Adds column ``value``."""
     fields = TYPED_FIELDS if fields is None else list(fields)
     base = F.to_json(F.struct(object_id(F.col("_id")).alias("_id"),
                               *[F.col(f) for f in fields]))
@@ -32,7 +33,7 @@ def render_documents(docs: DataFrame, fields=None) -> DataFrame:
     # The body of extra without its braces, when extra is a non-empty object.
     inner = F.regexp_extract(F.trim(F.col("extra"), F.lit(JSON_WS)), r"(?s)^\{(.*)\}$", 1)
     has_fields = F.coalesce(
-        F.size(F.json_object_keys(F.col("extra"))) > 0, F.lit(False))
+        (F.size(F.json_object_keys(F.col("extra"))) > 0) & J.nothing_trails(F.col("extra")), F.lit(False))
     value = F.when(has_fields,
                    F.concat(F.expr("substring(_base, 1, length(_base) - 1)"),
                             F.lit(","), inner, F.lit("}"))).otherwise(F.col("_base"))
@@ -120,7 +121,7 @@ def document_issues(docs: DataFrame) -> DataFrame:
     parsed = J.parse_records(docs.select("_id", "first_name", "last_name", "position", "age",
                                          "extra"), "extra", binary=False)
     codes = [
-        ("bad_id", ~F.coalesce(F.col("_id").rlike(r"^[0-9a-f]{24}$"), F.lit(False))),
+        ("bad_id", ~F.coalesce(F.col("_id").rlike(r"\A[0-9a-f]{24}\z"), F.lit(False))),
         ("no_first_name", is_blank(F.col("first_name"))),
         ("no_last_name", is_blank(F.col("last_name"))),
         ("no_position", is_blank(F.col("position"))),

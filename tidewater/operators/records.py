@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.functions.text import epoch_seconds_floor, title_key
-from tidewater.operators.common import POSITION, distinct_messages, spread_if_small
+from tidewater.operators.common import POSITION, distinct_messages
 
 TYPED_COLUMNS = ["movie", "user_id", "rating", "timestamp", "format", "actor"]
 
@@ -24,7 +24,7 @@ TYPED_COLUMNS = ["movie", "user_id", "rating", "timestamp", "format", "actor"]
 def validate(messages: DataFrame) -> DataFrame:
     """Status (first defect, or ok) and shape (v1/v2/partial for ok) of every
     message."""
-    classified = J.classify_ratings(spread_if_small(messages.select(*POSITION, "value")))
+    classified = J.classify_ratings(messages.select(*POSITION, "value"))
     return distinct_messages(classified.select(*POSITION, "status", "shape"))
 
 
@@ -56,7 +56,7 @@ def typed_ratings(messages: DataFrame, deduplicated: bool = False) -> DataFrame:
 def field_sets(messages: DataFrame) -> DataFrame:
     """Valid records counted by their exact set of top-level keys (sorted by
     code point, comma-joined), with first and last broker time."""
-    rows = spread_if_small(messages.select(*POSITION, "timestamp", "value"))
+    rows = messages.select(*POSITION, "timestamp", "value")
     valid = J.valid_message_records(rows)
     keyed = distinct_messages(valid.select(
         *POSITION, "timestamp",
@@ -71,7 +71,7 @@ def field_types(messages: DataFrame) -> DataFrame:
     with each JSON type (integer means written without fraction or
     exponent).  A valid record has each key once, so (position, field)
     identifies an entry."""
-    valid = J.valid_message_records(spread_if_small(messages.select(*POSITION, "value")))
+    valid = J.valid_message_records(messages.select(*POSITION, "value"))
     entries = valid.select(
         *POSITION, F.col(J.TEXT).alias("_text"),
         F.explode(F.map_entries(F.col(J.DOC).cast("map<string,variant>"))).alias("e"))
@@ -87,7 +87,7 @@ def _payload_times(messages: DataFrame) -> DataFrame:
     """(position, broker time, payload timestamp) of valid records whose
     top-level timestamp is a JSON integer within BIGINT, one row per
     position."""
-    rows = spread_if_small(messages.select(*POSITION, "timestamp", "value"))
+    rows = messages.select(*POSITION, "timestamp", "value")
     valid = J.with_field_types(J.valid_message_records(rows), ["timestamp"])
     valid = J.keep_rows(valid, J.field_is_bigint("timestamp"))
     return distinct_messages(valid.select(
@@ -116,7 +116,7 @@ def record_lags(messages: DataFrame) -> DataFrame:
 def movie_titles(messages: DataFrame) -> DataFrame:
     """The top-level movie string of each valid record (escapes resolved),
     one row per position."""
-    rows = spread_if_small(messages.select(*POSITION, "value"))
+    rows = messages.select(*POSITION, "value")
     valid = J.with_field_types(J.valid_message_records(rows), ["movie"])
     valid = J.keep_rows(valid, J.field_is_string("movie"))
     return distinct_messages(valid.select(
@@ -141,7 +141,7 @@ def payload_id_collisions(messages: DataFrame) -> DataFrame:
     """Document ids ({"$oid": ...} in _id) carried by two or more messages,
     with how many distinct payload texts carry them (compared by SHA-256 of
     the payload bytes, so only the digest travels)."""
-    rows = spread_if_small(messages.select(*POSITION, "value"))
+    rows = messages.select(*POSITION, "value")
     valid = J.with_field_types(J.valid_message_records(rows), ["_id"])
     id_map = F.variant_get(F.col(J.DOC), "$._id", "variant").cast("map<string,variant>")
     with_map = J.keep_rows(valid, F.coalesce(F.col("_t__id").startswith("OBJECT"), F.lit(False)))
@@ -162,7 +162,7 @@ def project(messages: DataFrame, fields) -> DataFrame:
     order, values unchanged; absent fields stay absent.  Null for a null
     value or a text that is not a valid record."""
     fields = list(fields)
-    parsed = J.parse_records(spread_if_small(messages.select(*POSITION, "value")))
+    parsed = J.parse_records(messages.select(*POSITION, "value"))
     wanted = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
     keys = F.filter(F.json_object_keys(F.col(J.TEXT)), lambda k: F.array_contains(wanted, k))
     raw = F.from_json(F.col(J.TEXT), "map<string,string>")
@@ -184,4 +184,5 @@ def project(messages: DataFrame, fields) -> DataFrame:
 def json_string(s):
     """A string rendered as a JSON string literal (quoted and escaped); a
     null renders as JSON null."""
-    return F.regexp_extract(F.to_json(F.array(s)), r"^\[(.*)\]$", 1)
+    rendered = F.to_json(F.array(s))
+    return F.substring(rendered, F.lit(2), F.length(rendered) - 2)

@@ -8,6 +8,8 @@ a chunk edge through a small per-chunk table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,8 +165,11 @@ def rate_limited_batches(messages: DataFrame, max_per_partition: int) -> DataFra
 
 def replay_from(messages: DataFrame, start_ts) -> DataFrame:
     """Every message of a partition from the first offset whose broker time is
-    at or after ``start_ts`` (later offsets with earlier times included)."""
-    starts = (messages.where(F.col("timestamp") >= F.lit(start_ts).cast("timestamp"))
+    at or after ``start_ts`` (later offsets with earlier times included).  A
+    text or datetime without a time zone is in UTC."""
+    start = datetime.fromisoformat(start_ts) if isinstance(start_ts, str) else start_ts
+    start_ts = start if start.tzinfo else start.replace(tzinfo=timezone.utc)
+    starts = (messages.where(F.col("timestamp") >= F.lit(start_ts))
               .groupBy(*TOPIC_PARTITION).agg(F.min("offset").alias("_start")))
     # One row per topic partition: a size-checked broadcast keeps the large
     # side from being shuffled onto a handful of partition keys.
@@ -188,26 +193,31 @@ def producer_retries(messages: DataFrame, within_seconds: int = 60) -> DataFrame
     """Messages repeating an earlier-offset message's key and value bytes in
     the same partition with broker times at most ``within_seconds`` apart.
 
-    Within one (partition, key, value) group ordered by time, the smallest
-    offset in the band [t - w, t + w] is the original when it is below the
-    row's own offset -- a sliding range window, no pairs are formed.  The
-    group is cut into time buckets of width w; each row also visits its two
-    neighbouring buckets as context, so every band lies inside one bucket's
-    window and even a payload repeated a million times is spread over its
-    time range.  Only positions, times and a payload digest are copied."""
+    Each (partition, key, value) group is cut into time buckets as wide as the
+    allowed distance w.  All of a message's own bucket lies within w; of the
+    buckets before and after, only the part from t - w and up to t + w does.  So
+    the smallest offset near a message is the least of one whole bucket and of
+    two running minima, which takes time in proportion to the copies."""
     w_us = int(within_seconds) * 1_000_000
     if w_us <= 0:
         raise ValueError("within_seconds must be positive")
     facts = distinct_messages(messages.where(F.col("value").isNotNull()).select(
         *POSITION, F.unix_micros("timestamp").alias("_ts"),
         payload_digest(F.col("key"), F.col("value")).alias("_g")))
-    spread = facts.select(
-        "*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_d")).withColumn(
-        "_bucket", F.expr(f"floor(_ts / {w_us})") + F.col("_d"))
-    w = (Window.partitionBy("topic", "partition", "_g", "_bucket")
-         .orderBy("_ts").rangeBetween(-w_us, w_us))
-    return (spread.withColumn("original_offset", F.min("offset").over(w))
-            .where((F.col("_d") == 0) & (F.col("original_offset") < F.col("offset")))
+    # A message counts in its own bucket and asks the two beside it.
+    bucket = F.expr(f"floor(_ts / {w_us})")
+    asked = facts.select(*POSITION, "_ts", "_g", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("_d")).select(
+        *POSITION, "_g", "_d", (bucket + F.col("_d")).alias("_bucket"),
+        (F.col("_ts") + F.col("_d") * w_us).alias("_at"),
+        F.when(F.col("_d") == 0, F.col("offset")).alias("_held"))
+    own = Window.partitionBy("topic", "partition", "_g", "_bucket")
+    running = (Window.unboundedPreceding, Window.currentRow)
+    least = (F.when(F.col("_d") == 0, F.min("_held").over(own))
+             .when(F.col("_d") == 1, F.min("_held").over(own.orderBy("_at").rangeBetween(*running)))
+             .otherwise(F.min("_held").over(own.orderBy(F.desc("_at")).rangeBetween(*running))))
+    return (asked.select(*POSITION, least.alias("_least"))
+            .groupBy(*POSITION).agg(F.min("_least").alias("original_offset"))
+            .where(F.col("original_offset") < F.col("offset"))
             .select(*POSITION, "original_offset"))
 
 
