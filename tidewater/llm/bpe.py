@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 
 # Pieces put back together at a time; it bounds memory, not results.
-_PIECES_AT_ONCE = 1 << 20
+_PIECES_AT_ONCE = 1 << 18
 
 _MESSAGE = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("sizes", pa.binary()),
                       ("data", pa.binary()), ("head", pa.binary())])
@@ -85,7 +86,7 @@ def encode_distinct(docs: DataFrame, coder: Callable[[], Callable[[list[str]], I
             for b in np.flatnonzero(np.diff(cuts)):
                 own = ends[cuts[b]:cuts[b + 1] + 1]
                 rows.append((block, int(b), pack(np.diff(own).astype(np.uint32)),
-                             data[own[0]:own[-1]].tobytes(), None))
+                             zstandard.compress(data[own[0]:own[-1]].tobytes(), 3), None))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), _MESSAGE.types)], schema=_MESSAGE)
 
@@ -97,7 +98,8 @@ def encode_distinct(docs: DataFrame, coder: Callable[[], Callable[[list[str]], I
             for row in batch.to_pylist():
                 if row["head"] is None:
                     ends = np.cumsum(unpack(row["sizes"])).tolist()
-                    asked = [row["data"][a:b] for a, b in zip([0, *ends], ends)]
+                    data = zstandard.decompress(row["data"])
+                    asked = [data[a:b] for a, b in zip([0, *ends], ends)]
                     new = [word for word in asked if word not in known]
                     ids = encode_all([word.decode("utf-8", "replace") for word in new])
                     known.update(zip(new, (array("I", x).tobytes() for x in ids)))
