@@ -26,7 +26,7 @@ from tidewater.llm.columnar import (BLOCK_BYTES, blocks, buckets_of, frame_bytes
 from tidewater.session import new_run_dir
 
 LEVEL = 1.5  # counts of one level differ by less than this factor
-BITS, PROBES = 10, 6  # of the filter for each entry
+BITS, PROBES = 8, 5  # of the filter for each entry
 PRIOR = 50.0  # how many uses of a word its followers' overall frequency is worth
 _END = np.uint64(0x5BD1E9955BD1E995)
 _TOKENS_AT_ONCE = 1 << 18
@@ -120,7 +120,7 @@ def score_texts(docs: DataFrame, training: Column, most_bytes: int = 256 << 20,
                          F.coalesce(training, F.lit(False)).alias("training"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, table in enumerate(blocks(batches, max_bytes=BLOCK_BYTES // 4)):
+        for k, table in enumerate(blocks(batches, max_bytes=BLOCK_BYTES // 8)):
             block = (TaskContext.get().partitionId() << 32) + k
             found = words(table["text"])
             end = len(found.distinct)
