@@ -17,8 +17,7 @@ from tidewater.session import new_run_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likely toxic, judged by a model of the labelled ones."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
     return docs.where(toxicity.scorer(model)("text")["score"] < 0.3)
 
 

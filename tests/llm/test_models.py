@@ -61,11 +61,11 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
         bad = i % 4 == 0
         rows.append((i, "\n".join([say(), f"You {draw.choice(['blurgh', 'grommelig', 'grommelhaft'])}!" if bad else say(), say()]), int(bad)))
     docs = spark.createDataFrame(rows + [(500, None, None), (501, "", 0)], "doc_id long, text string, toxic int")
-    found = toxicity.scorer(toxicity.fit(docs.where("doc_id % 3 != 0")))
+    found = toxicity.scorer(toxicity.fit(docs, docs.where("doc_id % 3 != 0")))
     got = docs.select("toxic", found("text").alias("t")).collect()
     assert all((r.t.score >= 0.3) == (r.toxic == 1) for r in got)
     assert all(len(r.t.sentences) == 1 and r.t.sentences[0].startswith("You ") for r in got if r.toxic == 1)
-    untaught = toxicity.scorer(toxicity.fit(docs.limit(0)))
+    untaught = toxicity.scorer(toxicity.fit(docs, docs.limit(0)))
     assert docs.where(untaught("text")["score"] > 0.01).count() == 0
 
 

@@ -30,6 +30,13 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce(column.cast("string").cast("binary"), F.lit(b""))
 
 
+def drawn(docs: DataFrame, ids: DataFrame, most_docs: int, id_col: str) -> DataFrame:
+    """The documents of at most ``most_docs`` rows of ``ids``, drawn by a hash of
+    their id, in one partition.  Only the texts that were drawn are shuffled."""
+    chosen = ids.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(most_docs)
+    return docs.join(F.broadcast(chosen), id_col).repartition(1)
+
+
 def buckets_of(df: DataFrame) -> int:
     """How many hash buckets a shuffle uses: the session's own setting."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,8 +86,8 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _coded(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    coded = binary_array(np.append(starts, len(data)), data).dictionary_encode()
+def _coded(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    coded = binary_array(bounds, data).dictionary_encode()
     return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
 
@@ -103,8 +110,10 @@ def words(texts: pa.Array) -> Words:
     heads = ends[:-1][ends[:-1] < ends[1:]]
     starts[heads] = inside[heads]
     at = np.flatnonzero(starts)
-    kept = np.cumsum(inside) - inside
-    codes, distinct = _coded(kept[at], data[inside])
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:] | starts[1:]
+    sizes = np.flatnonzero(stops) + 1 - at
+    codes, distinct = _coded(np.append(0, np.cumsum(sizes)), data[inside])
     return Words(np.searchsorted(at, ends), codes, distinct, at)
 
 
@@ -122,7 +131,7 @@ def pieces(texts: pa.Array) -> Words:
     starts[ends[1:][filled] - 1] = False
     starts[ends[:-1][filled]] = True
     at = np.flatnonzero(starts)
-    codes, distinct = _coded(at, data)
+    codes, distinct = _coded(np.append(at, len(data)), data)
     return Words(np.searchsorted(at, ends), codes, distinct, at)
 
 

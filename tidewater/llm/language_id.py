@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import binary_parts, hash_runs, mix, run_sums, utf8, words
+from tidewater.llm.columnar import binary_parts, drawn, hash_runs, mix, run_sums, utf8, words
 
 LONGEST = 5
 
@@ -87,14 +87,15 @@ def classify(texts: pa.Array, tables: Tables, prior: np.ndarray) -> tuple[np.nda
     return np.where(has_letter, p.argmax(1), -1), np.where(has_letter, p.max(1), 0.0)
 
 
-def fit(labelled: DataFrame, most_docs: int = 5_000, text_col: str = "text",
+def fit(docs: DataFrame, most_docs: int = 5_000, id_col: str = "doc_id", text_col: str = "text",
         lang_col: str = "lang") -> tuple[list[str], np.ndarray, Tables]:
     """Learn from at most ``most_docs`` rows with a language, drawn by a hash of the
-    text and fitted in one task.  Returns the languages, their log shares among
+    id and fitted in one task.  Returns the languages, their log shares among
     these rows, and the tables."""
-    rows = (labelled.where(F.col(lang_col).isNotNull())
-            .select(utf8(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-            .orderBy(F.xxhash64("text"), "lang").limit(most_docs).coalesce(1))
+    known = docs.where(F.col(lang_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
+    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
+    rows = drawn(texts, known, most_docs, "id").select("text", "lang")
 
     def one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)

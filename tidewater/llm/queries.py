@@ -81,7 +81,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learnt from the labels that are not held out."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    model = toxicity.fit(docs.join(labels.where(~held_out(4)), "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out(4)))
     return (docs.select("doc_id", held_out(4).alias("held_out"), toxicity.scorer(model)("text").alias("found"))
             .select("doc_id", "held_out", "found.score",
                     (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.sentences"))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import (_BYTE_HASH, Words, binary_parts, hash_runs, run_sums, utf8,
-                                    words)
+from tidewater.llm.columnar import (_BYTE_HASH, Words, binary_parts, drawn, hash_runs, run_sums,
+                                    utf8, words)
 
 # A word counts as a whole and by its first letters, which inflected forms share.
 PREFIXES = (4, 5, 6, 8)
@@ -55,7 +55,7 @@ def _sentences(texts: pa.Array, found: Words) -> tuple[np.ndarray, np.ndarray]:
     _, data = binary_parts(texts)
     ends, letters = binary_parts(found.distinct)
     closes = np.isin(letters[ends[1:] - 1], np.frombuffer(b".!?", np.uint8))
-    line = np.cumsum(data == 10)[found.at] if len(data) else found.at
+    line = np.searchsorted(np.flatnonzero(data == 10), found.at)
     new = np.ones(len(found.codes), bool)
     new[1:] = closes[found.codes[:-1]] | (line[1:] != line[:-1])
     new[found.bounds[:-1][found.bounds[:-1] < found.bounds[1:]]] = True
@@ -127,9 +127,9 @@ def score(texts: pa.Array, model: Model, least: float) -> tuple[np.ndarray, list
     return -np.expm1(run_sums(np.log1p(-p), firsts)), offending
 
 
-def fit(labelled: DataFrame, most_docs: int = 10_000, text_col: str = "text",
-        label_col: str = "toxic") -> Model:
-    """Train on at most ``most_docs`` labelled rows, drawn by a hash of the text.
+def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 10_000, id_col: str = "doc_id",
+        text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Train on at most ``most_docs`` labels, drawn by a hash of the document id.
 
     The bounded sample is fitted in one task.  Rows without a label do not count;
     without toxic rows every text scores near 0."""
@@ -141,9 +141,10 @@ def fit(labelled: DataFrame, most_docs: int = 10_000, text_col: str = "text",
         model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
         yield pa.RecordBatch.from_pydict({"feature": model.features.view(np.int64), "weight": model.weights})
 
-    rows = (labelled.where(F.col(label_col).isNotNull())
-            .select(utf8(text_col).alias("text"), (F.col(label_col) > 0).cast("int").alias("toxic"))
-            .orderBy(F.xxhash64("text"), "toxic").limit(most_docs).coalesce(1)
+    known = labels.where(F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("toxic"))
+    rows = (drawn(docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text")), known, most_docs, "id")
+            .select("text", "toxic")
             .mapInArrow(one_task, "feature long, weight double").collect())
     return Model(np.array([r["feature"] for r in rows], np.int64).view(np.uint64),
                  np.array([r["weight"] for r in rows]))
