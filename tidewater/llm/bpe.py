@@ -125,6 +125,8 @@ def encode_distinct(docs: DataFrame, coder: Callable[[], Callable[[list[str]], I
                for i in range(0, len(codes), _PIECES_AT_ONCE)]
         bounds = np.concatenate([[0], np.cumsum(docs_of["pieces"].to_numpy())])
         before = np.concatenate([[0], np.cumsum(sizes[codes])])[bounds]
+        del rows, head, found, codes, order
+        pa.default_memory_pool().release_unused()
         return pa.table({"id": docs_of["id"], "ids": pa.ListArray.from_arrays(
             pa.array(before, pa.int32()), pa.array(np.concatenate(ids or [values])))})
 

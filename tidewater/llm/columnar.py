@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 # results do not depend on it.
 BLOCK_BYTES = 32 << 20
 
+_VISIBLE = np.array([b > 32 and b != 0xC2 and not 0xE1 <= b <= 0xE3 for b in range(256)])
 _LOWER = bytes(range(256)).lower().translate(bytes(32 if 9 <= b <= 13 else b for b in range(256)))
 
 
@@ -32,9 +33,10 @@ def utf8(column: str | Column) -> Column:
 
 def drawn(docs: DataFrame, ids: DataFrame, most_docs: int, id_col: str) -> DataFrame:
     """The documents of at most ``most_docs`` rows of ``ids``, drawn by a hash of
-    their id, in one partition.  Only the texts that were drawn are shuffled."""
+    their id, in one partition.  Only the texts that were drawn are shuffled.
+    Rows match where they agree in all columns that both tables have."""
     chosen = ids.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(most_docs)
-    return docs.join(F.broadcast(chosen), id_col).repartition(1)
+    return docs.join(F.broadcast(chosen), [c for c in ids.columns if c in docs.columns]).repartition(1)
 
 
 def buckets_of(df: DataFrame) -> int:
@@ -77,6 +79,8 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
             if to <= at and held:
                 yield pa.Table.from_batches(held).combine_chunks()
                 held, size = [], 0
+                # A worker lives on after its task; give back what the block used.
+                pa.default_memory_pool().release_unused()
                 continue
             to = max(to, at + 1)
             held.append(batch.slice(at, to - at))
@@ -84,6 +88,8 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
             at = to
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _coded(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -124,9 +130,9 @@ def pieces(texts: pa.Array) -> Words:
     so encoding the pieces one by one equals encoding the text.  Lead bytes
     of non-ASCII white space do not count as visible."""
     ends, data = binary_parts(texts)
-    visible = (data > 32) & (data != 0xC2) & ~((data >= 0xE1) & (data <= 0xE3))
     starts = np.zeros(len(data), bool)
-    starts[:-1] = (data[:-1] == 32) & visible[1:]
+    np.equal(data[:-1], 32, out=starts[:-1])
+    starts[:-1] &= _VISIBLE[data[1:]]
     filled = ends[:-1] < ends[1:]
     starts[ends[1:][filled] - 1] = False
     starts[ends[:-1][filled]] = True

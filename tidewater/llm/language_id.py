@@ -94,7 +94,8 @@ def fit(docs: DataFrame, most_docs: int = 5_000, id_col: str = "doc_id", text_co
     these rows, and the tables."""
     known = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
-    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
+                        utf8(text_col).alias("text"))
     rows = drawn(texts, known, most_docs, "id").select("text", "lang")
 
     def one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
