@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.columnar import (binary_array, binary_parts, blocks, buckets_of,
-                                    frame_bytes, frame_of, gather, hash_words, pack,
+                                    frame_bytes, frame_of, gather, give_back_memory, hash_words, pack,
                                     pieces, unpack, utf8)
 
 # The split pattern that belongs to the public .tiktoken rank files.
@@ -126,7 +126,7 @@ def encode_distinct(docs: DataFrame, coder: Callable[[], Callable[[list[str]], I
         bounds = np.concatenate([[0], np.cumsum(docs_of["pieces"].to_numpy())])
         before = np.concatenate([[0], np.cumsum(sizes[codes])])[bounds]
         del rows, head, found, codes, order
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
         return pa.table({"id": docs_of["id"], "ids": pa.ListArray.from_arrays(
             pa.array(before, pa.int32()), pa.array(np.concatenate(ids or [values])))})
 

@@ -7,6 +7,7 @@ Python runs once for each distinct word and not for each occurrence.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -44,6 +45,17 @@ def buckets_of(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    A Python worker lives on after its task, and what it keeps for later would
+    count against the executor while other workers run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def binary_parts(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets (from 0, one more than values) and bytes of an array."""
     if isinstance(array, pa.ChunkedArray):
@@ -79,8 +91,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
             if to <= at and held:
                 yield pa.Table.from_batches(held).combine_chunks()
                 held, size = [], 0
-                # A worker lives on after its task; give back what the block used.
-                pa.default_memory_pool().release_unused()
+                give_back_memory()
                 continue
             to = max(to, at + 1)
             held.append(batch.slice(at, to - at))
@@ -89,7 +100,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
     held.clear()
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def _coded(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.Array]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import binary_parts, drawn, hash_runs, mix, run_sums, utf8, words
+from tidewater.llm.columnar import binary_parts, drawn, give_back_memory, hash_runs, mix, run_sums, utf8, words
 
 LONGEST = 5
 
@@ -110,6 +110,8 @@ def fit(docs: DataFrame, most_docs: int = 5_000, id_col: str = "doc_id", text_co
         for size, (parts, logs) in enumerate(train(table["text"].combine_chunks(), language, len(names))):
             yield pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int32()),
                                               "names": [parts.tobytes()], "logs": [logs.tobytes()]})
+        del held, table
+        give_back_memory()
 
     made = {r["size"]: r for r in rows.mapInArrow(one_task, "size int, names binary, logs binary").collect()}
     if not made:
@@ -138,6 +140,7 @@ def identifier(docs: DataFrame, model: tuple[list[str], np.ndarray, Tables]) ->
             parts.append(pa.StructArray.from_arrays(
                 [pa.array([languages[k] if k >= 0 else "und" for k in which], pa.string()),
                  pa.array(p, pa.float64())], ["lang", "score"]))
+        give_back_memory()
         return pa.concat_arrays(parts)
 
     identify.__annotations__ = {"texts": pa.Array, "return": pa.Array}

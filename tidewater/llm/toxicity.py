@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import (_BYTE_HASH, Words, binary_parts, drawn, hash_runs, run_sums,
-                                    utf8, words)
+from tidewater.llm.columnar import (_BYTE_HASH, Words, binary_parts, drawn, give_back_memory,
+                                    hash_runs, run_sums, utf8, words)
 
 # A word counts as a whole and by its first letters, which inflected forms share.
 PREFIXES = (4, 5, 6, 8)
@@ -140,6 +140,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 10_000, id_col: str
         table = pa.Table.from_batches(held)
         model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
         yield pa.RecordBatch.from_pydict({"feature": model.features.view(np.int64), "weight": model.weights})
+        del held, table, model
+        give_back_memory()
 
     known = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("int").alias("toxic"))
@@ -159,6 +161,7 @@ def scorer(model: Model, least: float = 0.3) -> Callable[[Column | str], Column]
             p, sentences = score(texts.slice(at, 2000), model, least)
             parts.append(pa.StructArray.from_arrays(
                 [pa.array(p), pa.array(sentences, pa.list_(pa.string()))], ["score", "sentences"]))
+        give_back_memory()
         return pa.concat_arrays(parts)
 
     toxicity.__annotations__ = {"texts": pa.Array, "return": pa.Array}
