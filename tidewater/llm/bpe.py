@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import (binary_array, binary_parts, blocks, buckets_of,
+from tidewater.llm.columnar import (BLOCK_BYTES, binary_array, binary_parts, blocks, buckets_of,
                                     frame_bytes, frame_of, gather, give_back_memory, hash_words, pack,
                                     pieces, unpack, utf8)
 
@@ -43,9 +43,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(id, ids array<int>): each text's token ids, without special tokens.
 
+    Smaller ``block_bytes`` take less memory and shuffle common words more often.
     See ``encode_distinct`` for nulls and repeated rows."""
     shared = docs.sparkSession.sparkContext.broadcast((ranks, pattern))
 
@@ -56,11 +57,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                                  special_tokens={})
         return lambda texts: map(made.encode_ordinary, texts)
 
-    return encode_distinct(docs, coder, id_col, text_col)
+    return encode_distinct(docs, coder, id_col, text_col, block_bytes)
 
 
 def encode_distinct(docs: DataFrame, coder: Callable[[], Callable[[list[str]], Iterable[list[int]]]],
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text",
+                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(id, ids array<int>): texts encoded by any byte-level tokenizer.
 
     ``coder()`` runs in a task and returns what encodes a list of texts.  One
@@ -70,7 +72,7 @@ def encode_distinct(docs: DataFrame, coder: Callable[[], Callable[[list[str]], I
     n = buckets_of(docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for k, table in enumerate(blocks(batches)):
+        for k, table in enumerate(blocks(batches, max_bytes=block_bytes)):
             block = (TaskContext.get().partitionId() << 32) + k
             bounds, codes, distinct, _ = pieces(table["text"])
             order = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
