@@ -16,16 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import encode_distinct
-from tidewater.llm.columnar import buckets_of, frame_bytes, frame_of, gather, pack, unpack
+from tidewater.llm.columnar import (blocks, buckets_of, frame_bytes, frame_of, gather, pack,
+                                    pieces, unpack, utf8)
+from tidewater.operators.common import bounded_broadcast
 
-# Ids in a shard, or those of one document where it is longer.
-SHARD_IDS = 2 << 20
+# Text bytes in a shard, or those of one document where it is longer.
+SHARD_BYTES = 4 << 20
 # Pairs replaced together, rounds at most, and the fewest uses worth a rule.
-PAIRS_A_ROUND, ROUNDS, LEAST_USES = 2048, 12, 32
+PAIRS_A_ROUND, ROUNDS, LEAST_USES = 4096, 8, 32
+# Words whose ids a task remembers from one shard to the next.
+_KNOWN_WORDS = 1 << 19
 
 _SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64()),
                     ("rules", pa.binary()), ("expansions", pa.binary()),
@@ -35,7 +39,7 @@ _SHARD_SQL = ("part int, shard int, n_ids long, rules binary, expansions binary,
 
 
 def tokenizer_json(path: str) -> Callable[[], Callable[[list[str]], Iterable[list[int]]]]:
-    """A coder for ``encode_distinct`` from a tokenizers file.  Strings of
+    """A coder for ``write_token_files`` from a tokenizers file.  Strings of
     special tokens in a text are ordinary text."""
     with open(path, encoding="utf-8") as file:
         text = file.read()
@@ -126,51 +130,40 @@ def write_token_files(docs: DataFrame, coder: Callable, path: str, end_id: int |
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode the texts, append ``end_id`` to each, and write them in ascending
     id order.  Null and empty texts hold the end id only; null document ids come
-    first; equal ids stay next to each other."""
-    n = buckets_of(docs)
-    # A few ids that cut the documents into ranges of like size.
-    bounds = docs.agg(F.percentile_approx(
-        id_col, [i / n for i in range(1, n)] or [0.5], 10000)).first()[0] or []
-    part = F.lit(0)
-    if bounds:
-        below = F.size(F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda b: b < F.col("id")))
-        part = F.when(F.col("id").isNull(), 0).otherwise(below)
-
-    def row(part: int, shard: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        lists = table["ids"].combine_chunks()
-        ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        if end_id is not None:
-            ids = np.insert(ids, starts[1:], end_id)
-            starts = starts + np.arange(len(starts))
-        made = compress(ids, starts)
-        held_docs = frame_bytes(id=table["id"].combine_chunks(), symbols=np.diff(made.starts))
-        values = (part, shard, len(ids), pack(made.rules), pack(made.expansions),
-                  pack(np.append(np.uint32(made.first), made.symbols)), held_docs)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([v], t) for v, t in zip(values, _SHARD.types)], schema=_SHARD)
+    first; equal ids stay next to each other.
+
+    ``coder()`` runs in a task and returns what encodes a list of texts with a
+    byte-level tokenizer.  Only texts are shuffled, into ranges of ids; each range
+    is encoded and compressed where it is written."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        size = shard = 0
-        own = None
-        for batch in batches:
-            parts = batch["part"].to_numpy()
-            cuts = {*range(0, len(parts), 256), *(np.flatnonzero(np.diff(parts)) + 1).tolist()}
-            for at, to in pairwise([*sorted(cuts), len(parts)]):
-                if held and (size >= SHARD_IDS or parts[at] != own):
-                    yield row(own, shard, held)
-                    held, size, shard = [], 0, shard + 1 if parts[at] == own else 0
-                own = int(parts[at])
-                held.append(batch.slice(at, to - at))
-                size += len(held[-1]["ids"].flatten())
-        if held:
-            yield row(own, shard, held)
-
-    encoded = encode_distinct(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-                              coder, "id", "text")
-    (encoded.withColumn("part", part).repartition(n, "part").sortWithinPartitions("part", "id")
+        encode_all, part = coder(), TaskContext.get().partitionId()
+        known: dict[bytes, np.ndarray] = {}
+        for shard, table in enumerate(blocks(batches, max_bytes=SHARD_BYTES)):
+            bounds, codes, distinct, _ = pieces(table["text"])
+            asked = distinct.to_pylist()
+            if len(known) > _KNOWN_WORDS:
+                known.clear()
+            new = [word for word in asked if word not in known]
+            ids_of_new = encode_all([word.decode("utf-8", "replace") for word in new])
+            known.update(zip(new, (np.array(ids, np.uint32) for ids in ids_of_new)))
+            found = [known[word] for word in asked]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids = gather(np.concatenate(found or [np.zeros(0, np.uint32)]),
+                         np.cumsum(sizes) - sizes, sizes, codes)
+            starts = np.append(0, np.cumsum(sizes[codes]))[bounds]
+            if end_id is not None:
+                ids = np.insert(ids, starts[1:], end_id)
+                starts = starts + np.arange(len(starts))
+            made = compress(ids, starts)
+            held_docs = frame_bytes(id=table["id"].combine_chunks(), symbols=np.diff(made.starts))
+            values = (part, shard, len(ids), pack(made.rules), pack(made.expansions),
+                      pack(np.append(np.uint32(made.first), made.symbols)), held_docs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([v], t) for v, t in zip(values, _SHARD.types)], schema=_SHARD)
+
+    (docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
+     .repartitionByRange(buckets_of(docs), "id").sortWithinPartitions("id")
      .mapInArrow(shards, _SHARD_SQL).write.parquet(path))
 
 
@@ -205,5 +198,5 @@ def read_token_files(spark: SparkSession, path: str, id_type: str = "long",
                                                           pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_pydict(out)
 
-    return shards.join(before, ["part", "shard"]).mapInArrow(
+    return shards.join(bounded_broadcast(before), ["part", "shard"]).mapInArrow(
         documents, f"id {id_type}, start long, n_ids long, crc32 long" + ", ids array<int>" * with_ids)
