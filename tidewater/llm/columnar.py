@@ -152,6 +152,14 @@ def pieces(texts: pa.Array) -> Words:
     return Words(np.searchsorted(at, ends), codes, distinct, at)
 
 
+def joins_on(ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Whether each piece begins with a space and a visible character, so that
+    encoding it right after any other text gives the same ids as alone."""
+    starts = ends[:-1]
+    second = np.minimum(starts + 1, max(len(data) - 1, 0))
+    return (np.diff(ends) > 1) & (data[starts] == 32) & _VISIBLE[data[second]]
+
+
 # A random number for each byte value, and an odd base.
 _BYTE_HASH = np.random.default_rng(20240229).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15

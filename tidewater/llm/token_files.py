@@ -10,7 +10,7 @@ without expanding the others.  The files are Parquet, one row for each shard.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,16 +20,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import (blocks, buckets_of, frame_bytes, frame_of, gather, pack,
-                                    pieces, unpack, utf8)
+from tidewater.llm.columnar import (binary_parts, blocks, buckets_of, frame_bytes, frame_of,
+                                    gather, joins_on, pack, pieces, unpack, utf8)
 from tidewater.operators.common import bounded_broadcast
 
 # Text bytes in a shard, or those of one document where it is longer.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
 # Pairs replaced together, rounds at most, and the fewest uses worth a rule.
-PAIRS_A_ROUND, ROUNDS, LEAST_USES = 4096, 8, 32
-# Words whose ids a task remembers from one shard to the next.
-_KNOWN_WORDS = 1 << 19
+PAIRS_A_ROUND, ROUNDS, LEAST_USES = 4096, 5, 32
+# Distinct words that the tokenizer gets as one text.
+_WORDS_AT_ONCE = 512
 
 _SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64()),
                     ("rules", pa.binary()), ("expansions", pa.binary()),
@@ -37,18 +37,37 @@ _SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.in
 _SHARD_SQL = ("part int, shard int, n_ids long, rules binary, expansions binary, "
               "symbols binary, docs binary")
 
+# Encodes distinct words: all their ids, and where those of each word begin
+# (one more than words).
+WordCoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-def tokenizer_json(path: str) -> Callable[[], Callable[[list[str]], Iterable[list[int]]]]:
-    """A coder for ``write_token_files`` from a tokenizers file.  Strings of
-    special tokens in a text are ordinary text."""
+
+def tokenizer_json(path: str) -> Callable[[], WordCoder]:
+    """A coder for ``write_token_files`` from a byte-level tokenizers file.
+    Strings of special tokens in a text are ordinary text."""
     with open(path, encoding="utf-8") as file:
         text = file.read()
 
-    def coder() -> Callable[[list[str]], Iterable[list[int]]]:
+    def coder() -> WordCoder:
         from tokenizers import Tokenizer
         made = Tokenizer.from_str(text)
         made.encode_special_tokens = True
-        return lambda texts: (made.encode(x, add_special_tokens=False).ids for x in texts)
+        # A byte-level vocabulary writes each byte as one character.
+        sizes = np.zeros(made.get_vocab_size(), np.int64)
+        for token, number in made.get_vocab().items():
+            sizes[number] = len(token)
+
+        def encode_all(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ends, data = binary_parts(words)
+            cuts = ends[:-1][~joins_on(ends, data) | (np.arange(len(words)) % _WORDS_AT_ONCE == 0)]
+            raw = data.tobytes()
+            ids = [np.array(made.encode(raw[a:b].decode(), add_special_tokens=False).ids, np.uint32)
+                   for a, b in pairwise([*cuts.tolist(), len(raw)])]
+            ids = np.concatenate(ids or [np.zeros(0, np.uint32)])
+            # Tokens never cross words, so their bytes tell where each word ends.
+            return ids, np.searchsorted(np.append(0, np.cumsum(sizes[ids])), ends)
+
+        return encode_all
 
     return coder
 
@@ -73,7 +92,7 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> Grammar:
     last[starts[1:][starts[1:] > starts[:-1]] - 1] = True
     size = np.ones(first, np.int64)
     rules: list[np.ndarray] = []
-    slots = 20
+    slots = 18
     for _ in range(ROUNDS):
         pairs = symbols[:-1] << 32 | symbols[1:]
         slot = (pairs * -7046029254386353131 >> 64 - slots) & (1 << slots) - 1
@@ -126,31 +145,23 @@ def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndar
     return gather(table, places, sizes, own.astype(np.int64))
 
 
-def write_token_files(docs: DataFrame, coder: Callable, path: str, end_id: int | None = None,
+def write_token_files(docs: DataFrame, coder: Callable[[], WordCoder], path: str, end_id: int | None = None,
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode the texts, append ``end_id`` to each, and write them in ascending
     id order.  Null and empty texts hold the end id only; null document ids come
     first; equal ids stay next to each other.
 
-    ``coder()`` runs in a task and returns what encodes a list of texts with a
-    byte-level tokenizer.  Only texts are shuffled, into ranges of ids; each range
-    is encoded and compressed where it is written."""
+    ``coder()`` runs in a task and returns what encodes words.  Only texts are
+    shuffled, into ranges of ids; each range is encoded and compressed where it is
+    written.  Bytes that are not UTF-8 become U+FFFD."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all, part = coder(), TaskContext.get().partitionId()
-        known: dict[bytes, np.ndarray] = {}
         for shard, table in enumerate(blocks(batches, max_bytes=SHARD_BYTES)):
             bounds, codes, distinct, _ = pieces(table["text"])
-            asked = distinct.to_pylist()
-            if len(known) > _KNOWN_WORDS:
-                known.clear()
-            new = [word for word in asked if word not in known]
-            ids_of_new = encode_all([word.decode("utf-8", "replace") for word in new])
-            known.update(zip(new, (np.array(ids, np.uint32) for ids in ids_of_new)))
-            found = [known[word] for word in asked]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            ids = gather(np.concatenate(found or [np.zeros(0, np.uint32)]),
-                         np.cumsum(sizes) - sizes, sizes, codes)
+            found, begins = encode_all(distinct)
+            sizes = np.diff(begins)
+            ids = gather(found, begins[:-1], sizes, codes)
             starts = np.append(0, np.cumsum(sizes[codes]))[bounds]
             if end_id is not None:
                 ids = np.insert(ids, starts[1:], end_id)
@@ -162,7 +173,7 @@ def write_token_files(docs: DataFrame, coder: Callable, path: str, end_id: int |
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(values, _SHARD.types)], schema=_SHARD)
 
-    (docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
+    (docs.select(F.col(id_col).alias("id"), utf8(F.make_valid_utf8(text_col)).alias("text"))
      .repartitionByRange(buckets_of(docs), "id").sortWithinPartitions("id")
      .mapInArrow(shards, _SHARD_SQL).write.parquet(path))
 
