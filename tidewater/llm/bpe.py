@@ -95,21 +95,25 @@ def encode_distinct(docs: DataFrame, coder: Callable[[], Callable[[list[str]], I
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all = coder()
         known: dict[bytes, bytes] = {}
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                if row["head"] is None:
-                    ends = np.cumsum(unpack(row["sizes"])).tolist()
-                    data = zstandard.decompress(row["data"])
-                    asked = [data[a:b] for a, b in zip([0, *ends], ends)]
-                    new = [word for word in asked if word not in known]
-                    ids = encode_all([word.decode("utf-8", "replace") for word in new])
-                    known.update(zip(new, (array("I", x).tobytes() for x in ids)))
-                    found = [known[word] for word in asked]
-                    row["sizes"] = pack(np.fromiter(map(len, found), np.uint32, len(found)) // 4)
-                    row["data"] = pack(np.frombuffer(b"".join(found), np.uint32))
-                rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=_MESSAGE)
+        for message in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            # What describes a block passes through as it is.
+            if not message["head"].null_count:
+                yield message
+                continue
+            row = message.to_pylist()[0]
+            ends = np.cumsum(unpack(row["sizes"])).tolist()
+            data = zstandard.decompress(row["data"])
+            asked = [data[a:b] for a, b in zip([0, *ends], ends)]
+            new = [word for word in asked if word not in known]
+            ids = encode_all([word.decode("utf-8", "replace") for word in new])
+            known.update(zip(new, (array("I", x).tobytes() for x in ids)))
+            found = [known[word] for word in asked]
+            row["sizes"] = pack(np.fromiter(map(len, found), np.uint32, len(found)) // 4)
+            row["data"] = pack(np.frombuffer(b"".join(found), np.uint32))
+            yield pa.RecordBatch.from_pylist([row], schema=_MESSAGE)
+        known.clear()
+        del encode_all
+        give_back_memory()
 
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
@@ -172,6 +176,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                     "id": batch["id"].slice(at, 200), "ids": part,
                     "decoded": binary_array(ends[rows], gather(table, starts, sizes, flat))
                     .cast(pa.binary())})
+        give_back_memory()
 
     id_type = source.schema["id"].dataType.simpleString()
     return (source.mapInArrow(join_tokens, f"id {id_type}, ids array<int>, decoded binary")
