@@ -129,8 +129,16 @@ def words(texts: pa.Array) -> Words:
     at = np.flatnonzero(starts)
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | starts[1:]
-    sizes = np.flatnonzero(stops) + 1 - at
-    codes, distinct = _coded(np.append(0, np.cumsum(sizes)), data[inside])
+    del starts
+    bounds = np.zeros(len(at) + 1, np.int64)
+    bounds[1:] = np.flatnonzero(stops)
+    del stops
+    bounds[1:] += 1
+    bounds[1:] -= at
+    np.cumsum(bounds, out=bounds)
+    data = data[inside]
+    del inside
+    codes, distinct = _coded(bounds, data)
     return Words(np.searchsorted(at, ends), codes, distinct, at)
 
 

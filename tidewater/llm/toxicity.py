@@ -33,19 +33,21 @@ class Model(NamedTuple):
 def _features(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(word number, feature hash) of each word and its beginnings, without
     punctuation at the ends."""
-    ends, data = binary_parts(distinct)
-    solid = np.append((data >= 48) & (data <= 57) | (data >= 97) & (data <= 122) | (data > 127), False)
-    place = np.arange(len(solid))
-    after = np.minimum.accumulate(np.where(solid, place, len(data))[::-1])[::-1]
-    before = np.maximum.accumulate(np.where(solid, place, -1))
-    start = np.minimum(after[ends[:-1]], ends[1:])
-    stop = np.maximum(before[ends[1:] - 1] + 1, start) if len(distinct) else ends[1:]
-    numbers, word = _BYTE_HASH[data], np.arange(len(distinct))
-    whole = start < stop
-    kinds = [(word[whole], hash_runs(numbers, start[whole], stop[whole]))]
-    for size in PREFIXES:
-        longer = stop - start > size
-        kinds.append((word[longer], hash_runs(numbers, start[longer], start[longer] + size)))
+    kinds = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for first in range(0, len(distinct), 1 << 16):
+        ends, data = binary_parts(distinct.slice(first, 1 << 16))
+        solid = np.append((data >= 48) & (data <= 57) | (data >= 97) & (data <= 122) | (data > 127), False)
+        place = np.arange(len(solid))
+        after = np.minimum.accumulate(np.where(solid, place, len(data))[::-1])[::-1]
+        before = np.maximum.accumulate(np.where(solid, place, -1))
+        start = np.minimum(after[ends[:-1]], ends[1:])
+        stop = np.maximum(before[ends[1:] - 1] + 1, start)
+        numbers, word = _BYTE_HASH[data], np.arange(first, first + len(start))
+        whole = start < stop
+        kinds.append((word[whole], hash_runs(numbers, start[whole], stop[whole])))
+        for size in PREFIXES:
+            longer = stop - start > size
+            kinds.append((word[longer], hash_runs(numbers, start[longer], start[longer] + size)))
     return np.concatenate([k[0] for k in kinds]), np.concatenate([k[1] for k in kinds])
 
 
@@ -66,10 +68,14 @@ def _sentences(texts: pa.Array, found: Words) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: pa.Array, toxic: np.ndarray, most_features: int = 3000, steps: int = 400) -> Model:
     """Fit sentence weights to document labels."""
     found = words(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
-    pairs = np.unique(text * len(found.distinct) + found.codes)
-    doc, word = np.divmod(pairs, max(1, len(found.distinct)))
-    uses = [np.bincount(word[toxic[doc] == k], minlength=len(found.distinct)) for k in (0, 1)]
+    uses = np.zeros((2, len(found.distinct)), np.int64)
+    for first in range(0, len(texts), 500):
+        bounds = found.bounds[first:first + 501]
+        text = np.repeat(np.arange(first, first + len(bounds) - 1), np.diff(bounds))
+        pairs = np.unique(text * len(found.distinct) + found.codes[bounds[0]:bounds[-1]])
+        doc, word = np.divmod(pairs, max(1, len(found.distinct)))
+        for k in (0, 1):
+            uses[k] += np.bincount(word[toxic[doc] == k], minlength=len(found.distinct))
     owner, feature = _features(found.distinct)
     names, which = np.unique(feature, return_inverse=True)
     clean, bad = (np.bincount(which, u[owner], minlength=len(names)) for u in uses)
@@ -85,10 +91,12 @@ def train(texts: pa.Array, toxic: np.ndarray, most_features: int = 3000, steps:
     owner, which = owner[own], number[which[own]]
     order = np.argsort(owner, kind="stable")
     cuts = np.searchsorted(owner[order], np.arange(len(found.distinct) + 1))
-    size = np.diff(cuts)[found.codes]
-    at = np.repeat(cuts[:-1][found.codes] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+    place = np.flatnonzero((np.diff(cuts) > 0)[found.codes])
+    codes = found.codes[place]
+    size = np.diff(cuts)[codes]
+    at = np.repeat(cuts[:-1][codes] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     starts, firsts = _sentences(texts, found)
-    sentence = np.repeat(np.searchsorted(starts, np.arange(len(found.codes)), "right") - 1, size)
+    sentence = np.repeat(np.searchsorted(starts, place, "right") - 1, size)
     rows = np.unique(np.stack([sentence, which[order][at]]), axis=1)
     used, row = np.unique(rows[0], return_inverse=True)
     doc_of = np.searchsorted(firsts, used, "right") - 1
