@@ -30,11 +30,33 @@ def test_scores_use_exact_word_counts(spark):
 def test_filter_keeps_every_entry_near_its_count():
     draw = np.random.default_rng(4)
     grams, counts = draw.integers(0, 1 << 63, 5000, np.uint64), draw.geometric(0.05, 5000)
-    bits = bloom_lm.segment(grams, counts, 1 << 20)
-    held = bloom_lm.Filter(bits, np.zeros(1, np.int64), np.array([8 * len(bits)]))
-    ratio = bloom_lm.frequency(held, grams) / counts
+    bits = bloom_lm.segment(grams, counts)
+    ratio = bloom_lm.frequency(bloom_lm.levels_of(bits, grams)) / counts
     assert ratio.min() > 0.6 and np.median(abs(np.log(ratio))) < 0.25
-    assert (bloom_lm.frequency(held, draw.integers(0, 1 << 63, 5000, np.uint64)) > 0).mean() < 0.03
+    assert (bloom_lm.levels_of(bits, draw.integers(0, 1 << 63, 5000, np.uint64)) > 0).mean() < 0.03
+
+
+def test_large_filters_are_as_exact_as_small_ones():
+    draw = np.random.default_rng(5)
+    for size in (1 << 12, 1 << 22):
+        bits = bloom_lm.segment(draw.integers(0, 1 << 63, size, np.uint64), np.ones(size, np.int64))
+        assert 8 * len(bits) == bloom_lm.BITS * size
+        assert (bloom_lm.levels_of(bits, draw.integers(0, 1 << 63, 5000, np.uint64)) > 0).mean() < 0.03
+
+
+def test_scores_follow_word_pairs_of_the_training_texts(spark):
+    draw = random.Random(9)
+    rows = [(i, " ".join(draw.choice("abcdefgh") for _ in range(30))) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    tokens = lambda text: [None, *text.split(), None]
+    single = Counter(w for i, t in rows if i % 4 for w in tokens(t)[1:])
+    double = Counter(p for i, t in rows if i % 4 for p in zip(tokens(t), tokens(t)[1:]))
+    near = lambda c: bloom_lm.LEVEL ** (math.floor(math.log(c, bloom_lm.LEVEL) + 1e-9) + 0.5) if c > 1 else c
+    total = single.total() + len(single) + 1
+    want = {i: sum(math.log10((min(near(double[a, b]), near(single[a])) + bloom_lm.PRIOR * (near(single[b]) + 1) / total)
+                              / (near(single[a]) + bloom_lm.PRIOR)) for a, b in zip(tokens(t), tokens(t)[1:])) for i, t in rows}
+    got = bloom_lm.score_texts(df, F.col("doc_id") % 4 != 0).collect()
+    assert len(got) == 40 and all(abs(r.score - want[r.doc_id]) < 0.5 for r in got)
 
 
 def test_language_of_unseen_words(spark):

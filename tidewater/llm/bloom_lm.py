@@ -3,17 +3,16 @@
 The filter does not store counts.  An n-gram that was seen c times is entered
 once for each level from 1 to 1 + log(c), and a reader asks for level after
 level until one is missing.  An n-gram is never forgotten; one that was not seen
-is taken for a rare one now and then, more often where the filter is smaller.
+is taken for a rare one now and then, equally often at every size of the corpus.
 
 Counting runs over hash buckets, and each bucket fills a segment of the filter
-of its own, so no task sees all n-grams.  The filter grows with the corpus up to
-``most_bytes``; from there on it holds all n-grams at a higher error rate.
+of its own.  The texts' n-grams are looked up where their segment is, so no task
+holds the whole filter and it grows with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,6 @@ LEVEL = 1.5  # counts of one level differ by less than this factor
 BITS, PROBES = 8, 5  # of the filter for each entry
 PRIOR = 50.0  # how many uses of a word its followers' overall frequency is worth
 _END = np.uint64(0x5BD1E9955BD1E995)
-_TOKENS_AT_ONCE = 1 << 18
 
 _COUNTS = pa.schema([("kind", pa.string()), ("block", pa.int64()), ("bucket", pa.int32()),
                      ("grams", pa.binary()), ("counts", pa.binary()), ("head", pa.binary()),
@@ -52,30 +50,22 @@ def pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xC2B2AE3D27D4EB4F) + word)
 
 
-class Filter(NamedTuple):
-    """One bit array with a segment for each bucket."""
-
-    bits: np.ndarray
-    starts: np.ndarray  # the first bit of each segment
-    sizes: np.ndarray  # bits in each segment, 0 if nothing was entered
-
-
 def _salt(level: int) -> np.uint64:
     return np.uint64(level * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
 
 
-def _places(grams: np.ndarray, level: int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
     key = mix(grams + _salt(level))
     step = key >> np.uint64(32) | np.uint64(1)
     for _ in range(PROBES):
-        yield ((key & np.uint64(0xFFFFFFFF)) * np.asarray(size, np.uint64) >> np.uint64(32)).astype(np.int64)
+        yield ((key & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
         key = key + step
 
 
-def segment(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """The packed bits of one bucket's n-grams."""
+def segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The packed bits of one bucket's n-grams, ``BITS`` for each entry."""
     levels = 1 + np.floor(np.log(counts) / np.log(LEVEL) + 1e-9).astype(np.int64)
-    size = min(int(levels.sum()) * BITS, most_bytes * 8) + 7 & ~7
+    size = int(levels.sum()) * BITS
     bits = np.zeros(size, np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for place in _places(grams[levels >= level], level, size):
@@ -83,30 +73,32 @@ def segment(grams: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarra
     return np.packbits(bits, bitorder="little")
 
 
-def frequency(held: Filter, grams: np.ndarray) -> np.ndarray:
-    """About how often each n-gram was seen; 0 if it is not in the filter."""
-    bucket = _bucket(grams, len(held.sizes))
-    seen, left = np.zeros(len(grams), np.int64), np.flatnonzero(held.sizes[bucket])
+def levels_of(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The highest level of each n-gram in its segment; 0 if it is not there."""
+    seen, left = np.zeros(len(grams), np.uint8), np.arange(len(grams) if len(bits) else 0)
     level = 1
     while len(left):
-        own, start, size = grams[left], held.starts[bucket[left]], held.sizes[bucket[left]]
-        hit = np.arange(len(left))
+        own, hit = grams[left], np.arange(len(left))
         key = mix(own + _salt(level))
         step = key >> np.uint64(32) | np.uint64(1)
         for _ in range(PROBES):
-            at = start[hit] + ((key[hit] & np.uint64(0xFFFFFFFF)) * size[hit].astype(np.uint64)
-                               >> np.uint64(32)).astype(np.int64)
-            hit = hit[held.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
+            at = ((key[hit] & np.uint64(0xFFFFFFFF)) * np.uint64(8 * len(bits)) >> np.uint64(32)).astype(np.int64)
+            hit = hit[bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
             key = key + step
         left = left[hit]
         seen[left] = level
         level += 1
+    return seen
+
+
+def frequency(levels: np.ndarray) -> np.ndarray:
+    """About how often n-grams of these levels were seen."""
     # The middle of the level's counts, by ratio; a single use stays 1.
-    return np.where(seen > 1, LEVEL ** (seen - 0.5), seen)
+    return np.where(levels > 1, LEVEL ** (levels - 0.5), levels)
 
 
-def score_texts(docs: DataFrame, training: Column, most_bytes: int = 256 << 20,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
     """Score every text by a model of those rows for which ``training`` is true.
 
     Tokens are the lower-cased (A-Z) words between ASCII white space and one end
@@ -138,7 +130,8 @@ def score_texts(docs: DataFrame, training: Column, most_bytes: int = 256 << 20,
             order = np.argsort(grams)
             before = np.roll(tokens, 1)
             before[bounds[:-1]] = rank[end]
-            double, uses = np.unique(pair(grams[before[learnt]], grams[tokens[learnt]]), return_counts=True)
+            double, which = np.unique(pair(grams[before], grams[tokens]), return_inverse=True)
+            uses = np.bincount(which[learnt], minlength=len(double))
             for kind, own, counts in (("word", grams[order], single[order]),
                                       ("pair", double, uses.astype(np.uint32))):
                 cuts = np.searchsorted(_bucket(own, n), np.arange(n + 1))
@@ -149,58 +142,55 @@ def score_texts(docs: DataFrame, training: Column, most_bytes: int = 256 << 20,
     def total(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out = [tuple(r.values()) for r in rows if r["kind"] == "text"]
-        entered: list[tuple[np.ndarray, np.ndarray]] = []
-        tokens = distinct = 0
+        asked = []
         for kind in ("word", "pair"):
             own = [r for r in rows if r["kind"] == kind]
-            if not own:
-                continue
-            grams = [unpack(r["grams"]) for r in own]
-            names, which = np.unique(np.concatenate(grams), return_inverse=True)
-            sums = np.bincount(which, np.concatenate([unpack(r["counts"]) for r in own]),
-                               minlength=len(names)).astype(np.int64)
-            entered.append((names[sums > 0], sums[sums > 0]))
+            if own:
+                grams = [unpack(r["grams"]) for r in own]
+                names, which = np.unique(np.concatenate(grams), return_inverse=True)
+                sums = np.bincount(which, np.concatenate([unpack(r["counts"]) for r in own]),
+                                   minlength=len(names)).astype(np.int64)
+                asked.append((kind, [(r["block"], len(g)) for r, g in zip(own, grams)], names, which, sums))
+        if not asked:
+            return _rows(out)
+        bucket = next(r["bucket"] for r in rows if r["kind"] != "text")
+        bits = segment(*(np.concatenate(x) for x in zip(*((names[sums > 0], sums[sums > 0])
+                                                          for *_, names, _, sums in asked))))
+        for kind, own, names, which, sums in asked:
+            levels, at = levels_of(bits, names), 0
+            for block, size in own:
+                part = which[at:at + size]
+                out.append((kind, block, bucket, pack(levels[part]), pack(sums[part]) if kind == "word" else None,
+                            None, None, None))
+                at += size
             if kind == "word":
-                tokens, distinct, at = int(sums.sum()), int((sums > 0).sum()), 0
-                for row, asked in zip(own, grams):
-                    out.append(("word", row["block"], row["bucket"], None,
-                                pack(sums[which[at:at + len(asked)]]), None, None, None))
-                    at += len(asked)
-        if entered:
-            bits = segment(*map(np.concatenate, zip(*entered)), most_bytes // n)
-            out.append(("filter", None, rows[0]["bucket"], bits.tobytes(), None, None, tokens, distinct))
+                out.append(("total", None, bucket, None, None, None, int(sums.sum()), int((sums > 0).sum())))
         return _rows(out)
 
     path = new_run_dir(spark, "word-counts")
     source.mapInArrow(count, _COUNTS_SQL).groupBy("bucket").applyInArrow(total, _COUNTS_SQL).write.parquet(path)
     counted = spark.read.parquet(path)
-    parts = counted.where("kind = 'filter'").select("bucket", "grams", "tokens", "words").collect()
-    sizes = np.zeros(n, np.int64)
-    for part in parts:
-        sizes[part["bucket"]] = 8 * len(part["grams"])
-    bits = np.frombuffer(b"".join(p["grams"] for p in sorted(parts, key=lambda p: p["bucket"])), np.uint8)
-    n_train, n_words = sum(p["tokens"] for p in parts), sum(p["words"] for p in parts)
-    shared = spark.sparkContext.broadcast(Filter(bits, np.cumsum(sizes) - sizes, sizes))
-    del parts, bits
+    n_train, n_words = (x or 0 for x in counted.where("kind = 'total'").agg(F.sum("tokens"), F.sum("words")).first())
 
     def score(table: pa.Table) -> pa.Table:
-        held = shared.value
-        rows = table.to_pylist()
+        rows = sorted(table.to_pylist(), key=lambda r: r["bucket"])
         text = next(r for r in rows if r["kind"] == "text")
         head, grams, tokens = frame_of(text["head"]), unpack(text["grams"]), unpack(text["counts"])
-        answers = sorted((r for r in rows if r["kind"] == "word"), key=lambda r: r["bucket"])
-        exact = np.empty(len(grams), np.int64)
-        exact[np.argsort(grams)] = np.concatenate([unpack(r["counts"]) for r in answers])
-        about = frequency(held, grams)
+
+        def answers(kind: str, column: str) -> np.ndarray:
+            return np.concatenate([unpack(r[column]) for r in rows if r["kind"] == kind])
+
+        # Answers come in the order of the n-grams' hashes, as buckets are ranges of them.
+        order = np.argsort(grams)
+        exact, about = np.empty(len(grams), np.int64), np.empty(len(grams))
+        exact[order], about[order] = answers("word", "counts"), frequency(answers("word", "grams"))
         overall = (about + 1) / (n_train + n_words + 1)
         bounds = np.append(0, np.cumsum(head["tokens"].to_numpy()))
         before = np.roll(tokens, 1)
         before[bounds[:-1]] = np.flatnonzero(grams == _END)[0]
-        logs = np.empty(len(tokens))
-        for at in range(0, len(tokens), _TOKENS_AT_ONCE):
-            own, last = tokens[at:at + _TOKENS_AT_ONCE], before[at:at + _TOKENS_AT_ONCE]
-            both = np.minimum(frequency(held, pair(grams[last], grams[own])), about[last])
-            logs[at:at + len(own)] = np.log10((both + PRIOR * overall[own]) / (about[last] + PRIOR))
+        which = np.unique(pair(grams[before], grams[tokens]), return_inverse=True)[1]
+        both = np.minimum(frequency(answers("pair", "grams"))[which], about[before])
+        logs = np.log10((both + PRIOR * overall[tokens]) / (about[before] + PRIOR))
         size = np.diff(bounds)
         return pa.table({
             "id": head["id"], "training": head["training"], "n_tokens": size,
@@ -210,7 +200,7 @@ def score_texts(docs: DataFrame, training: Column, most_bytes: int = 256 << 20,
             "score": run_sums(logs, bounds)})
 
     id_type = source.schema["id"].dataType.simpleString()
-    return (counted.where("kind in ('text', 'word')").groupBy("block")
+    return (counted.where("kind != 'total'").groupBy("block")
             .applyInArrow(score, f"id {id_type}, training boolean, n_tokens long, n_known long, "
                           "train_tokens long, base_score double, score double")
             .withColumnRenamed("id", id_col))
