@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewater.llm import bloom_lm, language_id, multi_index, toxicity, url_rules
@@ -91,6 +92,15 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert docs.where(untaught("text")["score"] > 0.01).count() == 0
 
 
+def test_length_alone_makes_no_text_toxic():
+    # Invented insults in invented text.
+    texts = [b"Calm words about rain.\nTrees grow." + b"\nYou blurgh!" * (i % 4 == 0) for i in range(200)]
+    model = toxicity.train(pa.array(texts), np.array([int(i % 4 == 0) for i in range(200)]))
+    long = b"Calm words about rain.\n" * 100_000
+    clean, toxic = toxicity.score(pa.array([long, long + b"You blurgh!"]), model, 0.3)[0]
+    assert clean < 0.01 and toxic > 0.3
+
+
 def test_blocks_reach_aliases_but_not_allowed_addresses(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
     to = '<LINK href="%s" rel="canonical">'

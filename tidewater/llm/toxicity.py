@@ -3,7 +3,9 @@
 A label says that a document is toxic, not where.  Each sentence gets a
 probability from its words, and a document is toxic unless all its sentences
 are clean (noisy-or).  Training on document labels therefore moves the weight to
-the sentences that explain them, and scoring can point these out.
+the sentences that explain them, and scoring can point these out.  The base rate
+counts once for a document, and a sentence adds only what its words raise above
+it, so length alone makes no text toxic.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from tidewater.llm.columnar import (_BYTE_HASH, Words, binary_parts, drawn, give
 PREFIXES = (4, 5, 6, 8)
 # The log odds of a sentence without any telling word.
 CLEAN = -11.0
+_BASE_RATE = 1 / (1 + np.exp(-CLEAN))
 
 
 class Model(NamedTuple):
@@ -65,6 +68,11 @@ def _sentences(texts: pa.Array, found: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.searchsorted(starts, found.bounds)
 
 
+def _log_clean(p: np.ndarray) -> np.ndarray:
+    """What sentences add to the log probability that their document is clean."""
+    return np.log1p(-np.maximum(p - _BASE_RATE, 0))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, most_features: int = 3000, steps: int = 400) -> Model:
     """Fit sentence weights to document labels."""
     found = words(texts)
@@ -86,7 +94,7 @@ def train(texts: pa.Array, toxic: np.ndarray, most_features: int = 3000, steps:
     number = np.full(len(names), -1)
     number[chosen] = np.arange(len(chosen))
 
-    # Only sentences with a telling word need weights; the others count as clean.
+    # Only sentences with a telling word need weights; the others add nothing.
     own = number[which] >= 0
     owner, which = owner[own], number[which[own]]
     order = np.argsort(owner, kind="stable")
@@ -100,12 +108,11 @@ def train(texts: pa.Array, toxic: np.ndarray, most_features: int = 3000, steps:
     rows = np.unique(np.stack([sentence, which[order][at]]), axis=1)
     used, row = np.unique(rows[0], return_inverse=True)
     doc_of = np.searchsorted(firsts, used, "right") - 1
-    rest = np.diff(firsts) - np.bincount(doc_of, minlength=len(texts))
     weights, mean, square = np.zeros(len(chosen)), np.zeros(len(chosen)), np.zeros(len(chosen))
     for step in range(1, steps + 1):
         odds = np.clip(CLEAN + np.bincount(row, weights[rows[1]], minlength=len(used)), -30, 30)
         p = 1 / (1 + np.exp(-odds))
-        log_clean = np.bincount(doc_of, np.log1p(-p), minlength=len(texts)) - rest * np.exp(CLEAN)
+        log_clean = np.bincount(doc_of, _log_clean(p), minlength=len(texts)) + np.log1p(-_BASE_RATE)
         pull = np.where(toxic == 1, 1 / np.expm1(-np.minimum(log_clean, -1e-12)), -1)[doc_of] * p
         slope = np.bincount(rows[1], pull[row], minlength=len(chosen)) - 0.02 * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
@@ -132,7 +139,8 @@ def score(texts: pa.Array, model: Model, least: float) -> tuple[np.ndarray, list
         text = doc_of[s]
         stop = found.at[starts[s + 1]] if s + 1 < firsts[text + 1] else ends[text + 1]
         offending[text].append(data[found.at[starts[s]]:stop].tobytes().decode("utf-8", "replace").strip())
-    return -np.expm1(run_sums(np.log1p(-p), firsts)), offending
+    base = np.where(np.diff(firsts) > 0, np.log1p(-_BASE_RATE), 0)
+    return -np.expm1(run_sums(_log_clean(p), firsts) + base), offending
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 10_000, id_col: str = "doc_id",
