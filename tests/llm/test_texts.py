@@ -104,6 +104,14 @@ def test_edit_distance_equals_dynamic_programming():
         assert contamination.closest(pattern, text) == min(row)
 
 
+def test_rows_of_one_id_lose_only_lines_of_their_own_text(spark):
+    menu, own = "Home | News | Contact | About", "A line that stands in this text only."
+    rows = [(1, f"{own}\n{own}\n{menu}"), (1, own), (1, f"{menu}\n{own}\nend"), (2, menu), (3, menu)]
+    got = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got) == [
+        (1, own, 1, 0), (1, f"{own}\n{own}", 3, 1), (1, f"{own}\nend", 3, 1), (2, "", 1, 1), (3, menu, 1, 0)]
+
+
 @pytest.mark.parametrize("item_bytes", [16 << 20, 100])
 def test_items_are_found_with_edits_up_to_the_budget(spark, monkeypatch, item_bytes):
     monkeypatch.setattr(contamination, "ITEM_BYTES", item_bytes)

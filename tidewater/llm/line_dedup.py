@@ -27,28 +27,32 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
     input's columns with the new text, and ``n_lines`` (before) and
     ``n_dropped``; columns of those names are replaced.  A null or empty text is
     one empty line and stays as it is.  Rows that share an id count as one
-    document; rows without an id are not counted and keep all lines."""
+    document, and each loses lines of its own text; rows without an id are not counted and keep all lines."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                ids, places, found = [], [], []
+                ids, versions, places, found = [], [], [], []
                 part = batch.slice(at, 1000)
-                for doc, text in zip(part["id"].to_pylist(), part["text"].to_pylist()):
+                for doc, version, text in zip(*(part[c].to_pylist() for c in ("id", "version", "text"))):
                     for place, line in enumerate(text.split(b"\n")):
                         line = line.strip(_SPACE)
                         if len(line) >= min_chars and (
                                 line.isascii() or len(line.decode("utf-8", "replace")) >= min_chars):
                             ids.append(doc)
+                            versions.append(version)
                             places.append(place)
                             found.append(hashlib.blake2b(line.lower(), digest_size=16).digest())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, part["id"].type), pa.array(places, pa.int32()),
-                     pa.array(found, pa.binary())], ["id", "place", "line"])
+                    [pa.array(ids, part["id"].type), pa.array(versions, pa.int64()),
+                     pa.array(places, pa.int32()), pa.array(found, pa.binary())],
+                    ["id", "version", "place", "line"])
 
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
+    # Tells rows apart that share an id but not the text.
+    version = F.xxhash64(utf8(text_col)).alias("version")
     lines = (docs.where(F.col(id_col).isNotNull())
-             .select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-             .mapInArrow(keys, f"id {id_type}, place int, line binary"))
+             .select(F.col(id_col).alias("id"), version, utf8(text_col).alias("text"))
+             .mapInArrow(keys, f"id {id_type}, version long, place int, line binary"))
     # The first grouping deals a common line out over its documents.
     repeated = (lines.groupBy("line", "id").agg(F.lit(1).alias("one"))
                 .groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
@@ -56,11 +60,11 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
                 .select("line", "keeper", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")))
     dropped = (lines.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(_SALTS)).cast("int"))
                .join(repeated, ["line", "salt"]).where(F.col("id") != F.col("keeper"))
-               .groupBy("id").agg(F.array_sort(F.collect_set("place")).alias("dropped")))
+               .groupBy("id", "version").agg(F.array_sort(F.collect_set("place")).alias("dropped")))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                        F.col(id_col).alias("id"),
+                        F.col(id_col).alias("id"), version,
                         F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n", -1).alias("lines"))
-    found = (whole.join(dropped, "id", "left")
+    found = (whole.join(dropped, ["id", "version"], "left")
              .withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>"))))
     # The kept lines are the runs between dropped ones.
     kept = F.flatten(F.transform(F.sequence(F.lit(0), F.size("dropped")), _run_of_kept))
