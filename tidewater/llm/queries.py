@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bloom_lm, bpe, contamination, language_id, line_dedup, multi_index,
+from tidewater.llm import (bloom_lm, bpe, contamination, language_id, line_dedup, merkle, multi_index,
                            ngram_join, token_files, toxicity, url_rules)
 from tidewater.session import new_run_dir
 
@@ -105,3 +105,19 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = table(spark, folder, "embeddings")
     return multi_index.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, checked against a copy of the documents in
+    which a seventh of the character counts was changed."""
+    docs = table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    altered = [F.col(c).cast("long") + 1 if c == "n_chars" else F.col(c) for c in columns]
+    found = merkle.prove_rows(docs, columns, offered=F.when(changed, merkle.digest(altered)))
+    siblings = F.flatten(F.transform("path", lambda step: F.array(step["before"], step["after"])))
+    return found.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("offered", "digest"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
