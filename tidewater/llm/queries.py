@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (bloom_lm, bpe, contamination, language_id, line_dedup, merkle, multi_index,
-                           ngram_join, token_files, toxicity, url_rules)
+                           ngram_join, spelling, token_files, toxicity, url_rules)
 from tidewater.session import new_run_dir
 
 # Which addresses may be used, for the sample pages.
@@ -121,3 +121,9 @@ def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
         merkle.fold(F.coalesce("offered", "digest"), F.col("path")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents with the commoner words that they may be misspellings
+    of.  A 97th of the words in documents lose a letter first, as typing errors do."""
+    return spelling.group_variants(spelling.count_words(table(spark, folder, "documents"), typo_every=97))
