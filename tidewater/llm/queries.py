@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (bloom_lm, bpe, contamination, language_id, line_dedup, merkle, multi_index,
-                           ngram_join, spelling, token_files, toxicity, url_rules)
+from tidewater.llm import (bloom_lm, bpe, contamination, language_id, line_dedup, merkle, minhash,
+                           multi_index, ngram_join, spelling, token_files, toxicity, url_rules)
 from tidewater.session import new_run_dir
 
 # Which addresses may be used, for the sample pages.
@@ -127,3 +127,10 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The words of all documents with the commoner words that they may be misspellings
     of.  A 97th of the words in documents lose a letter first, as typing errors do."""
     return spelling.group_variants(spelling.count_words(table(spark, folder, "documents"), typo_every=97))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, found by MinHash, and
+    whether it is the one to keep."""
+    found = minhash.near_duplicates(table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
