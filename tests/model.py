@@ -3,12 +3,96 @@ in tests.  They read the Parquet tables with pandas and loop over rows."""
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from collections import Counter, defaultdict
 
 import pandas as pd
 
-from tidewater.functions.jsonrules import classify_bytes, json_type, parse_strict
+from tidewater.functions.jsonrules import OPTIONAL_FIELDS, REQUIRED_FIELDS
+
+
+class _Repeats:
+    def __init__(self) -> None:
+        self.found = False
+
+    def hook(self, pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            self.found = True
+        return dict(pairs)
+
+
+def _reject_constant(name):
+    raise ValueError(f"not JSON: {name}")
+
+
+def parse_strict(text: str):
+    """Parse one JSON value (surrounding JSON white space allowed).
+
+    Returns ``(value, repeated)``; raises ``ValueError`` when the text is not
+    exactly one JSON value."""
+    rep = _Repeats()
+    value = json.loads(text, object_pairs_hook=rep.hook,
+                       parse_constant=_reject_constant)
+    return value, rep.found
+
+
+def json_type(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, dict):
+        return "object"
+    return "array"
+
+
+def classify_text(text: str | None) -> tuple[str, str | None]:
+    """Status and shape of a decoded payload that is valid UTF-8."""
+    if text is None:
+        return "tombstone", None
+    try:
+        doc, repeated = parse_strict(text)
+    except (ValueError, RecursionError):
+        return "bad_json", None
+    if not isinstance(doc, dict):
+        return "not_object", None
+    if repeated:
+        return "repeated_key", None
+    if any(doc.get(f) is None for f in REQUIRED_FIELDS):
+        return "missing_field", None
+    types = {k: json_type(v) for k, v in doc.items()}
+    if (types["movie"] != "string"
+            or types["user_id"] != "integer" or types["timestamp"] != "integer"
+            or types["rating"] not in ("integer", "number")
+            or any(f in doc and types[f] != "string" for f in OPTIONAL_FIELDS)):
+        return "wrong_type", None
+    if not 1.0 <= doc["rating"] <= 5.0:
+        return "out_of_range", None
+    present = sum(f in doc for f in OPTIONAL_FIELDS)
+    return "ok", ("v2" if present == 2 else "v1" if present == 0 else "partial")
+
+
+def classify_bytes(value: bytes | None) -> tuple[str, str | None]:
+    """Status and shape of a raw message value."""
+    if value is None:
+        return "tombstone", None
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return "bad_utf8", None
+    return classify_text(text)
+
+
+def title_key(title):
+    return " ".join(unicodedata.normalize("NFC", title).split()).lower()
 
 
 def messages(folder: str) -> pd.DataFrame:

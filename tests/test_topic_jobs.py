@@ -101,7 +101,7 @@ def test_keyed_source_reconciliation(spark, folder):
 def test_shape_rates_by_hour(spark, folder):
     msgs = model.messages(folder)
     want = Counter()
-    from tidewater.functions.jsonrules import classify_bytes
+    from .model import classify_bytes
     for r in msgs.itertuples():
         s, shape = classify_bytes(r.value)
         want[(r.timestamp.floor("h").tz_localize(None).to_pydatetime(), s, shape)] += 1

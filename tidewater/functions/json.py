@@ -8,14 +8,16 @@ text wrapped as ``[text]`` and as ``{"k":text}`` closes that gap: trailing text
 can only pass the first wrapper if it starts with ``]`` and the second only if
 it starts with ``}``, so both pass exactly when nothing follows the value.
 
-Rows that the strict parser rejects are rare; for those only, a small pandas
-UDF applies the plain-Python rule to tell syntax errors from repeated keys.
-Its input is null for every other row, so almost no text crosses to Python.
+Rows that the strict parser rejects are rare: broken texts, repeated keys, and valid
+records with huge numbers or very deep values.  Those only go to a reader without
+limits (``jsonrules.scan``), which tells them apart and gives valid records back in a
+form that Spark reads.  Its input is null for every other row, so almost no text
+crosses to Python.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,35 @@ def starts_object(text: Column) -> Column:
 
 
 TEXT, UTF8, STRICT, RECORD, DOC = "_text", "_utf8", "_strict", "_record", "_doc"
+JSON, SCAN = "_json", "_scan"
+
+_MEMBER = pa.struct([("name", pa.string()), ("text", pa.string())])
+_SCANNED = pa.struct([("fault", pa.string()), ("json", pa.string()), ("members", pa.list_(_MEMBER))])
+_SCANNED_TYPE = (T.StructType().add("fault", "string").add("json", "string")
+                 .add("members", T.ArrayType(T.StructType().add("name", "string").add("text", "string"))))
+
+
+@F.arrow_udf(_SCANNED_TYPE)
+def scanned(texts: pa.Array) -> pa.Array:
+    """What a reader without limits finds in a text; null in, null out.
+
+    ``fault``    bad_json, not_object or repeated_key; null for a valid record;
+    ``json``     the record with short stand-ins for huge numbers and deep values;
+    ``members``  the name and the unchanged text of every field of an object."""
+    found = []
+    for text in texts.to_pylist() if texts.null_count < len(texts) else [None] * len(texts):
+        got = None if text is None else jsonrules.scan(text)
+        if text is None:
+            found.append(None)
+        elif got is None:
+            found.append({"fault": "bad_json"})
+        elif got.members is None:
+            found.append({"fault": "not_object"})
+        else:
+            found.append({"fault": "repeated_key" if got.repeated else None,
+                          "json": None if got.repeated else got.plain,
+                          "members": [{"name": k, "text": v} for k, v in got.members]})
+    return pa.array(found, _SCANNED)
 
 
 def parse_records(df: DataFrame, value: str = "value", binary: bool = True) -> DataFrame:
@@ -51,7 +82,10 @@ def parse_records(df: DataFrame, value: str = "value", binary: bool = True) -> D
     ``_utf8``    the bytes are valid UTF-8 (always true for text input);
     ``_strict``  the text is one JSON value, strict syntax, no repeated key;
     ``_record``  ``_strict`` and the value is an object;
-    ``_doc``     that object as a variant (null unless ``_record``).
+    ``_doc``     that object as a variant (null unless ``_record``);
+    ``_json``    that object as a text that Spark's JSON functions read: ``_text``
+                 itself unless it holds huge numbers or very deep values;
+    ``_scan``    what ``scanned`` finds in texts that Spark's parser rejects.
 
     Each step is its own projection so the parse runs once per row.
     """
@@ -62,11 +96,43 @@ def parse_records(df: DataFrame, value: str = "value", binary: bool = True) -> D
     })
     staged = staged.withColumns({"_arr": wrapped_array(F.col(TEXT)),
                                  "_tail_ok": nothing_trails(F.col(TEXT))})
-    staged = staged.withColumn(
-        STRICT, F.coalesce(F.col("_arr").isNotNull() & F.col("_tail_ok"), F.lit(False)))
-    staged = staged.withColumn(RECORD, F.col(STRICT) & starts_object(F.col(TEXT)))
-    doc = F.when(F.col(RECORD), F.variant_get(F.col("_arr"), "$[0]", "variant"))
-    return staged.withColumn(DOC, doc).drop("_arr", "_tail_ok")
+    staged = staged.withColumn("_plain", F.coalesce(F.col("_arr").isNotNull() & F.col("_tail_ok"), F.lit(False)))
+    staged = staged.withColumn(SCAN, scanned(F.when(~F.col("_plain"), F.col(TEXT))))
+    rescued = F.col(SCAN)["json"]
+    staged = staged.withColumns({
+        STRICT: F.col("_plain") | rescued.isNotNull(),
+        RECORD: F.col("_plain") & starts_object(F.col(TEXT)) | rescued.isNotNull(),
+        JSON: F.when(F.col("_plain"), F.col(TEXT)).otherwise(rescued)})
+    whole = F.when(F.col("_plain"), F.col("_arr")).otherwise(wrapped_array(rescued))
+    doc = F.when(F.col(RECORD), F.variant_get(whole, "$[0]", "variant"))
+    return staged.withColumn(DOC, doc).drop("_arr", "_tail_ok", "_plain")
+
+
+def with_members(df: DataFrame) -> DataFrame:
+    """Add ``_members`` to a parsed view: the top-level fields of each record in their
+    order, as (name, text) with every value written as it was in the record."""
+    kept = F.transform(F.json_object_keys(F.col(JSON)), lambda k: F.struct(
+        k.alias("name"),
+        F.when(F.schema_of_variant(F.col("_values")[k]) == "STRING", json_string(F.col("_raw")[k]))
+         .when(F.schema_of_variant(F.col("_values")[k]) == "VOID", "null")
+         .otherwise(F.col("_raw")[k]).alias("text")))
+    return (df.withColumns({"_raw": F.from_json(F.col(JSON), "map<string,string>"),
+                            "_values": F.col(DOC).cast("map<string,variant>")})
+            .withColumn("_members", F.when(F.col(RECORD), F.coalesce(F.col(SCAN)["members"], kept)))
+            .drop("_raw", "_values"))
+
+
+def json_string(s: Column) -> Column:
+    """A string rendered as a JSON string literal (quoted and escaped); a
+    null renders as JSON null."""
+    rendered = F.to_json(F.array(s))
+    return F.substring(rendered, F.lit(2), F.length(rendered) - 2)
+
+
+def object_text(members: Column) -> Column:
+    """A JSON object text with the given members."""
+    return F.concat(F.lit("{"), F.array_join(F.transform(
+        members, lambda m: F.concat(json_string(m["name"]), F.lit(":"), m["text"])), ","), F.lit("}"))
 
 
 def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
@@ -101,7 +167,7 @@ def field_is_number(name: str) -> Column:
 
 def field_is_integer(name: str) -> Column:
     """A number written without fraction or exponent, of any size."""
-    return json_integer(F.col(f"_t_{name}"), F.get_json_object(F.col(TEXT), f"$.{name}"))
+    return json_integer(F.col(f"_t_{name}"), F.get_json_object(F.col(JSON), f"$.{name}"))
 
 
 def field_is_bigint(name: str) -> Column:
@@ -152,14 +218,6 @@ def json_type_name(spark_type: Column, raw: Column) -> Column:
              .otherwise("number"))
 
 
-@F.pandas_udf(T.StructType([T.StructField("status", T.StringType()),
-                            T.StructField("shape", T.StringType())]))
-def _fallback_rule(texts: pd.Series) -> pd.DataFrame:
-    """Status and shape by the plain-Python rule; null in, null out."""
-    pairs = [(None, None) if t is None else jsonrules.classify_text(t) for t in texts]
-    return pd.DataFrame(pairs, columns=["status", "shape"], dtype=object)
-
-
 RATING_FIELDS = jsonrules.REQUIRED_FIELDS + jsonrules.OPTIONAL_FIELDS
 
 
@@ -173,10 +231,6 @@ def classify_ratings(df: DataFrame, value: str = "value") -> DataFrame:
     cols = df.columns
     parsed = with_field_types(parse_records(df, value), RATING_FIELDS)
     v = F.col(value)
-    # Texts the strict parser rejects (syntax error, repeated key, or a
-    # non-object with a repeated key) are decided by the Python rule.
-    leftover = F.when(v.isNotNull() & F.col(UTF8) & ~F.col(STRICT), F.col(TEXT))
-    parsed = parsed.withColumn("_slow", _fallback_rule(leftover))
     missing = None
     for f in jsonrules.REQUIRED_FIELDS:
         c = ~field_present(f) | (F.col(f"_t_{f}") == "VOID")
@@ -190,17 +244,14 @@ def classify_ratings(df: DataFrame, value: str = "value") -> DataFrame:
     n_opt = field_present("format").cast("int") + field_present("actor").cast("int")
     status = (F.when(v.isNull(), "tombstone")
                .when(~F.col(UTF8), "bad_utf8")
-               .when(~F.col(STRICT), F.col("_slow.status"))
+               .when(~F.col(STRICT), F.col(SCAN)["fault"])
                .when(~F.col(RECORD), "not_object")
                .when(missing, "missing_field")
                .when(wrong, "wrong_type")
                .when(out_of_range, "out_of_range")
                .otherwise("ok"))
     parsed = parsed.withColumn("status", status)
-    shape = (F.when(v.isNull() | ~F.col(UTF8), F.lit(None))
-              .when(~F.col(STRICT), F.col("_slow.shape"))
-              .when(F.col("status") == "ok",
-                    F.when(n_opt == 2, "v2").when(n_opt == 0, "v1").otherwise("partial")))
+    shape = F.when(F.col("status") == "ok", F.when(n_opt == 2, "v2").when(n_opt == 0, "v1").otherwise("partial"))
     return parsed.withColumn("shape", shape).select(*cols, "status", "shape")
 
 

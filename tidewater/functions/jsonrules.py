@@ -1,96 +1,106 @@
-"""The rating record rules, stated once in plain Python.
+"""A JSON reader for texts of any length, depth and size of numbers.
 
-``classify`` is the per-record rule used as a fallback for the few payloads
-that Spark's strict JSON parser rejects (to tell syntax errors from repeated
-keys) and as the brute-force model in tests.  The Spark columns in
-``tidewater.functions.json`` compute the same answers for all other rows.
+Spark's own parser reads nearly all records, but it gives up on numbers of over
+1,000 digits and on values nested over 1,000 levels deep.  ``scan`` reads what is
+left.  It neither recurses nor converts numbers, and it tells whether a text is one
+JSON object, which fields it has and whether any key is repeated.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from json.decoder import scanstring
+from typing import NamedTuple
 
 REQUIRED_FIELDS = ("movie", "user_id", "rating", "timestamp")
 OPTIONAL_FIELDS = ("format", "actor")
 
-STATUSES = ("tombstone", "bad_utf8", "bad_json", "not_object", "repeated_key",
-            "missing_field", "wrong_type", "out_of_range", "ok")
-
-
-class _Repeats:
-    def __init__(self) -> None:
-        self.found = False
-
-    def hook(self, pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            self.found = True
-        return dict(pairs)
-
-
-def _reject_constant(name):
-    raise ValueError(f"not JSON: {name}")
-
-
-def parse_strict(text: str):
-    """Parse one JSON value (surrounding JSON white space allowed).
-
-    Returns ``(value, repeated)``; raises ``ValueError`` when the text is not
-    exactly one JSON value."""
-    rep = _Repeats()
-    value = json.loads(text, object_pairs_hook=rep.hook,
-                       parse_constant=_reject_constant)
-    return value, rep.found
-
-
-def json_type(v) -> str:
-    if v is None:
-        return "null"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, int):
-        return "integer"
-    if isinstance(v, float):
-        return "number"
-    if isinstance(v, str):
-        return "string"
-    if isinstance(v, dict):
-        return "object"
-    return "array"
-
-
-def classify_text(text: str | None) -> tuple[str, str | None]:
-    """Status and shape of a decoded payload that is valid UTF-8."""
-    if text is None:
-        return "tombstone", None
-    try:
-        doc, repeated = parse_strict(text)
-    except (ValueError, RecursionError):
-        return "bad_json", None
-    if not isinstance(doc, dict):
-        return "not_object", None
-    if repeated:
-        return "repeated_key", None
-    if any(doc.get(f) is None for f in REQUIRED_FIELDS):
-        return "missing_field", None
-    types = {k: json_type(v) for k, v in doc.items()}
-    if (types["movie"] != "string"
-            or types["user_id"] != "integer" or types["timestamp"] != "integer"
-            or types["rating"] not in ("integer", "number")
-            or any(f in doc and types[f] != "string" for f in OPTIONAL_FIELDS)):
-        return "wrong_type", None
-    if not 1.0 <= doc["rating"] <= 5.0:
-        return "out_of_range", None
-    present = sum(f in doc for f in OPTIONAL_FIELDS)
-    return "ok", ("v2" if present == 2 else "v1" if present == 0 else "partial")
-
-
-def classify_bytes(value: bytes | None) -> tuple[str, str | None]:
-    """Status and shape of a raw message value."""
-    if value is None:
-        return "tombstone", None
-    try:
-        text = bytes(value).decode("utf-8")
-    except UnicodeDecodeError:
-        return "bad_utf8", None
-    return classify_text(text)
+# What Spark's parser surely reads.
+_DIGITS, _DEPTH, _BYTES = 400, 400, 1 << 20
+
+_TOKEN = re.compile(r"""[ \t\n\r]*+(?:
+    (?P<string>"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")
+  | (?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)
+  | (?P<word>true|false|null)
+  | (?P<mark>[][{}:,]))""", re.VERBOSE)
+
+
+class Scan(NamedTuple):
+    """A text that is one JSON value.  ``members`` has the name and the text of every
+    field of an object, repeated ones too; it is null for other values."""
+
+    members: list[tuple[str, str]] | None
+    repeated: bool  # a key stands twice in one object, at any level
+    plain: str | None  # the object with stand-ins for values that Spark can't read
+
+
+def _plain_number(text: str) -> str:
+    """A short number of the same kind and, as a double, the same value."""
+    if len(text) <= _DIGITS:
+        return text
+    if text.lstrip("-").isdigit():
+        return text[:_DIGITS]
+    short = repr(float(text))
+    return short.replace("inf", "1e999")
+
+
+def scan(text: str) -> Scan | None:
+    """Read a text; null if it is not exactly one JSON value."""
+    open_: list[set | None] = []  # the keys of each open object, null for an array
+    members, plain, repeated = [], [], False
+    at, key, start, hard, follows = 0, "", 0, False, "value"
+    while follows != "end":
+        token = _TOKEN.match(text, at)
+        if not token:
+            return None
+        kind, own, at = token.lastgroup, token[token.lastgroup], token.end()
+        if follows in ("key", "key or }") and kind == "string":
+            name = scanstring(own, 1)[0]
+            repeated |= name in open_[-1]
+            open_[-1].add(name)
+            if len(open_) == 1:
+                key, start, hard = name, 0, False
+            follows = ":"
+            continue
+        if follows == ":" and own == ":":
+            follows = "value"
+            continue
+        if follows == ", or end" and own == ",":
+            follows = "value" if open_[-1] is None else "key"
+            continue
+        if follows in ("value", "value or ]") and own not in ("]", "}", ":", ","):
+            if len(open_) == 1 and open_[0] is not None:
+                start = at - len(own)
+            if own in ("{", "["):
+                open_.append(set() if own == "{" else None)
+                hard |= len(open_) > _DEPTH
+                follows = "key or }" if own == "{" else "value or ]"
+                if len(open_) == 1:
+                    top = own
+                continue
+            hard |= kind == "number" and len(own) > _DIGITS
+            if not open_:
+                top = own
+        elif open_ and own == ("]" if open_[-1] is None else "}") and follows in ("value or ]", "key or }", ", or end"):
+            open_.pop()
+            if not open_:
+                follows = "end"
+                continue
+        else:
+            return None
+        # A value has ended.
+        follows = ", or end" if open_ else "end"
+        if len(open_) == 1 and open_[0] is not None:
+            value = text[start:at]
+            members.append((key, value))
+            if value[0] in "{[" and (hard or len(value) > _BYTES):
+                value = "{}" if value[0] == "{" else "[]"
+            elif value[0] in "-0123456789":
+                value = _plain_number(value)
+            plain.append(f"{json.dumps(key)}:{value}")
+    if text[at:].strip(" \t\n\r"):
+        return None
+    if top != "{":
+        return Scan(None, repeated, None)
+    return Scan(members, repeated, "{" + ",".join(plain) + "}")

@@ -60,6 +60,12 @@ def title_key(s: pd.Series) -> pd.Series:
     return s.map(_title_key)
 
 
+def movie_key(s: Column) -> Column:
+    """``title_key`` for columns that are mostly ASCII: Python sees only the rest."""
+    plain = F.lower(F.btrim(F.regexp_replace(s, r"[\t-\r\x1c-\x20]+", " ")))
+    return F.when(non_ascii(s), title_key(F.when(non_ascii(s), s))).otherwise(plain)
+
+
 def has_outer_space(s: Column) -> Column:
     """True when a string starts or ends with (Unicode) white space."""
     return s.rlike(r"(?U)^\s|\s$")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.functions.text import has_outer_space, is_blank, nfc, non_ascii
-from tidewater.operators.records import json_string
 
 TYPED_FIELDS = ["first_name", "last_name", "age", "position"]
 JSON_WS = " \t\n\r"
@@ -32,12 +31,15 @@ def render_documents(docs: DataFrame, fields=None) -> DataFrame:
         return docs.withColumn("value", base)
     # The body of extra without its braces, when extra is a non-empty object.
     inner = F.regexp_extract(F.trim(F.col("extra"), F.lit(JSON_WS)), r"(?s)^\{(.*)\}$", 1)
-    has_fields = F.coalesce(
-        (F.size(F.json_object_keys(F.col("extra"))) > 0) & J.nothing_trails(F.col("extra")), F.lit(False))
+    readable = F.coalesce((F.size(F.json_object_keys(F.col("extra"))) >= 0) & J.nothing_trails(F.col("extra")), F.lit(False))
+    staged = docs.withColumns({"_base": base, "_readable": readable})
+    staged = staged.withColumn(J.SCAN, J.scanned(F.when(~F.col("_readable"), F.col("extra"))))
+    has_fields = F.when(F.col("_readable"), F.size(F.json_object_keys(F.col("extra"))) > 0).otherwise(
+        F.coalesce(F.size(F.col(J.SCAN)["members"]) > 0, F.lit(False)))
     value = F.when(has_fields,
                    F.concat(F.expr("substring(_base, 1, length(_base) - 1)"),
                             F.lit(","), inner, F.lit("}"))).otherwise(F.col("_base"))
-    return docs.withColumn("_base", base).withColumn("value", value).drop("_base")
+    return staged.withColumn("value", value).drop("_base", "_readable", J.SCAN)
 
 
 def parse_documents(texts: DataFrame, value: str = "value") -> DataFrame:
@@ -47,7 +49,7 @@ def parse_documents(texts: DataFrame, value: str = "value") -> DataFrame:
     _id comes from _id.$oid; first_name, last_name and position when they
     are strings, age when it is an integer; ``extra`` is a JSON object of all
     remaining fields in text order (null when none)."""
-    parsed = J.with_field_types(J.parse_records(texts, value, binary=False),
+    parsed = J.with_field_types(J.with_members(J.parse_records(texts, value, binary=False)),
                                 ["_id", "first_name", "last_name", "age", "position"])
     # Every row passes through this check: a text that is not one JSON
     # object without repeated keys fails the job.
@@ -66,19 +68,8 @@ def parse_documents(texts: DataFrame, value: str = "value") -> DataFrame:
     }
     consumed = F.filter(F.array(*[F.when(c, F.lit(k)) for k, c in taken.items()]),
                         lambda x: x.isNotNull())
-    keys = F.filter(F.json_object_keys(F.col(J.TEXT)),
-                    lambda k: ~F.array_contains(consumed, k))
-    raw = F.from_json(F.col(J.TEXT), "map<string,string>")
-    vmap = F.col(J.DOC).cast("map<string,variant>")
-
-    def render(k):
-        t = F.schema_of_variant(vmap[k])
-        v = (F.when(t == "STRING", json_string(raw[k]))
-              .when(t == "VOID", F.lit("null")).otherwise(raw[k]))
-        return F.concat(json_string(k), F.lit(":"), v)
-
-    extra = F.when(F.size(keys) > 0,
-                   F.concat(F.lit("{"), F.array_join(F.transform(keys, render), ","), F.lit("}")))
+    rest = F.filter("_members", lambda m: ~F.array_contains(consumed, m["name"]))
+    extra = F.when(F.size(rest) > 0, J.object_text(rest))
     return parsed.select(
         F.when(F.col(J.RECORD), oid).otherwise(failure).alias("_id"),
         J.field_string("first_name").alias("first_name"),

@@ -44,7 +44,7 @@ def typed_ratings(messages: DataFrame, deduplicated: bool = False) -> DataFrame:
     return parsed.select(
         *POSITION, F.col(J.TEXT).alias("raw"),
         F.col(J.RECORD).alias("valid"),
-        F.when(F.col(J.RECORD), F.json_object_keys(F.col(J.TEXT))).alias("fields"),
+        F.when(F.col(J.RECORD), F.json_object_keys(F.col(J.JSON))).alias("fields"),
         J.field_string("movie").alias("movie"),
         J.field_bigint("user_id").alias("user_id"),
         J.field_double("rating").alias("rating"),
@@ -60,7 +60,7 @@ def field_sets(messages: DataFrame) -> DataFrame:
     valid = J.valid_message_records(rows)
     keyed = distinct_messages(valid.select(
         *POSITION, "timestamp",
-        F.array_join(F.array_sort(F.json_object_keys(F.col(J.TEXT))), ",").alias("field_set")))
+        F.array_join(F.array_sort(F.json_object_keys(F.col(J.JSON))), ",").alias("field_set")))
     return keyed.groupBy("field_set").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
@@ -73,7 +73,7 @@ def field_types(messages: DataFrame) -> DataFrame:
     identifies an entry."""
     valid = J.valid_message_records(messages.select(*POSITION, "value"))
     entries = valid.select(
-        *POSITION, F.col(J.TEXT).alias("_text"),
+        *POSITION, F.col(J.JSON).alias("_text"),
         F.explode(F.map_entries(F.col(J.DOC).cast("map<string,variant>"))).alias("e"))
     typed = distinct_messages(entries.select(
         *POSITION, F.col("e.key").alias("field"),
@@ -161,28 +161,7 @@ def project(messages: DataFrame, fields) -> DataFrame:
     """Keep only the listed top-level fields of each record, in the record's
     order, values unchanged; absent fields stay absent.  Null for a null
     value or a text that is not a valid record."""
-    fields = list(fields)
-    parsed = J.parse_records(messages.select(*POSITION, "value"))
-    wanted = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
-    keys = F.filter(F.json_object_keys(F.col(J.TEXT)), lambda k: F.array_contains(wanted, k))
-    raw = F.from_json(F.col(J.TEXT), "map<string,string>")
-    vmap = F.col(J.DOC).cast("map<string,variant>")
-
-    def render(k):
-        t = F.schema_of_variant(vmap[k])
-        v = raw[k]
-        value = (F.when(t == "STRING", json_string(v))
-                  .when(t == "VOID", F.lit("null"))
-                  .otherwise(v))
-        return F.concat(json_string(k), F.lit(":"), value)
-
-    body = F.array_join(F.transform(keys, render), ",")
-    projected = F.when(F.col(J.RECORD), F.concat(F.lit("{"), body, F.lit("}")))
-    return distinct_messages(parsed.select(*POSITION, projected.alias("projected")))
-
-
-def json_string(s):
-    """A string rendered as a JSON string literal (quoted and escaped); a
-    null renders as JSON null."""
-    rendered = F.to_json(F.array(s))
-    return F.substring(rendered, F.lit(2), F.length(rendered) - 2)
+    wanted = F.array(*[F.lit(f) for f in fields]).cast("array<string>")
+    parsed = J.with_members(J.parse_records(messages.select(*POSITION, "value")))
+    kept = F.filter("_members", lambda m: F.array_contains(wanted, m["name"]))
+    return distinct_messages(parsed.select(*POSITION, J.object_text(kept).alias("projected")))
