@@ -11,9 +11,12 @@ cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions import json as J
+from tidewater.operators.common import bounded_broadcast
+
 WRITE_COLUMNS = ["batch_id", "id", "data", "written_at"]
 
 
@@ -54,3 +57,33 @@ def partition_by_id(writes: DataFrame, num_partitions: int) -> DataFrame:
     label each row with its partition: all writes of an id share one."""
     return (writes.repartition(num_partitions, "id")
             .withColumn("part_no", F.spark_partition_id()))
+
+
+def names_user(value: Column, users: list[int]) -> Column:
+    """Whether a JSON value is one of the user ids, as a number or as its decimal digits."""
+    kind = F.schema_of_variant(value)
+    # A double alone would confuse large ids, and a decimal alone tiny fractions.
+    number = (F.try_variant_get(value, "$", "decimal(38,9)").isin(users)
+              & F.try_variant_get(value, "$", "double").isin([float(u) for u in users]))
+    text = F.try_variant_get(value, "$", "string").isin([str(u) for u in users])
+    return F.coalesce(F.when(kind == "STRING", text).when((kind == "BIGINT") | (kind == "DOUBLE")
+                                                         | kind.startswith("DECIMAL"), number), F.lit(False))
+
+
+def erase_users(writes: DataFrame, users: list[int]) -> tuple[DataFrame, DataFrame]:
+    """(remaining writes, writes to review) once all ratings of ``users`` are gone.
+
+    If any write of an id holds a listed user's rating, every write of that id goes.
+    Where a record repeats ``user_id``, each occurrence counts.  Data that is not one
+    JSON object names nobody: it stays, and is also returned for review.  Null data
+    just stays."""
+    parsed = J.parse_records(writes, "data", binary=False)
+    found = F.col(J.SCAN)["members"]
+    named = (names_user(F.variant_get(F.col(J.DOC), "$.user_id", "variant"), users)
+             | F.coalesce(F.exists(found, lambda m: (m["name"] == "user_id") & names_user(
+                 F.try_parse_json(m["text"]), users)), F.lit(False)))
+    gone = bounded_broadcast(J.keep_rows(parsed, named).select("id").distinct())
+    unclear = F.col("data").isNotNull() & ~F.col(J.RECORD) & found.isNull()
+    review = J.keep_rows(parsed, unclear).select(writes.columns)
+    return writes.join(gone, "id", "left_anti").select(writes.columns), review.join(gone, "id", "left_anti").select(
+        writes.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import byte_length, decode_utf8, is_valid_utf8, utc_floor
 from tidewater.operators.common import (OFFSET_CHUNK, POSITION, TOPIC_PARTITION,
                                         bounded_broadcast, chunk_of, distinct_messages)
+from tidewater.operators.numbering import number_rows
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
 
@@ -247,3 +248,23 @@ def compact_by_key(messages: DataFrame) -> DataFrame:
                     F.col("_m.timestamp").alias("timestamp"),
                     F.col("_m.timestamp_type").alias("timestamp_type"),
                     "key", F.col("_m.value").alias("value")))
+
+
+def repartition_by_key(messages: DataFrame, num_partitions: int) -> DataFrame:
+    """Give every message a place among ``num_partitions`` new partitions of its topic.
+
+    A key's hash picks its partition; messages without a key spread by position.
+    Offsets follow the source partitions and their offsets, so messages of a key keep
+    the order that they had in a source partition.  The offsets are counted over
+    sorted pieces, so a partition that one key fills is not bound to one task."""
+    if num_partitions < 1:
+        raise ValueError("num_partitions must be at least 1")
+    spread = F.when(F.col("key").isNotNull(), F.xxhash64("key")).otherwise(
+        F.xxhash64("source_partition", "source_offset"))
+    placed = dedupe_positions(messages).select(
+        "topic", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        "timestamp", "timestamp_type", "key", "value",
+    ).withColumn("new_partition", F.pmod(spread, F.lit(num_partitions)).cast("int"))
+    return number_rows(placed, ["topic", "new_partition"], ["source_partition", "source_offset"], "new_offset").select(
+        "topic", "source_partition", "source_offset", "new_partition", "new_offset",
+        "timestamp", "timestamp_type", "key", "value")

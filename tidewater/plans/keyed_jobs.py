@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewater.functions.ids import position_uuid
+from tidewater.functions.text import decode_utf8
 from tidewater.operators import keyed as ops
+from tidewater.operators.commits import latest_positions
+from tidewater.operators.common import POSITION, TOPIC_PARTITION
+from tidewater.operators.topic import rate_limited_batches
 from tidewater.session import new_run_dir
 from tidewater.sinks.keyed_table import KeyedTable
-from tidewater.sources.tables import KEYED_WRITES, read_table
+from tidewater.sinks.storage import list_names, path_exists, read_current, replace_table
+from tidewater.sources.tables import (COMMIT_SCHEMA, KEYED_WRITES, RATING_MESSAGES, STREAM_COMMITS,
+                                      read_table)
 
 __all__ = [
     "keyed_table_sink",
@@ -16,6 +24,8 @@ __all__ = [
     "partition_by_key",
     "create_and_load",
     "keyed_table_compaction",
+    "erase_user_ratings",
+    "keyed_table_catch_up",
 ]
 
 NAMESPACE = "flink_sink"
@@ -68,3 +78,67 @@ def keyed_table_compaction(spark: SparkSession, folder: str, root: str | None =
     kt.load(_writes(spark, folder).select("id", "data", "batch_id", "written_at"), 0)
     kt.compact()
     return kt.log().select("batch_id", "id", "data", "written_at")
+
+
+def erase_user_ratings(spark: SparkSession, folder: str, users=(1,), log_dir: str | None = None) -> DataFrame:
+    """The write log without any rating of ``users``, older versions included.
+
+    ``log_dir`` holds the table's own log, which starts as a copy of the stored one
+    and is replaced at once; writes that name no user for certain are listed in its
+    sub-folder ``review``."""
+    log_dir = log_dir or new_run_dir(spark, "erase_user_ratings")
+    known = path_exists(spark, f"{log_dir}/_current")
+    log = read_current(spark, log_dir) if known else _writes(spark, folder)
+    remaining, review = ops.erase_users(log, list(users))
+    replace_table(review, f"{log_dir}/review")
+    replace_table(remaining, log_dir)
+    return read_current(spark, log_dir)
+
+
+def keyed_table_catch_up(spark: SparkSession, folder: str, max_per_partition: int = 500, root: str | None = None,
+                         job_name: str = "topic_to_keyed_table", most_batches: int | None = None) -> DataFrame:
+    """Load the messages that a stopped job has left, in batches of at most
+    ``max_per_partition`` messages for each topic partition.
+
+    The job goes on where its commit log ends, and every batch commits its own end
+    offsets once its rows are stored.  Under ``root`` lie the table, which starts with
+    the rows stored before, and the new commits; a run with the same ``root`` goes on
+    after the last committed batch.  A batch that was stored but not committed is
+    written again in the same place with the same ids.  ``most_batches`` stops early.
+    Returns (id, data, batch_id, new) of the table's rows."""
+    root = root or new_run_dir(spark, "keyed_table_catch_up")
+    table = KeyedTable(spark, root, NAMESPACE, TABLE).create_if_absent()
+    before, messages = _writes(spark, folder), read_table(spark, folder, RATING_MESSAGES)
+    if not path_exists(spark, f"{table.dir}/log/load=0/_SUCCESS"):
+        table.load(before, 0)
+    newest = before.agg(F.max("batch_id")).first()[0]
+
+    # Where each partition goes on, and which offsets each batch takes.
+    commits = read_table(spark, folder, STREAM_COMMITS).select(COMMIT_SCHEMA.names)
+    own = [f"{root}/commits/{name}" for name in list_names(spark, f"{root}/commits")
+           if path_exists(spark, f"{root}/commits/{name}/_SUCCESS")]
+    done = spark.read.schema(COMMIT_SCHEMA).parquet(*own) if own else commits.limit(0)
+    positions = latest_positions(commits.union(done).where(F.col("job_name") == job_name))
+    last = (done if own else positions).agg(F.max("batch_id")).first()[0]
+    last = max(x for x in (last, None if own else newest, -1) if x is not None)
+    left = (messages.select(*POSITION).join(positions.select(*TOPIC_PARTITION, "end_offset"), TOPIC_PARTITION, "left")
+            .where(F.col("offset") >= F.coalesce("end_offset", F.lit(0))))
+    plan = f"{root}/plans/after-{last}"
+    (rate_limited_batches(left, max_per_partition).groupBy(*TOPIC_PARTITION, (F.col("batch_no") + last + 1).alias("batch_id"))
+     .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).write.mode("overwrite").parquet(plan))
+    ranges = spark.read.parquet(plan)
+
+    final = ranges.agg(F.max("batch_id")).first()[0]
+    final = last if final is None else final if most_batches is None else min(final, last + most_batches)
+    for batch_id in range(last + 1, final + 1):
+        batch = ranges.where(F.col("batch_id") == batch_id)
+        low, high = batch.agg(F.min("first"), F.max("last")).first()
+        rows = (messages.where(F.col("offset").between(low, high)).select(*POSITION, "value")
+                .join(F.broadcast(batch), TOPIC_PARTITION).where(F.col("offset").between(F.col("first"), F.col("last")))
+                .select(*POSITION, "value").distinct())
+        table.load(rows.select(position_uuid(*map(F.col, POSITION)).alias("id"), decode_utf8(F.col("value")).alias("data"),
+                               F.lit(batch_id).alias("batch_id")), batch_id + 1)
+        (batch.select(F.lit(job_name).alias("job_name"), "batch_id", *TOPIC_PARTITION, (F.col("last") + 1).alias("end_offset"),
+                      F.current_timestamp().alias("committed_at"))
+         .write.mode("overwrite").parquet(f"{root}/commits/batch={batch_id}"))
+    return table.rows().select("id", "data", "batch_id", (F.col("batch_id") > (-1 if newest is None else newest)).alias("new"))

@@ -9,6 +9,7 @@ from tidewater.functions.ids import position_uuid, random_uuid
 from tidewater.functions.text import decode_utf8
 from tidewater.operators import topic as ops
 from tidewater.operators.common import POSITION, distinct_messages
+from tidewater.session import new_run_dir
 from tidewater.sources.tables import RATING_MESSAGES, read_table
 
 __all__ = [
@@ -23,6 +24,7 @@ __all__ = [
     "assign_row_id",
     "sink_write_batches",
     "topic_log_compaction",
+    "topic_partition_repartition",
 ]
 
 
@@ -106,3 +108,15 @@ def topic_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     each key per partition, without keys whose latest message is a
     tombstone."""
     return ops.compact_by_key(_messages(spark, folder))
+
+
+def topic_partition_repartition(spark: SparkSession, folder: str, num_partitions: int = 8,
+                                out_dir: str | None = None) -> DataFrame:
+    """The rating topic rewritten into ``num_partitions`` partitions by message key.
+
+    Every new partition is a folder ``topic=<name>/new_partition=<number>`` under
+    ``out_dir``; its rows also tell where each message was before."""
+    out_dir = out_dir or new_run_dir(spark, "topic_partition_repartition")
+    placed = ops.repartition_by_key(_messages(spark, folder), num_partitions)
+    placed.write.partitionBy("topic", "new_partition").parquet(out_dir)
+    return spark.read.schema(placed.schema).parquet(out_dir).select(placed.columns)

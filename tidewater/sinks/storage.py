@@ -4,8 +4,9 @@ through Hadoop's FileSystem API -- no Spark job for a few bytes."""
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,3 +59,23 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def replace_table(df: DataFrame, folder: str) -> str:
+    """Make ``df`` the content of the table in ``folder`` at once; returns its path.
+
+    The rows go to a folder of their own, and one small file then names them as
+    current.  Readers see the old rows until that file is there, and a job that fails
+    before leaves the table as it was.  Earlier contents stay until whoever runs the
+    table removes their folders."""
+    spark, name = df.sparkSession, f"rows-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{folder}/{name}")
+    number = max((int(n[:-5]) for n in list_names(spark, f"{folder}/_current")), default=0) + 1
+    write_json(spark, f"{folder}/_current/{number}.json", {"rows": name})
+    return f"{folder}/{name}"
+
+
+def read_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The content that ``replace_table`` last gave to the table in ``folder``."""
+    last = max(int(n[:-5]) for n in list_names(spark, f"{folder}/_current"))
+    return spark.read.parquet(f"{folder}/{read_json(spark, f'{folder}/_current/{last}.json')['rows']}")

@@ -34,39 +34,39 @@ def pick(values, seed: int, field: str, row_id: Column) -> Column:
     return F.element_at(arr, (draw(seed, field, row_id) % len(values) + 1).cast("int"))
 
 
-def generate_ratings(spark: SparkSession, n: int, rating_format: str = "v2", seed: int = 0,
-                     start_epoch_s: int = 1_704_067_200, step_s: int = 1,
-                     num_partitions: int | None = None) -> DataFrame:
-    """``n`` rating payloads as JSON text (column ``value``) with their
-    fields.  Format "v1" has movie, user_id, rating and timestamp; any other
-    format adds format and actor.  Ratings run 1.0 to 5.0 in steps of 0.1,
-    the ends with half weight, like a rounded uniform draw."""
-    ids = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(n)
+def generate_ratings(spark: SparkSession, n: int, seed: int = 42, start: int = 1_772_409_600,
+                     version: str | None = None, num_partitions: int | None = None) -> DataFrame:
+    """(id, version, value): ``n`` rating payloads as JSON text.
+
+    Version v1 has movie, user_id, rating and timestamp, and v2 also format and actor;
+    3 in 13 records are v1 unless ``version`` names one for all.  Ratings run from 1.0
+    to 5.0 in steps of 0.1, the ends with half weight, like a rounded uniform draw.
+    Timestamps start at ``start`` (epoch seconds) and rise by one for each record."""
     i = F.col("id")
     lo, hi = USER_IDS
-    cols = {
+    fields = {
         "movie": pick(MOVIES, seed, "movie", i),
-        "user_id": (draw(seed, "user_id", i) % (hi - lo + 1) + lo).cast("bigint"),
-        # 1.0 to 5.0 in steps of 0.1, the two ends with half weight
-        "rating": ((F.lit(10) + F.floor((draw(seed, "rating", i) % 80 + 1) / 2)) / 10)
-        .cast("double"),
-        "timestamp": (F.lit(start_epoch_s) + i * step_s).cast("bigint"),
+        "user_id": draw(seed, "user_id", i) % (hi - lo + 1) + lo,
+        "rating": ((F.lit(10) + F.floor((draw(seed, "rating", i) % 80 + 1) / 2)) / 10).cast("double"),
+        "timestamp": F.lit(start) + i,
+        "format": pick(FORMATS, seed, "format", i),
+        "actor": pick(ACTORS, seed, "actor", i),
     }
-    if rating_format != "v1":
-        cols["format"] = pick(FORMATS, seed, "format", i)
-        cols["actor"] = pick(ACTORS, seed, "actor", i)
-    df = ids.select("id", *[c.alias(k) for k, c in cols.items()])
-    return df.withColumn("value", F.to_json(F.struct(*cols.keys())))
+    v1, v2 = (F.to_json(F.struct(*[c.alias(k) for k, c in list(fields.items())[:size]])) for size in (4, 6))
+    chosen = F.lit(version) if version else F.when(draw(seed, "version", i) % 13 < 3, "v1").otherwise("v2")
+    return (spark.range(0, n, numPartitions=num_partitions).withColumn("version", chosen)
+            .select("id", "version", F.when(F.col("version") == "v1", v1).otherwise(v2).alias("value")))
 
 
-def generate_employees(spark: SparkSession, n: int, seed: int = 0,
+def generate_employees(spark: SparkSession, n: int, seed: int = 42,
                        num_partitions: int | None = None) -> DataFrame:
-    """``n`` employee documents with ObjectId-shaped ids (24 hex digits)."""
-    ids = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(n)
+    """``n`` employee documents with ObjectId-shaped ids (24 hex digits): 8 digits
+    that the seed gives and 16 that count the documents."""
+    ids = spark.range(0, n, numPartitions=num_partitions)
     i = F.col("id")
     lo, hi = AGES
     return ids.select(
-        F.lpad(F.lower(F.hex(i)), 24, "0").alias("_id"),
+        F.concat(F.substring(F.md5(F.lit(str(seed))), 1, 8), F.lpad(F.lower(F.hex(i)), 16, "0")).alias("_id"),
         pick(FIRST_NAMES, seed, "first_name", i).alias("first_name"),
         pick(LAST_NAMES, seed, "last_name", i).alias("last_name"),
         (draw(seed, "age", i) % (hi - lo + 1) + lo).cast("int").alias("age"),
