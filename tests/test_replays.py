@@ -67,8 +67,9 @@ def test_message_read_again_later_counts_once(spark):
         shapes = stream_jobs.shape_rates_by_hour(spark, folder, f"{out}/shapes").collect()
         counts.append((pipelines.resumable_stream(spark, folder, f"{out}/a").count(),
                        pipelines.topic_to_topic(spark, folder, f"{out}/b").count(),
-                       sum(r.messages for r in rates), sum(r.messages for r in shapes)))
-    assert counts == [(3,) * 4, (4,) * 4]
+                       sum(r.messages for r in rates), sum(r.messages for r in shapes),
+                       pipelines.topic_to_collection(spark, folder, f"{out}/c").count()))
+    assert counts == [(3,) * 5, (4,) * 5]
 
 
 def test_collection_load_resumes_and_reports_other_errors(spark):

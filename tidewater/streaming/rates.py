@@ -1,6 +1,6 @@
 """Running aggregates of a stream, kept as one table of counts per batch.
 
-Each micro-batch counts its own new messages and writes the counts into a folder
+Each micro-batch counts its own messages, without those read before, and writes the counts into a folder
 of its own, which a replay rewrites; reading adds the folders up.  A restart
 never counts twice, and no record is ever dropped as late, because nothing is
 evicted by a watermark.
@@ -24,15 +24,14 @@ def accumulator(state_dir: str, keys: list[str], sums: list[str],
     state_dir = state_dir.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_agg(first_copies(batch, batch_id, f"{state_dir}_positions"))
-        counts.select(*keys, *sums).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
+        batch_agg(batch).select(*keys, *sums).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
 
     return apply
 
 
 def run_accumulator(stream: DataFrame, state_dir: str, checkpoint_dir: str, keys, sums,
                     batch_agg, until_caught_up: bool = True):
-    writer = (stream.writeStream.foreachBatch(accumulator(state_dir, keys, sums, batch_agg))
+    writer = (first_copies(stream).writeStream.foreachBatch(accumulator(state_dir, keys, sums, batch_agg))
               .option("checkpointLocation", checkpoint_dir))
     if until_caught_up:
         q = writer.trigger(availableNow=True).start()
