@@ -103,6 +103,17 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str = "text",
     give_back_memory()
 
 
+def parts(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    """The texts in order, in slices of at most ``max_bytes`` or of one text; an empty
+    array is one slice."""
+    ends, _ = binary_parts(texts)
+    at = 0
+    while at < len(texts) or not at:
+        to = max(at + 1, int(np.searchsorted(ends, ends[min(at, len(texts))] + max_bytes, "right")) - 1)
+        yield texts.slice(at, to - at)
+        at = to
+
+
 def _coded(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     coded = binary_array(bounds, data).dictionary_encode()
     return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary

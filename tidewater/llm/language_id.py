@@ -14,9 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.columnar import binary_parts, drawn, give_back_memory, hash_runs, mix, run_sums, utf8, words
+from tidewater.llm.columnar import (binary_parts, drawn, give_back_memory, hash_runs, mix, parts, run_sums,
+                                    utf8, words)
 
 LONGEST = 5
+# Text bytes whose language is named together.
+_SCORED_BYTES = 2 << 20
 
 # For each length (0: whole words), sorted hashes and log frequencies by language.
 Tables = list[tuple[np.ndarray, np.ndarray]]
@@ -132,16 +135,15 @@ def identifier(docs: DataFrame, model: tuple[list[str], np.ndarray, Tables]) ->
 
     def identify(texts: pa.Array) -> pa.Array:
         languages, prior, tables = shared.value
-        parts = []
-        for at in range(0, max(1, len(texts)), 2000):
-            own = texts.slice(at, 2000)
+        named = []
+        for own in parts(texts, _SCORED_BYTES):
             which, p = (classify(own, tables, prior) if languages
                         else (np.full(len(own), -1), np.zeros(len(own))))
-            parts.append(pa.StructArray.from_arrays(
+            named.append(pa.StructArray.from_arrays(
                 [pa.array([languages[k] if k >= 0 else "und" for k in which], pa.string()),
                  pa.array(p, pa.float64())], ["lang", "score"]))
         give_back_memory()
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays(named)
 
     identify.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     found = F.arrow_udf(identify, "lang string, score double")

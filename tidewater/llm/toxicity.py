@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.columnar import (_BYTE_HASH, Words, binary_parts, drawn, give_back_memory,
-                                    hash_runs, run_sums, utf8, words)
+                                    hash_runs, parts, run_sums, utf8, words)
 
 # A word counts as a whole and by its first letters, which inflected forms share.
 PREFIXES = (4, 5, 6, 8)
 # The log odds of a sentence without any telling word.
 CLEAN = -11.0
+# Text bytes that are scored together.
+_SCORED_BYTES = 2 << 20
 _BASE_RATE = 1 / (1 + np.exp(-CLEAN))
 
 
@@ -172,14 +174,14 @@ def scorer(model: Model, least: float = 0.3) -> Callable[[Column | str], Column]
     """What scores a text column: a struct of ``score`` (0 to 1) and ``sentences``,
     those that alone reach ``least``.  Null and empty texts score 0."""
     def toxicity(texts: pa.Array) -> pa.Array:
-        parts = []
-        for at in range(0, max(1, len(texts)), 2000):
-            p, sentences = score(texts.slice(at, 2000), model, least)
-            parts.append(pa.StructArray.from_arrays(
+        found = []
+        for own in parts(texts, _SCORED_BYTES):
+            p, sentences = score(own, model, least)
+            found.append(pa.StructArray.from_arrays(
                 [pa.array(p), pa.array(sentences, pa.list_(pa.string()))], ["score", "sentences"]))
         give_back_memory()
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays(found)
 
     toxicity.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    found = F.arrow_udf(toxicity, "score double, sentences array<string>")
-    return lambda text: found(utf8(text))
+    scored = F.arrow_udf(toxicity, "score double, sentences array<string>")
+    return lambda text: scored(utf8(text))
