@@ -109,7 +109,8 @@ def test_blocks_reach_aliases_but_not_allowed_addresses(spark):
              (4, "http://www.example.com/en/2", to % "http://c.org/y", "www.example.com/en/", "allow"),
              (5, "http://d.org", to % "/z", None, "allow"), (6, None, "x", None, "allow"),
              (7, "nothing", to % "http://a.net/es/1", None, "allow"), (8, "http://q.EXAMPLE.com/en/", None, "example.com/en/", "block"),
-             (9, "http://notexample.com/en/", "", "com/", "allow"), (10, "http://x.com", None, None, "allow"), (10, "http://x.com", None, None, "allow")]
+             (9, "http://notexample.com/en/", "", "com/", "allow"), (10, "http://x.com", None, None, "allow"), (10, "http://x.com", None, None, "allow"),
+             (11, "http://k.net/es/9", to % "https://", "net/es/", "block"), (12, "https://", to % "?", None, "allow")]
     df = spark.createDataFrame([(*p[:3], 1) for p in pages], "page_id long, url string, html string, host int")
     got = url_rules.judge_pages(df, rules).collect()
     assert sorted((r.page_id, r.rule, r.verdict) for r in got) == [(p[0], *p[3:]) for p in pages]

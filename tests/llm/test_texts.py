@@ -41,6 +41,11 @@ def test_repeated_lines_stay_in_one_document(spark):
     assert line_dedup.dedup_lines(df.limit(0)).count() == 0
 
 
+def test_repeated_lines_can_stay_in_the_first_document(spark):
+    df = spark.createDataFrame([(i, "x" * 30) for i in (5, 4, 7)], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.dedup_lines(df, keep_last=False).where("n_dropped = 0").collect()] == [4]
+
+
 def test_lines_without_document_id_stay(spark):
     df = spark.createDataFrame([(i, "x" * 30) for i in (None, None, 1, 2, 3)], "doc_id long, text string")
     got = line_dedup.dedup_lines(df).where("n_dropped = 0").collect()
@@ -121,10 +126,10 @@ def test_items_are_found_with_edits_up_to_the_budget(spark, monkeypatch, item_by
                                   "item_id long, text string")
     docs = [(1, f"Before. {item.upper()} After."), (2, item.replace(" ", "\n").replace("rivers", "rivars")),
             (3, item.replace("river", "mountain").replace("north", "middle")), (4, None), (5, ""), (6, "yes"),
-            (7, item), (7, item), (None, item)]
+            (7, item), (7, item), (None, item), (8, "Oh,\nYes!"), (9, "eyes")]
     df = spark.createDataFrame([(*d, 9) for d in docs], "doc_id long, text string, item_id int")
     got = sorted((str(r.doc_id), r.item_id, r.edits) for r in contamination.find_items(df, bench).collect())
-    assert got == [("1", 1, 0), ("2", 1, 1), ("7", 1, 0), ("7", 1, 0), ("None", 1, 0)]
+    assert got == [("1", 1, 0), ("2", 1, 1), ("6", 3, 0), ("7", 1, 0), ("7", 1, 0), ("8", 3, 0), ("None", 1, 0)]
     clean = contamination.without_items(df, bench)
-    assert clean.columns == df.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6]
+    assert clean.columns == df.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 8, 9]
     assert contamination.find_items(df, bench.limit(0)).count() == 0

@@ -3,7 +3,8 @@
 With an error budget of k edits an item is cut into k + 1 pieces: edits can
 spoil at most k of them, so every occurrence holds one piece unchanged.  An
 Aho-Corasick automaton finds the pieces of all items in one pass over a text,
-and Myers' bit-parallel edit distance checks the place around each hit.
+and Myers' bit-parallel edit distance checks the place around each hit.  Short
+items must stand in the text unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -57,10 +58,12 @@ def closest(pattern: bytes, text: bytes) -> int:
 class Finder:
     """Finds items in texts; ``percent`` of an item's length is its error budget."""
 
-    def __init__(self, items: list[Item], percent: int):
+    def __init__(self, items: list[Item], percent: int, min_chars: int):
         import ahocorasick
+        # The spaces around a short item keep it from matching inside longer words.
+        items = [(i, text if len(text) >= min_chars else b" %b " % text) for i, text in items]
         self.items, self.pieces = items, ahocorasick.Automaton()
-        self.budget = [len(text) * percent // 100 for _, text in items]
+        self.budget = [len(text) * percent // 100 if text[:1] != b" " else 0 for _, text in items]
         places: dict[bytes, list[tuple[int, int]]] = {}
         for item, (_, text) in enumerate(items):
             n = self.budget[item] + 1
@@ -73,7 +76,7 @@ class Finder:
 
     def find(self, text: bytes) -> list[tuple[int, int]]:
         """(item id, edits) of each item that the text holds."""
-        starts: dict[int, set[int]] = {}
+        text, starts = b" %b " % text, {}
         for end, places in self.pieces.iter(text.decode("latin-1")):
             for item, offset in places:
                 starts.setdefault(item, set()).add(end + 1 - offset)
@@ -95,7 +98,7 @@ class Finder:
 
 
 def _finders(benchmark: DataFrame, percent: int, min_chars: int, id_col: str,
-             text_col: str) -> Iterator[Column]:
+             text_col: str, min_words: int = 1) -> Iterator[Column]:
     """For each part of the benchmark, what finds its items in a text column."""
     items = benchmark.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text")
                              ).where("id is not null").distinct()
@@ -103,17 +106,17 @@ def _finders(benchmark: DataFrame, percent: int, min_chars: int, id_col: str,
     passes = size // ITEM_BYTES + 1
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        held = [(r["id"], text) for r in own if len(text := plain(bytes(r["text"]))) >= min_chars]
+        held = [(r["id"], text) for r in own if len((text := plain(bytes(r["text"]))).split()) >= min_words]
         shared = benchmark.sparkSession.sparkContext.broadcast(held)
-        yield F.arrow_udf(_search(shared, percent), "array<struct<item_id:long,edits:int>>")
+        yield F.arrow_udf(_search(shared, percent, min_chars), "array<struct<item_id:long,edits:int>>")
 
 
-def _search(items: Broadcast, percent: int) -> Callable[[pa.Array], pa.Array]:
+def _search(items: Broadcast, percent: int, min_chars: int) -> Callable[[pa.Array], pa.Array]:
     made: list[Finder] = []
 
     def search(texts: pa.Array) -> pa.Array:
         if items.value and not made:
-            made.append(Finder(items.value, percent))
+            made.append(Finder(items.value, percent, min_chars))
         return pa.array([[{"item_id": i, "edits": e} for i, e in made[0].find(plain(text.as_py()))]
                          if made else [] for text in texts], _FOUND)
 
@@ -130,9 +133,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 5, min_char
     """(id, item_id, edits) for each document and each benchmark item in it.
 
     Case, ASCII punctuation and white space do not count.  ``edits`` is at most
-    ``percent`` of the item's length.  Items shorter than ``min_chars`` then, and
-    items without an id, are left out: their words say nothing.  Null and empty
-    texts hold no item.  Repeated rows are reported as often as they stand."""
+    ``percent`` of the item's length.  Items shorter than ``min_chars`` then must
+    stand unchanged as whole words.  Items without an id or without words are left
+    out.  Null and empty texts hold no item.  Repeated rows are reported as often as they stand."""
     found = [docs.select(F.col(id_col).alias("id"), F.explode(find(utf8(text_col))).alias("hit"))
              for find in _finders(benchmark, percent, min_chars, item_id_col, item_text_col)]
     joined = found[0]
@@ -142,9 +145,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 5, min_char
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame, percent: int = 5, min_chars: int = 40,
-                  text_col: str = "text", item_id_col: str = "item_id",
+                  min_words: int = 4, text_col: str = "text", item_id_col: str = "item_id",
                   item_text_col: str = "text") -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    for find in _finders(benchmark, percent, min_chars, item_id_col, item_text_col):
+    """The documents that hold no benchmark item, with all their columns.
+
+    Items of fewer than ``min_words`` words condemn no document: ordinary texts hold
+    answers such as "yes"."""
+    for find in _finders(benchmark, percent, min_chars, item_id_col, item_text_col, min_words):
         docs = docs.where(F.size(find(utf8(text_col))) == 0)
     return docs

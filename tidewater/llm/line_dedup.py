@@ -18,8 +18,9 @@ _SALTS = 16
 
 
 def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep a repeated line only in the largest document id that holds it.
+                id_col: str = "doc_id", text_col: str = "text", keep_last: bool = True) -> DataFrame:
+    """Keep a repeated line only in the largest document id that holds it, or in the
+    smallest one without ``keep_last``.
 
     A line's key is the line without ASCII white space at its ends and with
     A-Z in lower case.  Keys of at least ``min_chars`` characters that stand in
@@ -55,7 +56,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
              .mapInArrow(keys, f"id {id_type}, version long, place int, line binary"))
     # The first grouping deals a common line out over its documents.
     repeated = (lines.groupBy("line", "id").agg(F.lit(1).alias("one"))
-                .groupBy("line").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
+                .groupBy("line").agg(F.count("*").alias("n"), (F.max if keep_last else F.min)("id").alias("keeper"))
                 .where(F.col("n") >= min_docs)
                 .select("line", "keeper", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")))
     dropped = (lines.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(_SALTS)).cast("int"))

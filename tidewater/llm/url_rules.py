@@ -80,8 +80,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     The longest rule that fits decides.  A page that no rule fits is blocked if a
     redirect or canonical link, over any number of steps, joins its address to one
     that a rule blocks, and allowed otherwise.  ``redirects`` may give (from, to)
-    addresses beside the links in the pages.  Null addresses have no rule and no
-    links.  One row for each input row."""
+    addresses beside the links in the pages.  Addresses without a host have no rule
+    and no links.  One row for each input row."""
     def targets(urls: pa.Array, html: pa.Array) -> pa.Array:
         return pa.array([link_targets(u, h) for u, h in zip(urls.to_pylist(), html.to_pylist())],
                         pa.list_(pa.string()))
@@ -94,7 +94,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     if redirects is not None:
         links = links.union(redirects)
     source, target = links.columns
-    links = links.where(F.col(source).contains("://") & F.col(target).contains("://"))
+    # An address without a host stands for no page in particular.
+    links = links.where((host_of(F.col(source)) != "") & (host_of(F.col(target)) != ""))
     groups = components(links.select(_address(F.col(source)).alias("a"), _address(F.col(target)).alias("b")))
     groups = groups.union(groups.select("component", "component").distinct())
     blocked = groups.where(~rule_for(F.col("node"), rules)["allow"]).select("component").distinct()
