@@ -1,7 +1,8 @@
 """From raw documents to token ids: the steps that clean a training corpus.
 
 Each step takes all documents that the one before kept, as written to storage,
-and all but the last return them with the columns they came with.
+and all but the last return them with the columns they came with.  Documents with a null or
+empty text pass every step; repeated rows pass or go together.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that other documents repeat."""
-    found = line_dedup.dedup_lines(docs)
+    """Cut lines that earlier documents have too.
+
+    Of near copies the first document stays, so what they share must stay there."""
+    found = line_dedup.dedup_lines(docs, keep_last=False)
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(docs.columns)
