@@ -3,9 +3,11 @@ plain-Python statements of the same rules."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import unicodedata
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -134,3 +136,47 @@ def test_no_ratings(spark, sf0001, tmp_path):
     assert ops.score_history(found).count() == ops.similar_movies(ops.current_ratings(found)).count() == 0
     messages.write.parquet(f"{tmp_path}/rating_messages.parquet")
     assert jobs.movie_recommendations(spark, str(tmp_path)).count() == 0
+
+
+def test_catalogue(spark, folder):
+    facts = defaultdict(lambda: defaultdict(Counter))
+    for r in model.messages(folder).itertuples():
+        doc = model.record(r.value)
+        if doc is None or not isinstance(doc.get("movie"), str) or type(doc.get("user_id")) is not int or type(
+                doc.get("rating")) not in (int, float) or not 1 <= doc["rating"] <= 5:
+            continue
+        for field in ("movie", "actor", "format"):
+            if isinstance(doc.get(field), str):
+                text = " ".join(unicodedata.normalize("NFC", doc[field]).split())
+                facts[model.title_key(doc["movie"])][field][text] += bool(text) or field == "movie"
+    best = lambda found: min(((-n, t.encode(), t) for t, n in found.items() if n), default=(0, b"", None))[2]
+    want = {m: (best(f["movie"]), best(f["actor"]), sorted(t for t in f["format"] if t), f["movie"].total())
+            for m, f in facts.items()}
+    got = {r.movie: (r.title, r.actor, r.formats, r.ratings) for r in jobs.movie_catalogue(spark, folder).collect()}
+    assert got == want
+
+
+def test_fair_scores(spark, odd):
+    rows = [(user, movie, rating) for (user, movie), (rating, _) in current(events(odd)).items()]
+    users, movies = ({x: i for i, x in enumerate(sorted({r[k] for r in rows}))} for k in (0, 1))
+    user, movie = (np.array([own[r[k]] for r in rows]) for k, own in ((0, users), (1, movies)))
+    rest = np.array([float(r[2]) for r in rows])
+    mean = rest.mean()
+    rest -= mean
+    s, t = np.zeros(len(users)), np.zeros(len(movies))
+    for _ in range(300):
+        s = np.bincount(user, rest - t[movie], len(s)) / (np.bincount(user, minlength=len(s)) + 5)
+        t = np.bincount(movie, rest - s[user], len(t)) / (np.bincount(movie, minlength=len(t)) + 5)
+    got = {r.movie: (r.users, r.score) for r in jobs.fair_movie_scores(spark, odd).collect()}
+    assert got == {m: (np.bincount(movie)[i], pytest.approx(mean + t[i], rel=1e-3)) for m, i in movies.items()}
+
+
+def test_trending(spark, folder):
+    hour, windows = 3_600_000_000_000, defaultdict(lambda: defaultdict(set))
+    for (at, *_), user, movie, _ in events(folder):
+        for ahead in range(1, 25):
+            windows[at.value // hour + ahead][movie].add(user)
+    want = {(pd.Timestamp(end * hour), place): (movie, n) for end, own in windows.items() for place, (n, _, movie) in enumerate(
+        [(-n, b, m) for n, b, m in sorted((-len(u), m.encode(), m) for m, u in own.items())[:10]], 1)}
+    got = {(pd.Timestamp(r.window_end), r.place): (r.movie, r.users) for r in jobs.trending_movies(spark, folder).collect()}
+    assert got == want

@@ -53,6 +53,12 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(_nfc)
 
 
+@F.pandas_udf(T.StringType())
+def tidy_text(s: pd.Series) -> pd.Series:
+    """``title_key`` without the change of case."""
+    return s.map(lambda x: None if x is None else " ".join(unicodedata.normalize("NFC", x).split()))
+
+
 @F.pandas_udf(T.StringType())
 def title_key(s: pd.Series) -> pd.Series:
     """Comparison key of a title: NFC, outer white space removed, inner runs

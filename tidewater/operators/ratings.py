@@ -16,21 +16,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
-from tidewater.functions.text import movie_key, utc_date
+from tidewater.functions.text import movie_key, non_ascii, tidy_text, utc_date, utc_floor
 from tidewater.operators.common import POSITION
 
 RATING_FIELDS = ["movie", "user_id", "rating"]
 
 
-def rating_events(messages: DataFrame) -> DataFrame:
+def rating_events(messages: DataFrame, texts: list[str] | None = None) -> DataFrame:
     """(position, rated_at, user_id, movie, rating) of every row that is a rating.
-    Rows read twice stay; ``distinct`` drops them."""
+    Rows read twice stay; ``distinct`` drops them.  With ``texts``, also ``title``, the
+    movie as it was written, and these fields where they are strings."""
     rows = messages.select(*POSITION, F.col("timestamp").alias("rated_at"), "value")
-    found = J.with_field_types(J.valid_message_records(rows), RATING_FIELDS)
+    found = J.with_field_types(J.valid_message_records(rows), RATING_FIELDS + (texts or []))
     is_rating = J.field_is_string("movie") & J.field_is_bigint("user_id") & J.field_double("rating").between(1.0, 5.0)
     return J.keep_rows(found, F.coalesce(is_rating, F.lit(False))).select(
         *POSITION, "rated_at", J.field_bigint("user_id").alias("user_id"),
-        movie_key(J.field_string("movie")).alias("movie"), J.field_double("rating").alias("rating"))
+        movie_key(J.field_string("movie")).alias("movie"), J.field_double("rating").alias("rating"),
+        *([J.field_string("movie").alias("title")] if texts else []), *[J.field_string(t).alias(t) for t in texts or []])
 
 
 def latest() -> Column:
@@ -101,3 +103,77 @@ def similar_movies(current: DataFrame, k: int = 10) -> DataFrame:
     return (found.select("pair.*", "shared_users", "similarity")
             .withColumn("place", F.row_number().over(by_likeness)).where(F.col("place") <= k)
             .select("movie", "place", "other_movie", "shared_users", "similarity"))
+
+
+def tidy(text: Column) -> Column:
+    """``movie_key`` without the change of case."""
+    plain = F.btrim(F.regexp_replace(text, r"[\t-\r\x1c-\x20]+", " "))
+    return F.when(non_ascii(text), tidy_text(F.when(non_ascii(text), text))).otherwise(plain)
+
+
+def movie_catalogue(messages: DataFrame) -> DataFrame:
+    """(movie, title, actor, formats, ratings) of every rated movie: its most frequent
+    spelling and actor, the smaller text on a tie, and all its formats in order.
+
+    Spellings, actors and formats are counted before anything is compared, so a
+    movie with very many ratings is still only a few rows."""
+    events = rating_events(messages, ["format", "actor"]).distinct()
+    spelled = events.select("movie", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), tidy(F.col(column)).alias("text"))
+        for kind, column in (("title", "title"), ("actor", "actor"), ("format", "format"))])).alias("fact"))
+    counts = (spelled.select("movie", "fact.*").where("text is not null and (kind = 'title' or text != '')")
+              .groupBy("movie", "kind", "text").agg(F.count("*").alias("n")))
+    # The smallest struct is the most frequent text, then the first one.
+    best = lambda kind: F.min(F.when(F.col("kind") == kind, F.struct((-F.col("n")).alias("rarity"), "text")))["text"]
+    return counts.groupBy("movie").agg(
+        best("title").alias("title"), best("actor").alias("actor"),
+        F.array_sort(F.collect_set(F.when(F.col("kind") == "format", F.col("text")))).alias("formats"),
+        F.sum(F.when(F.col("kind") == "title", F.col("n"))).alias("ratings"))
+
+
+def fair_scores(current: DataFrame, path: str, penalty: float = 5.0, tolerance: float = 1e-5) -> DataFrame:
+    """(movie, users, score): the mean rating plus what sets the movie apart once strict
+    and generous users are evened out.
+
+    Users and movies each get an offset from the mean; the offsets minimise the squared
+    errors plus ``penalty`` times the squared offsets.  Given the movies' offsets the
+    best ones of users are plain averages, and the other way round, so the two take
+    turns until no score moves by more than ``tolerance``.  ``path`` is a new folder."""
+    spark = current.sparkSession
+    mean = current.agg(F.avg("rating")).first()[0] or 0.0
+    movies = current.groupBy("movie").agg(F.count("*").alias("users"), F.lit(0.0).alias("offset"))
+    for turn in range(1000):
+        moved = current.select("user_id", "movie", (F.col("rating") - mean).alias("rest"))
+        users = (moved.join(movies, "movie").groupBy("user_id")
+                 .agg((F.sum(F.col("rest") - F.col("offset")) / (F.count("*") + penalty)).alias("taste")))
+        (moved.join(users, "user_id").groupBy("movie")
+         .agg(F.count("*").alias("users"), (F.sum(F.col("rest") - F.col("taste")) / (F.count("*") + penalty)).alias("now"))
+         .join(movies.select("movie", "offset"), "movie").write.parquet(f"{path}/turn-{turn}"))
+        found = spark.read.parquet(f"{path}/turn-{turn}")
+        step = found.agg(F.max(F.abs(F.col("now") - F.col("offset")))).first()[0] or 0.0
+        movies = found.select("movie", "users", F.col("now").alias("offset"))
+        if step <= tolerance:
+            break
+    return movies.select("movie", "users", (F.lit(mean) + F.col("offset")).alias("score"))
+
+
+def hourly_raters(events: DataFrame) -> DataFrame:
+    """(movie, hour, user_id) with the number of rows: who rated which movie in which
+    UTC hour."""
+    # The state of a stream names its keys by these columns.
+    return (events.withColumn("hour", utc_floor(F.col("rated_at"), "hour"))
+            .groupBy("movie", "hour", "user_id").agg(F.count("*").alias("n")))
+
+
+def trending(raters: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """(window_end, place, movie, users): the ``k`` movies with the most different users
+    in the ``hours`` before every full hour, from ``hourly_raters``.
+
+    A user counts in every window that ends up to ``hours`` after one of the ratings."""
+    ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(hours)),
+                                 lambda h: F.timestamp_micros(F.unix_micros("hour") + h * F.lit(3_600_000_000))))
+    counts = (raters.select("movie", "user_id", ends.alias("window_end")).distinct()
+              .groupBy("window_end", "movie").agg(F.count("*").alias("users")))
+    by_users = Window.partitionBy("window_end").orderBy(F.desc("users"), "movie")
+    return (counts.withColumn("place", F.row_number().over(by_users)).where(F.col("place") <= k)
+            .select("window_end", "place", "movie", "users"))

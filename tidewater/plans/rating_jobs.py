@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import ratings as ops
 from tidewater.operators import recommend
@@ -17,6 +18,9 @@ __all__ = [
     "movie_score_history",
     "similar_movies",
     "movie_recommendations",
+    "movie_catalogue",
+    "fair_movie_scores",
+    "trending_movies",
 ]
 
 
@@ -36,13 +40,18 @@ def current_user_ratings(spark: SparkSession, folder: str, state_dir: str | None
     running query otherwise; ``read_current_ratings`` reads the table at any time."""
     state_dir = state_dir or new_run_dir(spark, "current_user_ratings")
     stream = table_stream(spark, folder, RATING_MESSAGES, max_files_per_trigger)
-    writer = (ops.current_ratings(ops.rating_events(stream)).writeStream.outputMode("update").format("noop")
-              .option("checkpointLocation", state_dir))
+    query = _keep(ops.current_ratings(ops.rating_events(stream)), state_dir, until_caught_up)
+    return read_current_ratings(spark, state_dir) if until_caught_up else query
+
+
+def _keep(groups: DataFrame, state_dir: str, until_caught_up: bool) -> StreamingQuery:
+    """Run a grouped stream whose result is its own keyed state under ``state_dir``."""
+    writer = groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_dir)
     if not until_caught_up:
         return writer.trigger(processingTime=PROGRESS_INTERVAL).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    return read_current_ratings(spark, state_dir)
+    return query
 
 
 def read_current_ratings(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -73,3 +82,33 @@ def movie_recommendations(spark: SparkSession, folder: str, out_dir: str | None
     tastes = recommend.learn(known, current, f"{out_dir}/tastes")
     recommend.recommend(tastes, current, k).write.parquet(f"{out_dir}/recommendations")
     return recommend.predict(tastes, held_out.select("user_id", "movie", "rating"))
+
+
+def movie_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The title to show, lead actor and formats of every rated movie."""
+    return ops.movie_catalogue(read_table(spark, folder, RATING_MESSAGES))
+
+
+def fair_movie_scores(spark: SparkSession, folder: str, penalty: float = 5.0) -> DataFrame:
+    """Movie scores with strict and generous raters evened out."""
+    path = new_run_dir(spark, "fair_movie_scores")
+    return ops.fair_scores(_current(spark, folder, f"{path}/current"), path, penalty)
+
+
+def trending_movies(spark: SparkSession, folder: str, k: int = 10, hours: int = 24, state_dir: str | None = None,
+                    max_files_per_trigger: int | None = None, until_caught_up: bool = True):
+    """The ``k`` movies that most users rated in the ``hours`` before each full hour.
+
+    The stream keeps who rated which movie in which hour as keyed state under
+    ``state_dir``, so late ratings count in full, and a run with the same folder goes
+    on where the last one stopped.  Returns the lists once caught up, or the running
+    query otherwise; ``read_trending`` reads the lists at any time."""
+    state_dir = state_dir or new_run_dir(spark, "trending_movies")
+    stream = table_stream(spark, folder, RATING_MESSAGES, max_files_per_trigger)
+    query = _keep(ops.hourly_raters(ops.rating_events(stream)), state_dir, until_caught_up)
+    return read_trending(spark, state_dir, k, hours) if until_caught_up else query
+
+
+def read_trending(spark: SparkSession, state_dir: str, k: int = 10, hours: int = 24) -> DataFrame:
+    """The lists of ``trending_movies`` as of the last finished batch."""
+    return ops.trending(spark.read.format("statestore").load(state_dir).select("key.*"), k, hours)
