@@ -46,7 +46,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, ids, decoded): token ids, and the bytes that they decode to."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return bpe.decode(bpe.encode(docs, ranks, block_bytes=8 << 20), ranks)
+    # Stored in between, so that no task runs the workers of both at once.
+    path = new_run_dir(spark, "token-ids")
+    bpe.encode(docs, ranks, block_bytes=4 << 20).write.parquet(path)
+    return bpe.decode(spark.read.parquet(path), ranks)
 
 
 STAGES = [
