@@ -117,3 +117,15 @@ def test_new_partitions(spark, folder, tmp_path, n):
             place = r["topic"], r["source_partition"], bytes(r["key"])
             assert last.get(place, -1) < r["source_offset"]
             last[place] = r["source_offset"]
+
+
+def test_payloads_become_documents(spark, folder, tmp_path):
+    rows = {r.id: r.data for r in keyed_jobs.keyed_table_sink(spark, folder).collect()}
+    records = {i: model.record(None if data is None else data.encode()) for i, data in rows.items()}
+    pick = lambda doc, name, kinds: doc.get(name) if type(doc.get(name)) in kinds else None
+    want = {i: (rows[i], pick(doc, "movie", [str]), pick(doc, "user_id", [int]), pick(doc, "rating", [int, float]))
+            for i, doc in records.items() if doc is not None}
+    got = {r._id: tuple(r)[1:] for r in keyed_jobs.keyed_table_to_collection(spark, folder, str(tmp_path)).collect()}
+    assert got == want
+    rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
+    assert {r.id: r.data for r in rejects} == {i: d for i, d in rows.items() if records[i] is None}

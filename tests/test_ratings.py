@@ -180,3 +180,18 @@ def test_trending(spark, folder):
         [(-n, b, m) for n, b, m in sorted((-len(u), m.encode(), m) for m, u in own.items())[:10]], 1)}
     got = {(pd.Timestamp(r.window_end), r.place): (r.movie, r.users) for r in jobs.trending_movies(spark, folder).collect()}
     assert got == want
+
+
+def test_sessions(spark, folder):
+    own, want = defaultdict(list), set()
+    for (at, *_), user, movie, _ in events(folder):
+        own[user].append((at.value // 1000, movie))
+    for user, rows in own.items():
+        start = 0
+        for i in range(1, len(rows) + 1):
+            if i == len(rows) or rows[i][0] - rows[i - 1][0] >= 1_800_000_000:
+                part, start = rows[start:i], i
+                want.add((user, part[0][0], part[-1][0], len(part), len({m for _, m in part})))
+    got = jobs.rating_sessions(spark, folder).selectExpr(
+        "user_id", "unix_micros(started_at)", "unix_micros(ended_at)", "ratings", "movies").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)

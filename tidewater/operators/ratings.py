@@ -177,3 +177,20 @@ def trending(raters: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
     by_users = Window.partitionBy("window_end").orderBy(F.desc("users"), "movie")
     return (counts.withColumn("place", F.row_number().over(by_users)).where(F.col("place") <= k)
             .select("window_end", "place", "movie", "users"))
+
+
+def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """(user_id, started_at, ended_at, ratings, movies): each user's ratings, cut where
+    two neighbours lie ``gap_seconds`` or more apart.
+
+    ``events`` has one row for each rating message (user_id, rated_at, movie)."""
+    by_time = Window.partitionBy("user_id").orderBy("rated_at")
+    apart = F.unix_micros("rated_at") - F.unix_micros(F.lag("rated_at").over(by_time)) >= gap_seconds * 1_000_000
+    # Rows of one instant are peers, so all of them see the same number of cuts.
+    numbered = events.withColumn("cut", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "session", F.sum("cut").over(by_time))
+    return (numbered.groupBy("user_id", "session", "movie")
+            .agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"), F.count("*").alias("n"))
+            .groupBy("user_id", "session").agg(
+                F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+                F.sum("n").alias("ratings"), F.count("*").alias("movies")).drop("session"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import json as J
 from tidewater.functions.ids import position_uuid
 from tidewater.functions.text import decode_utf8
 from tidewater.operators import keyed as ops
@@ -12,6 +13,7 @@ from tidewater.operators.commits import latest_positions
 from tidewater.operators.common import POSITION, TOPIC_PARTITION
 from tidewater.operators.topic import rate_limited_batches
 from tidewater.session import new_run_dir
+from tidewater.sinks import collection
 from tidewater.sinks.keyed_table import KeyedTable
 from tidewater.sinks.storage import list_names, path_exists, read_current, replace_table
 from tidewater.sources.tables import (COMMIT_SCHEMA, KEYED_WRITES, RATING_MESSAGES, STREAM_COMMITS,
@@ -26,6 +28,7 @@ __all__ = [
     "keyed_table_compaction",
     "erase_user_ratings",
     "keyed_table_catch_up",
+    "keyed_table_to_collection",
 ]
 
 NAMESPACE = "flink_sink"
@@ -142,3 +145,23 @@ def keyed_table_catch_up(spark: SparkSession, folder: str, max_per_partition: in
                       F.current_timestamp().alias("committed_at"))
          .write.mode("overwrite").parquet(f"{root}/commits/batch={batch_id}"))
     return table.rows().select("id", "data", "batch_id", (F.col("batch_id") > (-1 if newest is None else newest)).alias("new"))
+
+
+def keyed_table_to_collection(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The keyed table's current payloads as documents, one for each row.
+
+    Rows whose payload is not exactly one JSON object without repeated keys go to
+    ``<out_dir>/rejects`` unchanged; nothing fails the job.  Returns the collection:
+    the row's id as _id, the payload text, and its movie, user_id and rating where
+    they are a string, an integer within BIGINT and a number."""
+    out_dir = out_dir or new_run_dir(spark, "keyed_table_to_collection")
+    rows = ops.latest_writes(_writes(spark, folder)).select("id", "data")
+    parsed = J.with_field_types(J.parse_records(rows, "data", binary=False), ["movie", "user_id", "rating"])
+    parsed.select("id", "data", F.coalesce(F.col(J.RECORD), F.lit(False)).alias("document"),
+                  J.field_string("movie").alias("movie"), J.field_bigint("user_id").alias("user_id"),
+                  J.field_double("rating").alias("rating")).write.parquet(f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    parsed.where("not document").select("id", "data").write.parquet(f"{out_dir}/rejects")
+    documents = parsed.where("document").select(F.col("id").alias("_id"), "data", "movie", "user_id", "rating")
+    collection.insert_documents(documents, f"{out_dir}/documents")
+    return collection.read_collection(spark, f"{out_dir}/documents").select(documents.columns)

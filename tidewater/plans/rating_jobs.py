@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import ratings as ops
 from tidewater.operators import recommend
+from tidewater.operators.common import POSITION
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import RATING_MESSAGES, read_table
 from tidewater.sources.topic import table_stream
@@ -21,6 +22,7 @@ __all__ = [
     "movie_catalogue",
     "fair_movie_scores",
     "trending_movies",
+    "rating_sessions",
 ]
 
 
@@ -112,3 +114,23 @@ def trending_movies(spark: SparkSession, folder: str, k: int = 10, hours: int =
 def read_trending(spark: SparkSession, state_dir: str, k: int = 10, hours: int = 24) -> DataFrame:
     """The lists of ``trending_movies`` as of the last finished batch."""
     return ops.trending(spark.read.format("statestore").load(state_dir).select("key.*"), k, hours)
+
+
+def rating_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800, state_dir: str | None = None,
+                    max_files_per_trigger: int | None = None, until_caught_up: bool = True):
+    """Each user's ratings in sessions without a pause of ``gap_seconds``.
+
+    The stream keeps every rating once as keyed state under ``state_dir``, so a late
+    one can still join two sessions, and a run with the same folder goes on where the
+    last one stopped.  Returns the sessions once caught up, or the running query
+    otherwise; ``read_sessions`` reads them at any time."""
+    state_dir = state_dir or new_run_dir(spark, "rating_sessions")
+    stream = table_stream(spark, folder, RATING_MESSAGES, max_files_per_trigger)
+    once = ops.rating_events(stream).groupBy(*POSITION, "user_id", "rated_at", "movie").agg(F.count("*").alias("reads"))
+    query = _keep(once, state_dir, until_caught_up)
+    return read_sessions(spark, state_dir, gap_seconds) if until_caught_up else query
+
+
+def read_sessions(spark: SparkSession, state_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """The sessions of ``rating_sessions`` as of the last finished batch."""
+    return ops.sessions(spark.read.format("statestore").load(state_dir).select("key.*"), gap_seconds)
