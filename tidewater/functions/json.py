@@ -108,17 +108,21 @@ def parse_records(df: DataFrame, value: str = "value", binary: bool = True) -> D
     return staged.withColumn(DOC, doc).drop("_arr", "_tail_ok", "_plain")
 
 
-def with_members(df: DataFrame) -> DataFrame:
+def with_members(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Add ``_members`` to a parsed view: the top-level fields of each record in their
-    order, as (name, text) with every value written as it was in the record."""
-    kept = F.transform(F.json_object_keys(F.col(JSON)), lambda k: F.struct(
+    order, or only those of ``names``, as (name, text) with every value written as it
+    was in the record."""
+    wanted = lambda k: F.lit(True) if names is None else k.isin(names)
+    keys = F.filter(F.json_object_keys(F.col(JSON)), wanted)
+    kept = F.transform(keys, lambda k: F.struct(
         k.alias("name"),
         F.when(F.schema_of_variant(F.col("_values")[k]) == "STRING", json_string(F.col("_raw")[k]))
          .when(F.schema_of_variant(F.col("_values")[k]) == "VOID", "null")
          .otherwise(F.col("_raw")[k]).alias("text")))
     return (df.withColumns({"_raw": F.from_json(F.col(JSON), "map<string,string>"),
                             "_values": F.col(DOC).cast("map<string,variant>")})
-            .withColumn("_members", F.when(F.col(RECORD), F.coalesce(F.col(SCAN)["members"], kept)))
+            .withColumn("_members", F.when(F.col(RECORD), F.coalesce(
+                F.filter(F.col(SCAN)["members"], lambda m: wanted(m["name"])), kept)))
             .drop("_raw", "_values"))
 
 

@@ -161,7 +161,5 @@ def project(messages: DataFrame, fields) -> DataFrame:
     """Keep only the listed top-level fields of each record, in the record's
     order, values unchanged; absent fields stay absent.  Null for a null
     value or a text that is not a valid record."""
-    wanted = F.array(*[F.lit(f) for f in fields]).cast("array<string>")
-    parsed = J.with_members(J.parse_records(messages.select(*POSITION, "value")))
-    kept = F.filter("_members", lambda m: F.array_contains(wanted, m["name"]))
-    return distinct_messages(parsed.select(*POSITION, J.object_text(kept).alias("projected")))
+    parsed = J.with_members(J.parse_records(messages.select(*POSITION, "value")), list(fields))
+    return distinct_messages(parsed.select(*POSITION, J.object_text(F.col("_members")).alias("projected")))
