@@ -14,6 +14,7 @@ from tidewater.operators.documents import render_documents
 from tidewater.operators.records import project
 from tidewater.plans import keyed_jobs, pipelines, stream_jobs
 from tidewater.session import new_run_dir
+from tidewater.sinks import keyed_table
 from tidewater.sinks.keyed_table import KeyedTable, check_name
 
 MESSAGE = "topic string, partition int, offset long, timestamp timestamp, timestamp_type int, key binary, value binary"
@@ -48,13 +49,34 @@ def test_stream_keeps_rows_already_stored(spark, sf0001):
     assert set(again) == after and again[one] == "newer"
 
 
+def one_row(spark, i):
+    return spark.createDataFrame([(i, i)], "id string, data string")
+
+
 def test_load_during_compaction_is_kept(spark, monkeypatch):
-    table = KeyedTable(spark, new_run_dir(spark, "busy"), "n", "t").create_if_absent()
-    row = lambda i: spark.createDataFrame([(i, i)], "id string, data string")
-    table.load(row("a"), 0)
-    versions = table._versions
-    monkeypatch.setattr(table, "_versions", lambda: (table.load(row("b"), 1), versions())[1])
+    root, replace, folder = new_run_dir(spark, "busy"), keyed_table.replace_table, KeyedTable._folder
+    table, other = (KeyedTable(spark, root, "n", "t").create_if_absent() for _ in range(2))
+    table.load(one_row(spark, "a"), 0)
+    # One load ends just before the content is replaced.
+    monkeypatch.setattr(keyed_table, "replace_table", lambda *args, **named: (
+        other.load(one_row(spark, "b"), 1), replace(*args, **named))[1])
+    table.compact()
+    monkeypatch.undo()
+    # Another begins before that and ends later.
+    waiting = [table]
+    monkeypatch.setattr(other, "_folder", lambda: (folder(other), waiting and waiting.pop().compact())[0])
+    other.load(one_row(spark, "c"), 2)
+    assert {r.id for r in table.rows().collect()} == {"a", "b", "c"}
+
+
+def test_batch_that_failed_before_a_compaction_is_not_lost(spark):
+    root = new_run_dir(spark, "failed-batch")
+    table = KeyedTable(spark, root, "n", "t").create_if_absent()
+    with pytest.raises(Exception, match="lost"):
+        table.load_batch(one_row(spark, "a").selectExpr("id", "raise_error('lost') data"), 0, f"{root}/progress")
+    table.load(one_row(spark, "b"), table.next_load_no())
     table.compact()
+    table.load_batch(one_row(spark, "a"), 0, f"{root}/progress")
     assert {r.id for r in table.rows().collect()} == {"a", "b"}
 
 

@@ -74,8 +74,8 @@ def create_and_load(spark: SparkSession, folder: str, root: str | None = None,
 
 
 def keyed_table_compaction(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Copy the write log into a keyed table, compact it into a new version
-    holding only the latest write per id, and return that version."""
+    """Copy the write log into a keyed table, replace its content by the latest
+    write of each id, and return that content."""
     root = root or new_run_dir(spark, "compact")
     kt = KeyedTable(spark, root, NAMESPACE, TABLE).create_if_absent()
     kt.load(_writes(spark, folder).select("id", "data", "batch_id", "written_at"), 0)
@@ -112,7 +112,7 @@ def keyed_table_catch_up(spark: SparkSession, folder: str, max_per_partition: in
     root = root or new_run_dir(spark, "keyed_table_catch_up")
     table = KeyedTable(spark, root, NAMESPACE, TABLE).create_if_absent()
     before, messages = _writes(spark, folder), read_table(spark, folder, RATING_MESSAGES)
-    if not path_exists(spark, f"{table.dir}/log/load=0/_SUCCESS"):
+    if not table.has_load(0):
         table.load(before, 0)
     newest = before.agg(F.max("batch_id")).first()[0]
 

@@ -1,31 +1,26 @@
-"""A keyed table (id primary key, data text) kept as an append-only write
-log in a folder, resolved to the latest write per id when read.
-
-Layout under a root folder::
-
-    <root>/<namespace>/_namespace.json     namespace properties (replication)
-    <root>/<namespace>/<table>/_schema.json column list of the table
-    <root>/<namespace>/<table>/log/load=<n>/ rows (id, data, batch_id, written_at)
-    <root>/<namespace>/<table>/_versions/  numbered pointers to compacted versions
-
-Plain Parquet cannot update rows in place, so every load appends under its
-own ``load`` number and a reload of the same number replaces its files (a
-replayed micro-batch rewrites only itself).  Reads take, per id, the
-greatest (load, batch_id, written_at, data) -- an aggregate Spark combines
-map-side.  Compaction writes the latest rows of the loads it has read into a
-new version and then adds a small pointer file that names these loads.  From
-then on the version stands for them; loads that arrived meanwhile still count.
+"""A keyed table (id primary key, data text), stored as one Parquet table.
+
+Parquet cannot update rows in place, so every load appends a partition
+``load=<n>``, and writing the same load again replaces its partition (a replayed
+micro-batch rewrites only itself).  Reads take the latest write of each id, an
+aggregate that Spark combines map-side.  Compaction replaces the table's content by
+these latest writes, at once.
+
+The folder ``<root>/<namespace>`` also holds ``_namespace.json`` (replication), and each
+table's folder ``_schema.json`` (its columns).
 """
 
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sinks.storage import list_names, path_exists, read_json, write_json
+from tidewater.sinks.storage import (current_folder, finished_writes, list_names, path_exists, read_json,
+                                     replace_table, write_json)
 
 SAFE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 KEYED_COLUMNS = ["id", "data"]
@@ -34,8 +29,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("data", T.StringType()),
     T.StructField("batch_id", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
+    T.StructField("load_no", T.LongType()),
 ])
-LOG_READ_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("load", T.LongType())])
+# The partition of compacted rows; loads have numbers from 0.
+COMPACTED = -1
 
 
 class TableSchemaError(RuntimeError):
@@ -85,15 +82,20 @@ class KeyedTable:
     # -- writing ----------------------------------------------------------
     def load(self, rows: DataFrame, load_no: int) -> None:
         """Write rows (id, data[, batch_id, written_at]) as load ``load_no``;
-        writing the same number again replaces that load's files."""
+        writing the same number again replaces that load's rows."""
         cols = rows.columns
         out = rows.select(
             "id", "data",
             (F.col("batch_id") if "batch_id" in cols else F.lit(load_no)).cast("bigint")
             .alias("batch_id"),
             (F.col("written_at") if "written_at" in cols else F.current_timestamp())
-            .alias("written_at"))
-        out.write.mode("overwrite").parquet(f"{self.dir}/log/load={int(load_no)}")
+            .alias("written_at"),
+            F.lit(int(load_no)).cast("bigint").alias("load_no"))
+        written = None
+        # If a compaction has replaced the content meanwhile, the rows go there too.
+        while written != (folder := self._folder()):
+            out.write.mode("overwrite").parquet(f"{folder}/load={int(load_no)}")
+            written = folder
 
     def load_batch(self, rows: DataFrame, batch_id: int, progress_dir: str) -> None:
         """Write a stream's micro-batch as the table's newest load.
@@ -103,44 +105,28 @@ class KeyedTable:
         record = f"{progress_dir}/{int(batch_id)}.json"
         if not path_exists(self.spark, record):
             write_json(self.spark, record, {"load": self.next_load_no()})
-            # An empty load keeps the number from others until the rows follow.
-            self.load(rows.limit(0), read_json(self.spark, record)["load"])
         self.load(rows, read_json(self.spark, record)["load"])
 
     def next_load_no(self) -> int:
-        return max(self._loads(), default=-1) + 1
+        """A number above those of all loads.  It follows the clock, in microseconds, so
+        jobs that load at the same time take different ones."""
+        loads = [int(n[5:]) for n in list_names(self.spark, self._folder()) if n.startswith("load=")]
+        return max(time.time_ns() // 1000, max(loads, default=0) + 1)
 
-    def _loads(self) -> list[int]:
-        return [int(n[5:]) for n in list_names(self.spark, f"{self.dir}/log") if n.startswith("load=")]
+    def has_load(self, load_no: int) -> bool:
+        """Whether the load is complete and no compaction has merged it."""
+        return path_exists(self.spark, f"{self._folder()}/load={int(load_no)}/_SUCCESS")
 
     # -- reading ----------------------------------------------------------
-    def _versions(self) -> list[int]:
-        return sorted(int(n[:-5]) for n in list_names(self.spark, f"{self.dir}/_versions")
-                      if n.endswith(".json"))
-
-    def _current(self) -> dict:
-        """The newest version: its folder and the loads that it stands for."""
-        seqs = self._versions()
-        if not seqs:
-            return {"version": None, "loads": []}
-        return read_json(self.spark, f"{self.dir}/_versions/{seqs[-1]}.json")
+    def _folder(self) -> str:
+        return current_folder(self.spark, self.dir) or f"{self.dir}/rows"
 
     def log(self) -> DataFrame:
-        """Every write that still counts, with its load number."""
-        return self._log(self._current(), self._loads())
-
-    def _log(self, current: dict, loads: list[int]) -> DataFrame:
-        found = self.spark.createDataFrame([], LOG_READ_SCHEMA)
-        if current["version"]:
-            found = self._read(f"{self.dir}/{current['version']}", ["load=*"])
-        later = sorted(set(loads) - set(current["loads"]))
-        if later:
-            found = found.unionByName(self._read(f"{self.dir}/log", [f"load={n}" for n in later]))
-        return found
-
-    def _read(self, folder: str, names: list[str]) -> DataFrame:
-        return (self.spark.read.schema(LOG_READ_SCHEMA).option("basePath", folder)
-                .parquet(*[f"{folder}/{name}" for name in names]))
+        """Every write that is stored, with the number of its load."""
+        folder = self._folder()
+        if not path_exists(self.spark, folder):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(folder).select(LOG_SCHEMA.names)
 
     def rows(self) -> DataFrame:
         """Current rows: the latest write per id."""
@@ -148,29 +134,25 @@ class KeyedTable:
 
     # -- maintenance ------------------------------------------------------
     def compact(self) -> str:
-        """Write the latest row of each id into a new version and switch to it.
-
-        The pointer is created after the data is complete and is never
-        rewritten (creating an existing one fails).  It names the loads whose
-        rows the version holds, so a replay of one of them changes nothing and
-        a load that arrives during compaction is kept."""
-        import uuid
-        version = f"v-{uuid.uuid4().hex[:12]}"
-        current, loads = self._current(), self._loads()
-        latest = resolve_latest(self._log(current, loads)).select("id", "data", "batch_id", "written_at")
-        latest.write.parquet(f"{self.dir}/{version}/load={max(loads, default=0)}")
-        seq = max(self._versions(), default=0) + 1
-        write_json(self.spark, f"{self.dir}/_versions/{seq}.json", {"version": version, "loads": loads})
-        return version
+        """Replace the table's content by the latest write of each id; returns its folder.
+
+        Writes keep their load numbers, so a replay of an older load wins over nothing
+        newer.  Loads that end while this runs are copied over after the switch."""
+        old = self._folder()
+        before = finished_writes(self.spark, old)
+        latest = self.rows().select(LOG_SCHEMA.names).withColumn("load", F.lit(COMPACTED))
+        new = replace_table(latest, self.dir, partition_by=["load"])
+        for name, ended in finished_writes(self.spark, old).items():
+            if before.get(name) != ended:
+                self.spark.read.schema(LOG_SCHEMA).parquet(f"{old}/{name}").write.mode("overwrite").parquet(f"{new}/{name}")
+        return new
 
 
 def resolve_latest(log: DataFrame) -> DataFrame:
-    """Latest write per id over a log with load numbers: greatest
-    (load, batch_id, written_at, data); a null data loses a full tie."""
-    order = [c for c in ("load", "batch_id", "written_at") if c in log.columns]
-    win = F.max(F.struct(*order, "data")).alias("_w")
-    return (log.groupBy("id").agg(win)
-            .select("id", "_w.data", *[F.col(f"_w.{c}") for c in order if c != "load"]))
+    """Latest write per id: greatest (load_no, batch_id, written_at, data); a null
+    data loses a full tie."""
+    last = F.max(F.struct("load_no", "batch_id", "written_at", "data")).alias("_w")
+    return log.groupBy("id").agg(last).select("id", "_w.data", "_w.batch_id", "_w.written_at", "_w.load_no")
 
 
 def cassandra_writer_options(keyspace: str, table: str) -> dict:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +62,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def replace_table(df: DataFrame, folder: str) -> str:
+def finished_writes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The sub-folders of ``folder`` that Spark has written completely, and when."""
+    fs, p = _fs(spark, f"{folder}/*/_SUCCESS")
+    return {st.getPath().getParent().getName(): st.getModificationTime() for st in fs.globStatus(p) or []}
+
+
+def replace_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Make ``df`` the content of the table in ``folder`` at once; returns its path.
 
     The rows go to a folder of their own, and one small file then names them as
@@ -69,13 +76,22 @@ def replace_table(df: DataFrame, folder: str) -> str:
     before leaves the table as it was.  Earlier contents stay until whoever runs the
     table removes their folders."""
     spark, name = df.sparkSession, f"rows-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(f"{folder}/{name}")
-    number = max((int(n[:-5]) for n in list_names(spark, f"{folder}/_current")), default=0) + 1
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+    number = max((int(n[:-5]) for n in _switches(spark, folder)), default=0) + 1
     write_json(spark, f"{folder}/_current/{number}.json", {"rows": name})
     return f"{folder}/{name}"
 
 
+def _switches(spark: SparkSession, folder: str) -> list[str]:
+    return [n for n in list_names(spark, f"{folder}/_current") if n.endswith(".json")]
+
+
+def current_folder(spark: SparkSession, folder: str) -> str | None:
+    """Where the content lies that ``replace_table`` last gave to the table in ``folder``."""
+    last = max(_switches(spark, folder), key=lambda n: int(n[:-5]), default=None)
+    return last and f"{folder}/{read_json(spark, f'{folder}/_current/{last}')['rows']}"
+
+
 def read_current(spark: SparkSession, folder: str) -> DataFrame:
     """The content that ``replace_table`` last gave to the table in ``folder``."""
-    last = max(int(n[:-5]) for n in list_names(spark, f"{folder}/_current"))
-    return spark.read.parquet(f"{folder}/{read_json(spark, f'{folder}/_current/{last}.json')['rows']}")
+    return spark.read.parquet(current_folder(spark, folder))
