@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tidewater.operators import keyed
-from tidewater.plans import keyed_jobs, topic_jobs
+from tidewater.plans import commit_jobs, keyed_jobs, topic_jobs
 from tidewater.sinks.storage import read_current
 
 from . import model
@@ -129,3 +129,31 @@ def test_payloads_become_documents(spark, folder, tmp_path):
     assert got == want
     rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
     assert {r.id: r.data for r in rejects} == {i: d for i, d in rows.items() if records[i] is None}
+
+
+def test_repair_stores_each_committed_message_once(spark, folder, tmp_path):
+    before = {r.id: r.data for r in keyed_jobs.keyed_table_sink(spark, folder).collect()}
+    log_ids = {r.id for r in spark.read.parquet(f"{folder}/keyed_writes.parquet").select("id").collect()}
+    differences = commit_jobs.keyed_source_reconciliation(spark, folder).collect()
+    sent = Counter(before.values())
+    sent.update({r.data: r.in_topic - r.in_table for r in differences})
+    got = keyed_jobs.keyed_table_repair(spark, folder, str(tmp_path)).collect()
+    assert Counter(r.data for r in got) == +sent
+    removed = {r.id: r.data for r in read_current(spark, f"{tmp_path}/removed").collect()}
+    added = [r for r in got if r.added]
+    assert {r.id: r.data for r in got if not r.added} | removed == before
+    assert len(got) - len(added) + len(removed) == len(before) and len({r.id for r in got}) == len(got)
+    assert not {r.data for r in added} & set(removed.values())
+    assert all(str(uuid.UUID(r.id)) == r.id and r.id not in log_ids for r in added)
+    again = keyed_jobs.keyed_table_repair(spark, folder, str(tmp_path)).collect()
+    assert {(r.id, r.data) for r in again} == {(r.id, r.data) for r in got} and not any(r.added for r in again)
+
+
+def test_repair_of_frequent_texts_and_empty_tables(spark):
+    rows = spark.createDataFrame([("a", None), ("b", None), ("c", ""), ("d", "x"), (None, "x")], "id string, data string")
+    sent = spark.createDataFrame([("0", None), ("1", "x"), ("2", "x"), ("3", "y"), ("4", "y")], "id string, data string")
+    changes = lambda a, b: Counter((r.data, r.change) for r in keyed.repaired(a, b).collect())
+    assert changes(rows, sent) == {(None, "none"): 1, (None, "removed"): 1, ("", "removed"): 1, ("x", "none"): 2, ("y", "added"): 2}
+    assert changes(rows.limit(0), sent) == {(None, "added"): 1, ("x", "added"): 2, ("y", "added"): 2}
+    assert set(changes(rows, sent.limit(0))) == {(None, "removed"), ("", "removed"), ("x", "removed")}
+    assert not changes(rows.limit(0), sent.limit(0))

@@ -11,11 +11,14 @@ cold one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.operators.common import bounded_broadcast
+from tidewater.operators.numbering import number_rows
 
 WRITE_COLUMNS = ["batch_id", "id", "data", "written_at"]
 
@@ -87,3 +90,28 @@ def erase_users(writes: DataFrame, users: list[int]) -> tuple[DataFrame, DataFra
     review = J.keep_rows(parsed, unclear).select(writes.columns)
     return writes.join(gone, "id", "left_anti").select(writes.columns), review.join(gone, "id", "left_anti").select(
         writes.columns)
+
+
+def repaired(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """(id, data, change) of a table that should hold each text (data) of ``messages``
+    (id, data) exactly as often as they do.
+
+    ``change`` is ``removed`` for a surplus row of ``rows`` (id, data), ``added`` for a
+    missing one, which gets a new random id, and ``none`` for all others; the ids of
+    messages only tell them apart.  Null is one
+    text.  The copies of a text are numbered on both sides, and whatever has no partner
+    of its number is surplus or missing, so a text of any frequency spreads over tasks."""
+    # Texts are compared by digest, so that long ones are not sorted.
+    key = F.sha2("data", 256)
+    sides = (rows.select("id", "data", key.alias("_text"), F.lit(True).alias("_stored"))
+             .unionByName(messages.select("id", "data", key.alias("_text"), F.lit(False).alias("_stored"))))
+    copies = number_rows(sides, ["_text", "_stored"], ["id"], "_copy")
+    pairs = copies.groupBy("_text", "_copy").agg(
+        F.max(F.when(F.col("_stored"), F.col("id"))).alias("id"), F.max("data").alias("data"),
+        F.bool_or("_stored").alias("_in_table"), F.bool_or(~F.col("_stored")).alias("_sent"))
+    # One random number for the whole run keeps a new id the same when a task runs again.
+    new_id = F.regexp_replace(F.md5(F.concat_ws(":", F.lit(uuid.uuid4().hex), F.coalesce("_text", F.lit("null")), "_copy")),
+                              "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-4$3-8$4-$5")
+    return pairs.select(
+        F.when(F.col("_in_table"), F.col("id")).otherwise(new_id).alias("id"), "data",
+        F.when(~F.col("_sent"), "removed").when(~F.col("_in_table"), "added").otherwise("none").alias("change"))

@@ -9,7 +9,7 @@ from tidewater.functions import json as J
 from tidewater.functions.ids import position_uuid
 from tidewater.functions.text import decode_utf8
 from tidewater.operators import keyed as ops
-from tidewater.operators.commits import latest_positions
+from tidewater.operators.commits import committed_texts, latest_positions
 from tidewater.operators.common import POSITION, TOPIC_PARTITION
 from tidewater.operators.topic import rate_limited_batches
 from tidewater.session import new_run_dir
@@ -29,6 +29,7 @@ __all__ = [
     "erase_user_ratings",
     "keyed_table_catch_up",
     "keyed_table_to_collection",
+    "keyed_table_repair",
 ]
 
 NAMESPACE = "flink_sink"
@@ -165,3 +166,24 @@ def keyed_table_to_collection(spark: SparkSession, folder: str, out_dir: str | N
     documents = parsed.where("document").select(F.col("id").alias("_id"), "data", "movie", "user_id", "rating")
     collection.insert_documents(documents, f"{out_dir}/documents")
     return collection.read_collection(spark, f"{out_dir}/documents").select(documents.columns)
+
+
+def keyed_table_repair(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       job_name: str = "topic_to_keyed_table") -> DataFrame:
+    """The keyed table with every message that ``job_name`` has committed stored once.
+
+    ``out_dir`` holds the repaired table, which starts from the stored write log and is
+    replaced at once; a further run repairs it again.  Surplus rows go to its sub-folder
+    ``removed``.  Returns (id, data, added), ``added`` for the rows that were missing."""
+    out_dir = out_dir or new_run_dir(spark, "keyed_table_repair")
+    known = path_exists(spark, f"{out_dir}/_current")
+    rows = read_current(spark, out_dir) if known else ops.latest_writes(_writes(spark, folder))
+    sent = committed_texts(read_table(spark, folder, STREAM_COMMITS), read_table(spark, folder, RATING_MESSAGES), job_name)
+    changes = new_run_dir(spark, "keyed_table_changes")
+    sent = sent.select(position_uuid(*map(F.col, POSITION)).alias("id"), "data")
+    ops.repaired(rows.select("id", "data"), sent).write.parquet(changes)
+    changes = spark.read.parquet(changes)
+    replace_table(changes.where("change = 'removed'").select("id", "data"), f"{out_dir}/removed")
+    replace_table(changes.where("change != 'removed'")
+                  .select("id", "data", (F.col("change") == "added").alias("added")), out_dir)
+    return read_current(spark, out_dir)
