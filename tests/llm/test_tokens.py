@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -69,5 +71,7 @@ def test_grammar_round_trip_and_random_access():
     made = token_files.compress(np.array(sum(docs, [])), starts)
     assert len(made.symbols) < starts[-1] / 4
     assert token_files.expand(made).tolist() == sum(docs, [])
+    left = Counter(pair for a, b in pairwise(made.starts) for pair in pairwise(made.symbols[a:b].tolist()))
+    assert max(left.values()) < token_files.LEAST_USES
     for i, doc in enumerate(docs):
         assert token_files.expand(made, i, i + 1).tolist() == doc

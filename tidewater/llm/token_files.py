@@ -9,8 +9,10 @@ without expanding the others.  The files are Parquet, one row for each shard.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,11 +27,11 @@ from tidewater.llm.columnar import (binary_parts, blocks, buckets_of, frame_byte
 from tidewater.operators.common import bounded_broadcast
 
 # Text bytes in a shard, or those of one document where it is longer.
-SHARD_BYTES = 8 << 20
-# Pairs replaced together, rounds at most, and the fewest uses worth a rule.
-PAIRS_A_ROUND, ROUNDS, LEAST_USES = 4096, 5, 32
-# Distinct words that the tokenizer gets as one text.
-_WORDS_AT_ONCE = 512
+SHARD_BYTES = 16 << 20
+# Pairs replaced together, and the fewest uses worth a rule.
+PAIRS_A_ROUND, LEAST_USES = 4096, 32
+# Distinct words that the tokenizer gets as one text, and texts in one call.
+_WORDS_AT_ONCE, _TEXTS_AT_ONCE = 64, 256
 
 _SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64()),
                     ("rules", pa.binary()), ("expansions", pa.binary()),
@@ -42,6 +44,21 @@ _SHARD_SQL = ("part int, shard int, n_ids long, rules binary, expansions binary,
 WordCoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+@lru_cache(1)
+def _tokenizer(text: str):
+    """The tokenizer that a JSON text describes, and the bytes of each token.  A worker
+    keeps it for its next task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
+    from tokenizers import Tokenizer
+    made = Tokenizer.from_str(text)
+    made.encode_special_tokens = True
+    # A byte-level vocabulary writes each byte as one character.
+    sizes = np.zeros(made.get_vocab_size(), np.int64)
+    for token, number in made.get_vocab().items():
+        sizes[number] = len(token)
+    return made, sizes
+
+
 def tokenizer_json(path: str) -> Callable[[], WordCoder]:
     """A coder for ``write_token_files`` from a byte-level tokenizers file.
     Strings of special tokens in a text are ordinary text."""
@@ -49,20 +66,15 @@ def tokenizer_json(path: str) -> Callable[[], WordCoder]:
         text = file.read()
 
     def coder() -> WordCoder:
-        from tokenizers import Tokenizer
-        made = Tokenizer.from_str(text)
-        made.encode_special_tokens = True
-        # A byte-level vocabulary writes each byte as one character.
-        sizes = np.zeros(made.get_vocab_size(), np.int64)
-        for token, number in made.get_vocab().items():
-            sizes[number] = len(token)
+        made, sizes = _tokenizer(text)
 
         def encode_all(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             ends, data = binary_parts(words)
             cuts = ends[:-1][~joins_on(ends, data) | (np.arange(len(words)) % _WORDS_AT_ONCE == 0)]
             raw = data.tobytes()
-            ids = [np.array(made.encode(raw[a:b].decode(), add_special_tokens=False).ids, np.uint32)
-                   for a, b in pairwise([*cuts.tolist(), len(raw)])]
+            texts = [raw[a:b].decode() for a, b in pairwise([*cuts.tolist(), len(raw)])]
+            ids = [np.array(found.ids, np.uint32) for at in range(0, len(texts), _TEXTS_AT_ONCE)
+                   for found in made.encode_batch_fast(texts[at:at + _TEXTS_AT_ONCE], add_special_tokens=False)]
             ids = np.concatenate(ids or [np.zeros(0, np.uint32)])
             # Tokens never cross words, so their bytes tell where each word ends.
             return ids, np.searchsorted(np.append(0, np.cumsum(sizes[ids])), ends)
@@ -86,39 +98,54 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> Grammar:
     """Re-Pair over the documents ``ids[starts[i]:starts[i + 1]]``.
 
     No pair spans two documents.  Each round counts the pairs, gives the most
-    frequent ones a symbol each, and replaces them from left to right."""
+    frequent ones a symbol each, and replaces them from left to right, until no pair
+    has ``LEAST_USES``.  A pair that is rare once stays so, so later rounds count only
+    what was frequent before and what stands beside a new symbol."""
     first = int(ids.max()) + 1 if len(ids) else 0
     symbols, last = ids.astype(np.int64), np.zeros(len(ids), bool)
     last[starts[1:][starts[1:] > starts[:-1]] - 1] = True
     size = np.ones(first, np.int64)
     rules: list[np.ndarray] = []
-    slots = 18
-    for _ in range(ROUNDS):
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        slot = (pairs * -7046029254386353131 >> 64 - slots) & (1 << slots) - 1
-        # A slot's uses bound those of its pairs.  One pair of each busy slot
-        # gets a rule; another pair of the slot waits for a later round.
+    slots, factor = 18, -7046029254386353131
+    live = np.flatnonzero(~last)
+    while len(live):
+        pairs = symbols[live] << 32 | symbols[live + 1]
+        slot = (pairs * factor >> 64 - slots) & (1 << slots) - 1
+        # A slot's uses bound those of its pairs.
         uses = np.bincount(slot, minlength=1 << slots)
+        frequent = uses[slot] >= LEAST_USES
+        live, pairs, slot = live[frequent], pairs[frequent], slot[frequent]
+        # One pair of each busy slot gets a rule, or is dropped if it is rare itself;
+        # another pair of the slot waits for a later round, where pairs meet others.
         floor = max(LEAST_USES, int(np.partition(uses, -PAIRS_A_ROUND)[-PAIRS_A_ROUND]))
-        often = np.flatnonzero((uses[slot] >= floor) & ~last[:-1])
+        often = np.flatnonzero(uses[slot] >= floor)
         pair_of = np.full(1 << slots, -1, np.int64)
         pair_of[slot[often]] = pairs[often]
-        at = often[pair_of[slot[often]] == pairs[often]]
-        busy = np.flatnonzero(np.bincount(slot[at], minlength=1 << slots) >= LEAST_USES)
-        if not len(busy):
-            break
+        shown = often[pair_of[slot[often]] == pairs[often]]
+        busy = np.flatnonzero(np.bincount(slot[shown], minlength=1 << slots) >= LEAST_USES)
         chosen, rule_of = pair_of[busy], np.full(1 << slots, -1, np.int64)
         rule_of[busy] = np.arange(len(busy))
-        at = at[rule_of[slot[at]] >= 0]
+        rule = rule_of[slot[shown]]
+        waits = np.zeros(len(symbols), bool)
+        waits[live] = True
+        waits[live[shown]] = False
+        at, rule = live[shown][rule >= 0], rule[rule >= 0]
+        factor = factor * 5 + 2 & (1 << 62) - 1 | 1
+        if not len(at):
+            live = np.flatnonzero(waits)
+            continue
         # In a run of overlapping pairs every other one is taken.
         new_run = np.append(True, np.diff(at) != 1)
         run_start = at[new_run][np.cumsum(new_run) - 1]
-        at = at[(at - run_start) % 2 == 0]
-        symbols[at] = len(size) + rule_of[slot[at]]
+        taken = (at - run_start) % 2 == 0
+        at, rule = at[taken], rule[taken]
+        symbols[at] = len(size) + rule
         last[at] = last[at + 1]
+        waits[at] = waits[np.maximum(at - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        symbols, last, waits = symbols[keep], last[keep], waits[keep]
+        live = np.flatnonzero(waits & ~last)
         both = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], 1)
         rules.append(both)
         size = np.append(size, size[both].sum(1))
