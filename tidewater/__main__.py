@@ -14,11 +14,11 @@ import sys
 
 
 def jobs() -> dict:
-    from tidewater.plans import (collection_jobs, commit_jobs, keyed_jobs, pipelines,
-                                 record_jobs, stream_jobs, topic_jobs)
+    from tidewater.plans import (collection_jobs, commit_jobs, keyed_jobs, pipelines, rating_jobs,
+                                 record_jobs, sample_jobs, stream_jobs, topic_jobs)
     found = {}
     for mod in (topic_jobs, record_jobs, commit_jobs, keyed_jobs, collection_jobs,
-                stream_jobs, pipelines):
+                rating_jobs, sample_jobs, stream_jobs, pipelines):
         for name in mod.__all__:
             found[name.removesuffix("_job")] = getattr(mod, name)
     return found
