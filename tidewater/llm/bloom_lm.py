@@ -65,7 +65,7 @@ def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
 def segment(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The packed bits of one bucket's n-grams, ``BITS`` for each entry."""
     levels = 1 + np.floor(np.log(counts) / np.log(LEVEL) + 1e-9).astype(np.int64)
-    size = int(levels.sum()) * BITS
+    size = -(-int(levels.sum()) * BITS // 8) * 8  # whole bytes, as readers see only those
     bits = np.zeros(size, np.uint8)
     for level in range(1, int(levels.max(initial=0)) + 1):
         for place in _places(grams[levels >= level], level, size):
