@@ -157,3 +157,14 @@ def test_repair_of_frequent_texts_and_empty_tables(spark):
     assert changes(rows.limit(0), sent) == {(None, "added"): 1, ("x", "added"): 2, ("y", "added"): 2}
     assert set(changes(rows, sent.limit(0))) == {(None, "removed"), ("", "removed"), ("x", "removed")}
     assert not changes(rows.limit(0), sent.limit(0))
+
+
+def test_repair_moves_only_texts_that_are_stored_too_often_or_too_seldom(spark, monkeypatch):
+    moved, number_rows = [], keyed.number_rows
+    monkeypatch.setattr(keyed, "number_rows", lambda df, *args: (moved.append(df.count()), number_rows(df, *args))[1])
+    rows = spark.range(1000).selectExpr("concat('r', id) id", "concat('text ', id div 2) data")
+    sent = spark.range(1, 1002).selectExpr("concat('m', id) id", "concat('text ', id div 2) data")
+    # A message that was read twice counts once.
+    found = keyed.repaired(rows, sent.union(sent)).groupBy("data", "change").count().where("change != 'none' or count != 2").collect()
+    assert set(map(tuple, found)) == {("text 0", "none", 1), ("text 0", "removed", 1), ("text 500", "added", 2)}
+    assert moved == [4]

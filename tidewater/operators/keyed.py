@@ -94,24 +94,31 @@ def erase_users(writes: DataFrame, users: list[int]) -> tuple[DataFrame, DataFra
 
 def repaired(rows: DataFrame, messages: DataFrame) -> DataFrame:
     """(id, data, change) of a table that should hold each text (data) of ``messages``
-    (id, data) exactly as often as they do.
+    (id, data) exactly as often as they do.  Messages of one id are copies and count once.
 
     ``change`` is ``removed`` for a surplus row of ``rows`` (id, data), ``added`` for a
-    missing one, which gets a new random id, and ``none`` for all others; the ids of
-    messages only tell them apart.  Null is one
-    text.  The copies of a text are numbered on both sides, and whatever has no partner
-    of its number is surplus or missing, so a text of any frequency spreads over tasks."""
-    # Texts are compared by digest, so that long ones are not sorted.
-    key = F.sha2("data", 256)
-    sides = (rows.select("id", "data", key.alias("_text"), F.lit(True).alias("_stored"))
-             .unionByName(messages.select("id", "data", key.alias("_text"), F.lit(False).alias("_stored"))))
-    copies = number_rows(sides, ["_text", "_stored"], ["id"], "_copy")
-    pairs = copies.groupBy("_text", "_copy").agg(
-        F.max(F.when(F.col("_stored"), F.col("id"))).alias("id"), F.max("data").alias("data"),
-        F.bool_or("_stored").alias("_in_table"), F.bool_or(~F.col("_stored")).alias("_sent"))
+    missing one, which gets a new random id, and ``none`` for all others.  Null is one
+    text.  Both sides are counted by the digests of their texts.  Where the counts differ,
+    the side that has more is numbered, and what lies beyond the other side's count is
+    surplus or missing; so most rows stay where they are, and a text of any frequency
+    spreads over tasks.  ``rows`` and ``messages`` are read more than once."""
+    text = F.coalesce(F.unhex(F.sha2("data", 256)), F.lit(b"")).alias("_text")
+    stored, sent = rows.select("id", "data", text), messages.select("id", "data", text)
+    counts = (stored.select("_text", F.lit(1).alias("_rows"), F.lit(0).alias("_messages"))
+              .unionByName(sent.select("id", "_text").distinct()
+                           .select("_text", F.lit(0).alias("_rows"), F.lit(1).alias("_messages")))
+              .groupBy("_text").agg(F.sum("_rows").alias("_rows"), F.sum("_messages").alias("_messages")))
+    unequal = bounded_broadcast(counts.where("_rows != _messages"))
+    compared = stored.join(unequal, "_text", "left")
+    surplus = F.coalesce(F.col("_rows") > F.col("_messages"), F.lit(False))
+    more = (compared.where(surplus).select("id", "data", "_text", F.col("_messages").alias("_enough"), F.lit(True).alias("_stored"))
+            .unionByName(sent.join(unequal, "_text").where("_rows < _messages").select(
+                "id", "data", "_text", F.col("_rows").alias("_enough"), F.lit(False).alias("_stored")).distinct()))
+    copies = number_rows(more, ["_text"], ["id"], "_copy")
+    beyond = F.col("_copy") >= F.col("_enough")
     # One random number for the whole run keeps a new id the same when a task runs again.
-    new_id = F.regexp_replace(F.md5(F.concat_ws(":", F.lit(uuid.uuid4().hex), F.coalesce("_text", F.lit("null")), "_copy")),
+    new_id = F.regexp_replace(F.md5(F.concat_ws(":", F.lit(uuid.uuid4().hex), F.hex("_text"), "_copy")),
                               "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-4$3-8$4-$5")
-    return pairs.select(
-        F.when(F.col("_in_table"), F.col("id")).otherwise(new_id).alias("id"), "data",
-        F.when(~F.col("_sent"), "removed").when(~F.col("_in_table"), "added").otherwise("none").alias("change"))
+    return (compared.where(~surplus).select("id", "data", F.lit("none").alias("change"))
+            .unionByName(copies.where("_stored").select("id", "data", F.when(beyond, "removed").otherwise("none").alias("change")))
+            .unionByName(copies.where(~F.col("_stored") & beyond).select(new_id.alias("id"), "data", F.lit("added").alias("change"))))

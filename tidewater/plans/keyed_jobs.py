@@ -9,7 +9,7 @@ from tidewater.functions import json as J
 from tidewater.functions.ids import position_uuid
 from tidewater.functions.text import decode_utf8
 from tidewater.operators import keyed as ops
-from tidewater.operators.commits import committed_texts, latest_positions
+from tidewater.operators.commits import committed_messages, latest_positions
 from tidewater.operators.common import POSITION, TOPIC_PARTITION
 from tidewater.operators.topic import rate_limited_batches
 from tidewater.session import new_run_dir
@@ -176,13 +176,15 @@ def keyed_table_repair(spark: SparkSession, folder: str, out_dir: str | None = N
     replaced at once; a further run repairs it again.  Surplus rows go to its sub-folder
     ``removed``.  Returns (id, data, added), ``added`` for the rows that were missing."""
     out_dir = out_dir or new_run_dir(spark, "keyed_table_repair")
-    known = path_exists(spark, f"{out_dir}/_current")
-    rows = read_current(spark, out_dir) if known else ops.latest_writes(_writes(spark, folder))
-    sent = committed_texts(read_table(spark, folder, STREAM_COMMITS), read_table(spark, folder, RATING_MESSAGES), job_name)
-    changes = new_run_dir(spark, "keyed_table_changes")
-    sent = sent.select(position_uuid(*map(F.col, POSITION)).alias("id"), "data")
-    ops.repaired(rows.select("id", "data"), sent).write.parquet(changes)
-    changes = spark.read.parquet(changes)
+    if path_exists(spark, f"{out_dir}/_current"):
+        rows = read_current(spark, out_dir)
+    else:
+        stored = new_run_dir(spark, "keyed_table_rows")
+        ops.latest_writes(_writes(spark, folder)).select("id", "data").write.parquet(stored)
+        rows = spark.read.parquet(stored)
+    sent = committed_messages(read_table(spark, folder, STREAM_COMMITS), read_table(spark, folder, RATING_MESSAGES), job_name)
+    sent = sent.select(position_uuid(*map(F.col, POSITION)).alias("id"), decode_utf8(F.col("value")).alias("data"))
+    changes = ops.repaired(rows.select("id", "data"), sent)
     replace_table(changes.where("change = 'removed'").select("id", "data"), f"{out_dir}/removed")
     replace_table(changes.where("change != 'removed'")
                   .select("id", "data", (F.col("change") == "added").alias("added")), out_dir)
