@@ -168,3 +168,24 @@ def test_repair_moves_only_texts_that_are_stored_too_often_or_too_seldom(spark,
     found = keyed.repaired(rows, sent.union(sent)).groupBy("data", "change").count().where("change != 'none' or count != 2").collect()
     assert set(map(tuple, found)) == {("text 0", "none", 1), ("text 0", "removed", 1), ("text 500", "added", 2)}
     assert moved == [4]
+
+
+def test_catch_up_reads_the_topic_once_for_all_batches(spark, tmp_path):
+    folder, jobs = str(tmp_path), []
+    spark.range(40).selectExpr("'t' topic", "0 partition", "id offset", "encode(string(id), 'UTF-8') value").write.parquet(
+        f"{folder}/rating_messages.parquet")
+    spark.sql("select 0L batch_id, 'a' id, 'old' data, now() written_at").write.parquet(f"{folder}/keyed_writes.parquet")
+    spark.sql("select 'other' job_name, 7L batch_id, 't' topic, 0 partition, 9L end_offset, now() committed_at").write.parquet(
+        f"{folder}/stream_commits.parquet")
+    for size in (40, 1):
+        spark.sparkContext.setJobGroup(f"{folder}-{size}", "catch up")
+        rows = keyed_jobs.keyed_table_catch_up(spark, folder, size, f"{folder}/{size}")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{folder}-{size}")))
+        assert rows.where("new").select("batch_id").distinct().count() == 40 // size
+    assert jobs[1] < jobs[0] + 20
+    # A commit that was cut off does not count.
+    keyed_jobs.keyed_table_catch_up(spark, folder, 1, f"{folder}/cut", most_batches=3)
+    (tmp_path / "cut" / "commits" / "9.json").write_text(
+        '[{"job_name": "topic_to_keyed_table", "batch_id": 9, "topic": "t", "partition": 0, "end_offset": 30}, {"job')
+    rows = keyed_jobs.keyed_table_catch_up(spark, folder, 1, f"{folder}/cut").where("new")
+    assert sorted(r.batch_id for r in rows.collect()) == list(range(1, 41))

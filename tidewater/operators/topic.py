@@ -8,6 +8,7 @@ a chunk edge through a small per-chunk table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
@@ -153,14 +154,16 @@ def partition_skew(messages: DataFrame) -> DataFrame:
         "busiest_hour", "busiest_hour_messages")
 
 
-def rate_limited_batches(messages: DataFrame, max_per_partition: int) -> DataFrame:
+def rate_limited_batches(messages: DataFrame, max_per_partition: int, keep: Sequence[str] = (),
+                         chunk: int = OFFSET_CHUNK) -> DataFrame:
     """Label each message with the micro-batch that carries it when every
     batch takes at most ``max_per_partition`` records per partition, in
-    offset order: message k (1-based) goes to batch floor((k-1)/m)."""
+    offset order: message k (1-based) goes to batch floor((k-1)/m).  The
+    columns ``keep`` stay beside the position."""
     if max_per_partition < 1:
         raise ValueError("max_per_partition must be at least 1")
-    ranked = offset_ranks(messages.select(*POSITION))
-    return ranked.select(*POSITION, F.floor((F.col("rank") - 1) / F.lit(max_per_partition))
+    ranked = offset_ranks(messages.select(*POSITION, *keep), chunk)
+    return ranked.select(*POSITION, *keep, F.floor((F.col("rank") - 1) / F.lit(max_per_partition))
                          .cast("bigint").alias("batch_no"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,12 @@ from tidewater.functions.ids import position_uuid
 from tidewater.functions.text import decode_utf8
 from tidewater.operators import keyed as ops
 from tidewater.operators.commits import committed_messages, latest_positions
-from tidewater.operators.common import POSITION, TOPIC_PARTITION
+from tidewater.operators.common import OFFSET_CHUNK, POSITION, TOPIC_PARTITION, bounded_broadcast
 from tidewater.operators.topic import rate_limited_batches
 from tidewater.session import new_run_dir
 from tidewater.sinks import collection
 from tidewater.sinks.keyed_table import KeyedTable
-from tidewater.sinks.storage import list_names, path_exists, read_current, replace_table
+from tidewater.sinks.storage import path_exists, read_current, replace_table, write_json
 from tidewater.sources.tables import (COMMIT_SCHEMA, KEYED_WRITES, RATING_MESSAGES, STREAM_COMMITS,
                                       read_table)
 
@@ -104,8 +106,9 @@ def keyed_table_catch_up(spark: SparkSession, folder: str, max_per_partition: in
     """Load the messages that a stopped job has left, in batches of at most
     ``max_per_partition`` messages for each topic partition.
 
-    The job goes on where its commit log ends, and every batch commits its own end
-    offsets once its rows are stored.  Under ``root`` lie the table, which starts with
+    The job goes on where its commit log ends.  One pass over the topic writes the rows of
+    all batches aside; batch by batch, they then become part of the table, and the batch
+    commits its own end offsets.  Under ``root`` lie the table, which starts with
     the rows stored before, and the new commits; a run with the same ``root`` goes on
     after the last committed batch.  A batch that was stored but not committed is
     written again in the same place with the same ids.  ``most_batches`` stops early.
@@ -117,34 +120,33 @@ def keyed_table_catch_up(spark: SparkSession, folder: str, max_per_partition: in
         table.load(before, 0)
     newest = before.agg(F.max("batch_id")).first()[0]
 
-    # Where each partition goes on, and which offsets each batch takes.
-    commits = read_table(spark, folder, STREAM_COMMITS).select(COMMIT_SCHEMA.names)
-    own = [f"{root}/commits/{name}" for name in list_names(spark, f"{root}/commits")
-           if path_exists(spark, f"{root}/commits/{name}/_SUCCESS")]
-    done = spark.read.schema(COMMIT_SCHEMA).parquet(*own) if own else commits.limit(0)
+    # Where each partition goes on, and which batch takes each message.
+    commits, log = read_table(spark, folder, STREAM_COMMITS).select(COMMIT_SCHEMA.names), f"{root}/commits"
+    # A commit that was cut off while it was written does not count.
+    done = (spark.read.schema(COMMIT_SCHEMA).json(log, mode="DROPMALFORMED") if path_exists(spark, log)
+            else commits.limit(0))
     positions = latest_positions(commits.union(done).where(F.col("job_name") == job_name))
-    last = (done if own else positions).agg(F.max("batch_id")).first()[0]
-    last = max(x for x in (last, None if own else newest, -1) if x is not None)
-    left = (messages.select(*POSITION).join(positions.select(*TOPIC_PARTITION, "end_offset"), TOPIC_PARTITION, "left")
+    last = done.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        last = max(x for x in (positions.agg(F.max("batch_id")).first()[0], newest, -1) if x is not None)
+    left = (messages.select(*POSITION, "value")
+            .join(bounded_broadcast(positions.select(*TOPIC_PARTITION, "end_offset")), TOPIC_PARTITION, "left")
             .where(F.col("offset") >= F.coalesce("end_offset", F.lit(0))))
-    plan = f"{root}/plans/after-{last}"
-    (rate_limited_batches(left, max_per_partition).groupBy(*TOPIC_PARTITION, (F.col("batch_no") + last + 1).alias("batch_id"))
-     .agg(F.min("offset").alias("first"), F.max("offset").alias("last")).write.mode("overwrite").parquet(plan))
-    ranges = spark.read.parquet(plan)
-
-    final = ranges.agg(F.max("batch_id")).first()[0]
-    final = last if final is None else final if most_batches is None else min(final, last + most_batches)
-    for batch_id in range(last + 1, final + 1):
-        batch = ranges.where(F.col("batch_id") == batch_id)
-        low, high = batch.agg(F.min("first"), F.max("last")).first()
-        rows = (messages.where(F.col("offset").between(low, high)).select(*POSITION, "value")
-                .join(F.broadcast(batch), TOPIC_PARTITION).where(F.col("offset").between(F.col("first"), F.col("last")))
-                .select(*POSITION, "value").distinct())
-        table.load(rows.select(position_uuid(*map(F.col, POSITION)).alias("id"), decode_utf8(F.col("value")).alias("data"),
-                               F.lit(batch_id).alias("batch_id")), batch_id + 1)
-        (batch.select(F.lit(job_name).alias("job_name"), "batch_id", *TOPIC_PARTITION, (F.col("last") + 1).alias("end_offset"),
-                      F.current_timestamp().alias("committed_at"))
-         .write.mode("overwrite").parquet(f"{root}/commits/batch={batch_id}"))
+    # Smaller chunks than for positions alone, since each is sorted with its payloads.
+    batches = (rate_limited_batches(left, max_per_partition, ["value"], OFFSET_CHUNK // 8)
+               .withColumn("batch_id", F.col("batch_no") + last + 1))
+    if most_batches is not None:
+        batches = batches.where(F.col("batch_id") <= last + most_batches)
+    prepared = table.prepare_loads(batches.select(
+        position_uuid(*map(F.col, POSITION)).alias("id"), decode_utf8(F.col("value")).alias("data"), "batch_id"),
+        F.col("batch_id") + 1)
+
+    ends = batches.groupBy("batch_id", *TOPIC_PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
+    for batch in (ends.groupBy("batch_id").agg(F.collect_list(F.struct(*TOPIC_PARTITION, "end_offset")).alias("ends"))
+                  .orderBy("batch_id").toLocalIterator()):
+        table.load_prepared(prepared, batch.batch_id + 1)
+        commit = {"job_name": job_name, "batch_id": batch.batch_id, "committed_at": datetime.now(timezone.utc).isoformat()}
+        write_json(spark, f"{log}/{batch.batch_id}.json", [commit | end.asDict() for end in batch.ends], overwrite=True)
     return table.rows().select("id", "data", "batch_id", (F.col("batch_id") > (-1 if newest is None else newest)).alias("new"))
 
 

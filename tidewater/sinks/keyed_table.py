@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import re
 import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sinks.storage import (current_folder, finished_writes, list_names, path_exists, read_json,
-                                     replace_table, write_json)
+from tidewater.sinks.storage import (current_folder, finished_writes, list_names, mark_finished, move_folder,
+                                     path_exists, read_json, replace_table, write_json)
 
 SAFE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 KEYED_COLUMNS = ["id", "data"]
@@ -80,23 +81,47 @@ class KeyedTable:
         return self
 
     # -- writing ----------------------------------------------------------
-    def load(self, rows: DataFrame, load_no: int) -> None:
-        """Write rows (id, data[, batch_id, written_at]) as load ``load_no``;
-        writing the same number again replaces that load's rows."""
+    @staticmethod
+    def _log_rows(rows: DataFrame, load_no: Column) -> DataFrame:
         cols = rows.columns
-        out = rows.select(
+        return rows.select(
             "id", "data",
-            (F.col("batch_id") if "batch_id" in cols else F.lit(load_no)).cast("bigint")
+            (F.col("batch_id") if "batch_id" in cols else load_no).cast("bigint")
             .alias("batch_id"),
             (F.col("written_at") if "written_at" in cols else F.current_timestamp())
             .alias("written_at"),
-            F.lit(int(load_no)).cast("bigint").alias("load_no"))
+            load_no.cast("bigint").alias("load_no"))
+
+    def load(self, rows: DataFrame, load_no: int) -> None:
+        """Write rows (id, data[, batch_id, written_at]) as load ``load_no``;
+        writing the same number again replaces that load's rows."""
+        out = self._log_rows(rows, F.lit(int(load_no)))
         written = None
         # If a compaction has replaced the content meanwhile, the rows go there too.
         while written != (folder := self._folder()):
             out.write.mode("overwrite").parquet(f"{folder}/load={int(load_no)}")
             written = folder
 
+    def prepare_loads(self, rows: DataFrame, load_no: Column) -> str:
+        """Write the rows of many small loads in one job, each load into a folder of its
+        own that is not yet part of the table; returns their common folder."""
+        path = f"{self.dir}/prepared-{uuid.uuid4().hex[:12]}"
+        out = self._log_rows(rows, load_no).withColumn("load", F.col("load_no"))
+        out.repartition("load").write.partitionBy("load").parquet(path)
+        mark_finished(self.spark, [f"{path}/{n}" for n in list_names(self.spark, path) if n.startswith("load=")])
+        return path
+
+    def load_prepared(self, path: str, load_no: int) -> None:
+        """Make one load of ``prepare_loads`` part of the table, at once, as ``load`` does."""
+        folder, name = self._folder(), f"load={int(load_no)}"
+        written = f"{path}/{name}"
+        if not path_exists(self.spark, f"{folder}/{name}"):
+            move_folder(self.spark, written, f"{folder}/{name}")
+            if self._folder() == folder:
+                return
+            written = f"{folder}/{name}"  # a compaction has replaced the content meanwhile
+        self.load(self.spark.read.schema(LOG_SCHEMA).parquet(written), load_no)
+
     def load_batch(self, rows: DataFrame, batch_id: int, progress_dir: str) -> None:
         """Write a stream's micro-batch as the table's newest load.
 

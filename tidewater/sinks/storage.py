@@ -6,13 +6,19 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+@lru_cache(1)
+def _path_class(jvm):
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _path_class(spark.sparkContext._jvm)(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -51,6 +57,25 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(text)
 
 
+def mark_finished(spark: SparkSession, folders: Sequence[str]) -> None:
+    """Mark folders as completely written, as Spark marks the folder of a job."""
+    def mark(folder: str) -> None:
+        fs, p = _fs(spark, f"{folder}/_SUCCESS")
+        fs.create(p, True).close()
+
+    with ThreadPoolExecutor(8) as pool:  # each call mostly waits for the file system
+        list(pool.map(mark, folders))
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another place, where nothing may be yet.  No row is written again."""
+    fs, old = _fs(spark, source)
+    _, new = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under a file or folder (one summary call)."""
     fs, p = _fs(spark, path)
