@@ -9,9 +9,10 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tidewater.llm import bpe, token_files
+from tidewater.llm import bpe, columnar, token_files
 
 # Texts made up for the test: white space of all kinds, several scripts, repeated and null ids.
 ODD = [(1, "a  b   c \n d\t e"), (2, None), (3, ""), (4, " lead trail "), (5, "x  y 　 z 日本 “q”   k"),
@@ -75,3 +76,23 @@ def test_grammar_round_trip_and_random_access():
     assert max(left.values()) < token_files.LEAST_USES
     for i, doc in enumerate(docs):
         assert token_files.expand(made, i, i + 1).tolist() == doc
+
+
+@pytest.mark.parametrize("kept", [0, 3, 1000])
+def test_words_of_earlier_shards_are_not_encoded_again(monkeypatch, kept):
+    monkeypatch.setattr(token_files, "_KEPT_WORDS", kept)
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        coder = token_files._Tokenizer(file.read())
+    encode_new, asked = coder.encode_new, []
+    monkeypatch.setattr(coder, "encode_new", lambda words: asked.append(words.to_pylist()) or encode_new(words))
+    # Texts made up for the test: stops after words and digits, and words that come back.
+    for text in ["One word, one word. At 3.14, it's U.S.A.!?", "one word; it's né, x.y...", "", "one word, at 3,000. 日本."]:
+        _, codes, distinct, _ = columnar.pieces(pa.array([text.encode()], pa.large_binary()), at_stops=True)
+        ids, begins = coder.encode_all(distinct)
+        got = [i for code in codes for i in ids[begins[code]:begins[code + 1]].tolist()]
+        assert got == coder.made.encode(text, add_special_tokens=False).ids
+    words = [word for call in asked for word in call]
+    assert b" word," not in words and words.count(b" word") == (1 if kept else 3)
+    assert kept < 1000 or len(words) == len(set(words))
+    coder.encode_all(pa.array([b"x" * 1000], pa.large_binary()))
+    assert len(coder.words) <= kept and b"x" * 1000 not in coder.words.to_pylist()

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 32 << 20
 
 _VISIBLE = np.array([b > 32 and b != 0xC2 and not 0xE1 <= b <= 0xE3 for b in range(256)])
+_LETTER_OR_DIGIT = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+_STOP = np.array([b in b",.;:!?" for b in range(256)])
 _LOWER = bytes(range(256)).lower().translate(bytes(32 if 9 <= b <= 13 else b for b in range(256)))
 
 
@@ -153,8 +155,10 @@ def words(texts: pa.Array) -> Words:
     return Words(np.searchsorted(at, ends), codes, distinct, at)
 
 
-def pieces(texts: pa.Array) -> Words:
-    """Whole texts cut before each space that a visible character follows.
+def pieces(texts: pa.Array, at_stops: bool = False) -> Words:
+    """Whole texts cut before each space that a visible character follows, and with
+    ``at_stops`` also between an ASCII letter or digit and one of ``,.;:!?``, so that a
+    word before a comma is no word of its own.
 
     No match of a byte-level tokenizer's split pattern crosses such a place,
     so encoding the pieces one by one equals encoding the text.  Lead bytes
@@ -166,6 +170,9 @@ def pieces(texts: pa.Array) -> Words:
     filled = ends[:-1] < ends[1:]
     starts[ends[1:][filled] - 1] = False
     starts[ends[:-1][filled]] = True
+    if at_stops:
+        stops = np.flatnonzero(_STOP[data[1:]]) + 1
+        starts[stops[_LETTER_OR_DIGIT[data[stops - 1]]]] = True
     at = np.flatnonzero(starts)
     codes, distinct = _coded(np.append(at, len(data)), data)
     return Words(np.searchsorted(at, ends), codes, distinct, at)

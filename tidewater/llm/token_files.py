@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ SHARD_BYTES = 16 << 20
 PAIRS_A_ROUND, LEAST_USES = 4096, 32
 # Distinct words that the tokenizer gets as one text, and texts in one call.
 _WORDS_AT_ONCE, _TEXTS_AT_ONCE = 64, 256
+# How many words' ids a worker keeps for its next shards, and the most bytes of such a word.
+_KEPT_WORDS, _KEPT_BYTES = 1 << 19, 32
 
 _SHARD = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("n_ids", pa.int64()),
                     ("rules", pa.binary()), ("expansions", pa.binary()),
@@ -44,19 +47,61 @@ _SHARD_SQL = ("part int, shard int, n_ids long, rules binary, expansions binary,
 WordCoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+class _Tokenizer:
+    """The tokenizer that a JSON text describes.  It keeps the ids of the words that it
+    has encoded, since most words of a shard were in earlier ones too."""
+
+    def __init__(self, text: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
+        from tokenizers import Tokenizer
+        self.made = Tokenizer.from_str(text)
+        self.made.encode_special_tokens = True
+        # The bytes of each token; a byte-level vocabulary writes each byte as one character.
+        self.sizes = np.zeros(self.made.get_vocab_size(), np.int64)
+        for token, number in self.made.get_vocab().items():
+            self.sizes[number] = len(token)
+        self.words = pa.array([], pa.large_binary())
+        self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What a ``WordCoder`` returns, all from the tokenizer."""
+        ends, data = binary_parts(words)
+        cuts = ends[:-1][~joins_on(ends, data) | (np.arange(len(words)) % _WORDS_AT_ONCE == 0)]
+        raw = data.tobytes()
+        texts = [raw[a:b].decode() for a, b in pairwise([*cuts.tolist(), len(raw)])]
+        ids = [np.array(found.ids, np.uint32) for at in range(0, len(texts), _TEXTS_AT_ONCE)
+               for found in self.made.encode_batch_fast(texts[at:at + _TEXTS_AT_ONCE], add_special_tokens=False)]
+        ids = np.concatenate(ids or [np.zeros(0, np.uint32)])
+        # Tokens never cross words, so their bytes tell where each word ends.
+        return ids, np.searchsorted(np.append(0, np.cumsum(self.sizes[ids])), ends)
+
+    def encode_all(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What a ``WordCoder`` returns; only words that are not kept are encoded."""
+        place = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
+        new = np.flatnonzero(place < 0)
+        place = place.astype(np.int64)
+        place[new] = len(self.words) + np.arange(len(new))
+        new_words = words.take(pa.array(new))
+        ids, begins = self.encode_new(new_words)
+        all_words = pa.concat_arrays([self.words, new_words])
+        all_ids = np.concatenate([self.ids, ids])
+        all_begins = np.append(self.begins[:-1], begins + len(self.ids))
+
+        def ids_of(picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sizes = np.diff(all_begins)
+            return gather(all_ids, all_begins[:-1], sizes, picks), np.append(0, np.cumsum(sizes[picks]))
+
+        # When there are too many, those of this shard are the likeliest in the next.
+        kept = np.arange(len(all_words)) if len(all_words) <= _KEPT_WORDS else place
+        kept = kept[pc.binary_length(all_words).to_numpy()[kept] <= _KEPT_BYTES][:_KEPT_WORDS]
+        self.words, (self.ids, self.begins) = all_words.take(pa.array(kept)), ids_of(kept)
+        return ids_of(place)
+
+
 @lru_cache(1)
-def _tokenizer(text: str):
-    """The tokenizer that a JSON text describes, and the bytes of each token.  A worker
-    keeps it for its next task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each core has a task of its own
-    from tokenizers import Tokenizer
-    made = Tokenizer.from_str(text)
-    made.encode_special_tokens = True
-    # A byte-level vocabulary writes each byte as one character.
-    sizes = np.zeros(made.get_vocab_size(), np.int64)
-    for token, number in made.get_vocab().items():
-        sizes[number] = len(token)
-    return made, sizes
+def _tokenizer(text: str) -> _Tokenizer:
+    """A worker keeps its tokenizer for its next task."""
+    return _Tokenizer(text)
 
 
 def tokenizer_json(path: str) -> Callable[[], WordCoder]:
@@ -64,24 +109,7 @@ def tokenizer_json(path: str) -> Callable[[], WordCoder]:
     Strings of special tokens in a text are ordinary text."""
     with open(path, encoding="utf-8") as file:
         text = file.read()
-
-    def coder() -> WordCoder:
-        made, sizes = _tokenizer(text)
-
-        def encode_all(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ends, data = binary_parts(words)
-            cuts = ends[:-1][~joins_on(ends, data) | (np.arange(len(words)) % _WORDS_AT_ONCE == 0)]
-            raw = data.tobytes()
-            texts = [raw[a:b].decode() for a, b in pairwise([*cuts.tolist(), len(raw)])]
-            ids = [np.array(found.ids, np.uint32) for at in range(0, len(texts), _TEXTS_AT_ONCE)
-                   for found in made.encode_batch_fast(texts[at:at + _TEXTS_AT_ONCE], add_special_tokens=False)]
-            ids = np.concatenate(ids or [np.zeros(0, np.uint32)])
-            # Tokens never cross words, so their bytes tell where each word ends.
-            return ids, np.searchsorted(np.append(0, np.cumsum(sizes[ids])), ends)
-
-        return encode_all
-
-    return coder
+    return lambda: _tokenizer(text).encode_all
 
 
 class Grammar(NamedTuple):
@@ -100,61 +128,68 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> Grammar:
     No pair spans two documents.  Each round counts the pairs, gives the most
     frequent ones a symbol each, and replaces them from left to right, until no pair
     has ``LEAST_USES``.  A pair that is rare once stays so, so later rounds count only
-    what was frequent before and what stands beside a new symbol."""
-    first = int(ids.max()) + 1 if len(ids) else 0
-    symbols, last = ids.astype(np.int64), np.zeros(len(ids), bool)
-    last[starts[1:][starts[1:] > starts[:-1]] - 1] = True
+    what was frequent before and what stands beside a new symbol.  Symbols keep their
+    places and know their neighbours', so a round costs what it counts."""
+    first, count = int(ids.max()) + 1 if len(ids) else 0, len(ids)
+    symbols, gone = ids.astype(np.int32), np.zeros(count + 1, bool)
+    # ``count`` comes after the last symbol of a document.
+    after = np.arange(1, count + 1, dtype=np.int32)
+    after[starts[1:][starts[1:] > starts[:-1]] - 1] = count
+    before = np.maximum(np.arange(-1, count, dtype=np.int32), 0)
     size = np.ones(first, np.int64)
     rules: list[np.ndarray] = []
     slots, factor = 18, -7046029254386353131
-    live = np.flatnonzero(~last)
+    live = np.flatnonzero(after < count)
     while len(live):
-        pairs = symbols[live] << 32 | symbols[live + 1]
+        pairs = symbols[live].astype(np.int64) << 32 | symbols[after[live]]
         slot = (pairs * factor >> 64 - slots) & (1 << slots) - 1
         # A slot's uses bound those of its pairs.
         uses = np.bincount(slot, minlength=1 << slots)
-        frequent = uses[slot] >= LEAST_USES
-        live, pairs, slot = live[frequent], pairs[frequent], slot[frequent]
+        frequent = np.flatnonzero((uses >= LEAST_USES)[slot])
+        live = live[frequent]  # one by one, so that fewer large arrays exist at once
+        pairs = pairs[frequent]
+        slot = slot[frequent]
         # One pair of each busy slot gets a rule, or is dropped if it is rare itself;
         # another pair of the slot waits for a later round, where pairs meet others.
-        floor = max(LEAST_USES, int(np.partition(uses, -PAIRS_A_ROUND)[-PAIRS_A_ROUND]))
-        often = np.flatnonzero(uses[slot] >= floor)
+        most = uses[uses >= LEAST_USES]
+        floor = np.partition(most, -PAIRS_A_ROUND)[-PAIRS_A_ROUND] if len(most) > PAIRS_A_ROUND else LEAST_USES
+        often = np.flatnonzero((uses >= floor)[slot])
+        slot, pairs = slot[often], pairs[often]
         pair_of = np.full(1 << slots, -1, np.int64)
-        pair_of[slot[often]] = pairs[often]
-        shown = often[pair_of[slot[often]] == pairs[often]]
-        busy = np.flatnonzero(np.bincount(slot[shown], minlength=1 << slots) >= LEAST_USES)
+        pair_of[slot] = pairs
+        shown = pair_of[slot] == pairs
+        at, slot = live[often[shown]], slot[shown]
+        busy = np.flatnonzero(np.bincount(slot, minlength=1 << slots) >= LEAST_USES)
         chosen, rule_of = pair_of[busy], np.full(1 << slots, -1, np.int64)
         rule_of[busy] = np.arange(len(busy))
-        rule = rule_of[slot[shown]]
-        waits = np.zeros(len(symbols), bool)
+        rule = rule_of[slot]
+        waits = np.zeros(count + 1, bool)
         waits[live] = True
-        waits[live[shown]] = False
-        at, rule = live[shown][rule >= 0], rule[rule >= 0]
+        waits[at] = False
+        at, rule = at[rule >= 0], rule[rule >= 0]
         factor = factor * 5 + 2 & (1 << 62) - 1 | 1
-        if not len(at):
-            live = np.flatnonzero(waits)
-            continue
-        # In a run of overlapping pairs every other one is taken.
-        new_run = np.append(True, np.diff(at) != 1)
-        run_start = at[new_run][np.cumsum(new_run) - 1]
-        taken = (at - run_start) % 2 == 0
-        at, rule = at[taken], rule[taken]
-        symbols[at] = len(size) + rule
-        last[at] = last[at + 1]
-        waits[at] = waits[np.maximum(at - 1, 0)] = True
-        keep = np.ones(len(symbols), bool)
-        keep[at + 1] = False
-        symbols, last, waits = symbols[keep], last[keep], waits[keep]
-        live = np.flatnonzero(waits & ~last)
-        both = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], 1)
-        rules.append(both)
-        size = np.append(size, size[both].sum(1))
-    filled = starts[1:] > starts[:-1]
-    ends = np.zeros(len(starts), np.int64)
-    ends[1:][filled] = np.flatnonzero(last) + 1
+        if len(at):
+            # In a run of overlapping pairs every other one is taken.
+            right, place = after[at], np.arange(len(at), dtype=np.int32)
+            run_start = place.copy()
+            run_start[1:][right[:-1] == at[1:]] = 0
+            taken = np.flatnonzero((place - np.maximum.accumulate(run_start) & 1) == 0)
+            at, right, rule = at[taken], right[taken], rule[taken]
+            symbols[at] = len(size) + rule
+            after[at] = behind = after[right]
+            before[behind] = at
+            gone[right] = True
+            waits[at] = waits[before[at]] = True
+            waits[right] = False
+            both = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], 1)
+            rules.append(both)
+            size = np.append(size, size[both].sum(1))
+        live = np.flatnonzero(waits[:count])
+        live = live[after[live] < count]
+    kept = ~gone[:count]
     return Grammar(first, np.concatenate(rules or [np.zeros((0, 2), np.int64)]).astype(np.uint32),
-                   size[first:].astype(np.uint32), symbols.astype(np.uint32),
-                   np.maximum.accumulate(ends))
+                   size[first:].astype(np.uint32), symbols[kept].astype(np.uint32),
+                   np.append(0, np.cumsum(kept))[starts])
 
 
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -185,7 +220,7 @@ def write_token_files(docs: DataFrame, coder: Callable[[], WordCoder], path: str
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all, part = coder(), TaskContext.get().partitionId()
         for shard, table in enumerate(blocks(batches, max_bytes=SHARD_BYTES)):
-            bounds, codes, distinct, _ = pieces(table["text"])
+            bounds, codes, distinct, _ = pieces(table["text"], at_stops=True)
             found, begins = encode_all(distinct)
             sizes = np.diff(begins)
             ids = gather(found, begins[:-1], sizes, codes)
