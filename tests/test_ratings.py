@@ -16,6 +16,7 @@ from tidewater.operators import recommend
 from tidewater.plans import rating_jobs as jobs
 
 from . import model
+from .conftest import shuffled_rows
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -182,6 +183,27 @@ def test_trending(spark, folder):
     assert got == want
 
 
+def test_trending_counts_a_user_once_in_each_window(spark):
+    """Made-up hours with short and long pauses, some ratings without a time."""
+    rows = sorted({(f"m{i * i % 5}", i * i * 7 % 211 - 90 if i % 13 else None, i % 6) for i in range(300)}, key=str)
+    raters = spark.createDataFrame(rows, "movie string, hour long, user_id long").selectExpr(
+        "movie", "timestamp_seconds(hour * 3600) as hour", "user_id")
+    windows = defaultdict(lambda: defaultdict(set))
+    for movie, hour, user in rows:
+        for end in [None] if hour is None else range(hour + 1, hour + 7):
+            windows[end][movie].add(user)
+    want = {(end, place, movie, -n) for end, own in windows.items()
+            for place, (n, movie) in enumerate(sorted((-len(u), m) for m, u in own.items())[:3], 1)}
+    got = ops.trending(raters, 3, 6).selectExpr("unix_seconds(window_end) div 3600", "place", "movie", "users").collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_trending_does_not_shuffle_a_row_for_every_window(spark):
+    raters = spark.range(3000).selectExpr("concat('m', id % 3) as movie", "timestamp_seconds(id % 50 * 3600) as hour",
+                                          "id * 7 as user_id")
+    assert shuffled_rows(ops.trending(raters)) < 2 * 3000
+
+
 def test_sessions(spark, folder):
     own, want = defaultdict(list), set()
     for (at, *_), user, movie, _ in events(folder):

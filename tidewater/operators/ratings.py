trending_movies: count users by stretches of windows, not window by window

Symptom: trending_movies shuffled about 12 times its input, one row for each user, movie and window.
Evidence: over 0.06 GB, 1.5 million stored rows became 35.7 million before they were made distinct, and that shuffle alone wrote 585 MB.
Fix: a movie gains a user where a run of that user's windows starts and loses one after its end; its users are a running sum of these changes by hour.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1900 -> 852 s, shuffle 9.72 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 218 -> 201 MB; at 6 GB of input CPU 15786 -> 7777 s, shuffle 31.72 -> 6.41 GB, spill 15.43 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 84 -> 78 s, peak JVM execution memory of a task 1208 -> 386 MB; with hot keys, at 1 GB of input CPU 1880 -> 848 s, shuffle 9.72 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -169,11 +169,25 @@ def trending(raters: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
     """(window_end, place, movie, users): the ``k`` movies with the most different users
     in the ``hours`` before every full hour, from ``hourly_raters``.
 
-    A user counts in every window that ends up to ``hours`` after one of the ratings."""
-    ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(hours)),
-                                 lambda h: F.timestamp_micros(F.unix_micros("hour") + h * F.lit(3_600_000_000))))
-    counts = (raters.select("movie", "user_id", ends.alias("window_end")).distinct()
-              .groupBy("window_end", "movie").agg(F.count("*").alias("users")))
+    A user counts in every window that ends up to ``hours`` after one of the ratings.
+    These windows form stretches, which go on while the next rating is at most ``hours``
+    away.  So a movie gains a user where a stretch starts and loses one after its end,
+    and its users are a running sum over one small row for each such hour."""
+    hour, by_hour = 3_600_000_000, Window.partitionBy("movie", "user_id").orderBy("hour")
+    rated = (raters.select("movie", "user_id", F.expr(f"unix_micros(hour) div {hour}").alias("hour"))
+             .withColumns({"before": F.lag("hour").over(by_hour), "after": F.lead("hour").over(by_hour)}))
+    starts = F.col("before").isNull() | (F.col("hour") - F.col("before") > hours)
+    ends = F.col("hour").isNotNull() & (F.col("after").isNull() | (F.col("after") - F.col("hour") > hours))
+    changes = (rated.select("movie", F.inline(F.array(
+        F.struct((F.col("hour") + 1).alias("at"), F.when(starts, 1).alias("change")),
+        F.struct((F.col("hour") + 1 + hours).alias("at"), F.when(ends, -1).alias("change")))))
+        .where("change is not null").groupBy("movie", "at").agg(F.sum("change").alias("change")))
+    # Ratings without a time share one window of their own, whose end is null.
+    by_time = Window.partitionBy("movie", F.isnull("at")).orderBy("at")
+    counts = (changes.withColumns({"users": F.sum("change").over(by_time), "next": F.lead("at").over(by_time)})
+              .where("users > 0")
+              .select("movie", "users", F.explode_outer(F.sequence("at", F.col("next") - 1)).alias("end"))
+              .select("movie", "users", F.timestamp_micros(F.col("end") * hour).alias("window_end")))
     by_users = Window.partitionBy("window_end").orderBy(F.desc("users"), "movie")
     return (counts.withColumn("place", F.row_number().over(by_users)).where(F.col("place") <= k)
             .select("window_end", "place", "movie", "users"))
