@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -129,6 +130,20 @@ def test_payloads_become_documents(spark, folder, tmp_path):
     assert got == want
     rejects = spark.read.parquet(f"{tmp_path}/rejects").collect()
     assert {r.id: r.data for r in rejects} == {i: d for i, d in rows.items() if records[i] is None}
+    # Rejects are stored apart, so that neither part is read for the other.
+    assert spark.read.parquet(f"{tmp_path}/parsed/document=false").count() == len(rejects)
+
+
+@pytest.mark.parametrize("kind", ["documents", "rejects", "none"])
+def test_all_payloads_of_one_kind(spark, tmp_path, kind):
+    """Made-up writes; a row without an id becomes a document with a new one."""
+    rows = [(1, i, "{}" if kind == "documents" else "{", datetime(2026, 3, 2)) for i in ("a", "b", None)]
+    writes = spark.createDataFrame(rows, "batch_id long, id string, data string, written_at timestamp")
+    (writes.limit(0) if kind == "none" else writes).write.parquet(f"{tmp_path}/in/keyed_writes.parquet")
+    found = keyed_jobs.keyed_table_to_collection(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    ids = {r._id for r in found}
+    assert len(ids) == len(found) == (3 if kind == "documents" else 0) and None not in ids
+    assert spark.read.parquet(f"{tmp_path}/out/rejects").count() == (3 if kind == "rejects" else 0)
 
 
 def test_repair_stores_each_committed_message_once(spark, folder, tmp_path):

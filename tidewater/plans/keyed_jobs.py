keyed_table_to_collection: store documents and rejects apart, check ids alone

Symptom: keyed_table_to_collection read all parsed payloads again to find the few rejected ones, and whole documents to look for repeated ids.
Evidence: over 0.06 GB, scans read 5,862,133 rows for an input of 1,189,277 writes.
Fix: parsed rows are written in two parts, so each later step reads only its own; the check for repeated ids reads the ids that were given and no other column.
Effect: at 1 GB of input CPU 920 -> 806 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.15 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3955 -> 3757 s, shuffle 9.89 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 28.43 -> 18.95 GB, longest task 45 -> 54 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 915 -> 866 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.15 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -17,7 +17,7 @@ from tidewater.operators.topic import rate_limited_batches
 from tidewater.session import new_run_dir
 from tidewater.sinks import collection
 from tidewater.sinks.keyed_table import KeyedTable
-from tidewater.sinks.storage import path_exists, read_current, replace_table, write_json
+from tidewater.sinks.storage import path_exists, read_current, replace_table, write_in_two, write_json
 from tidewater.sources.tables import (COMMIT_SCHEMA, KEYED_WRITES, RATING_MESSAGES, STREAM_COMMITS,
                                       read_table)
 
@@ -160,10 +160,9 @@ def keyed_table_to_collection(spark: SparkSession, folder: str, out_dir: str | N
     out_dir = out_dir or new_run_dir(spark, "keyed_table_to_collection")
     rows = ops.latest_writes(_writes(spark, folder)).select("id", "data")
     parsed = J.with_field_types(J.parse_records(rows, "data", binary=False), ["movie", "user_id", "rating"])
-    parsed.select("id", "data", F.coalesce(F.col(J.RECORD), F.lit(False)).alias("document"),
-                  J.field_string("movie").alias("movie"), J.field_bigint("user_id").alias("user_id"),
-                  J.field_double("rating").alias("rating")).write.parquet(f"{out_dir}/parsed")
-    parsed = spark.read.parquet(f"{out_dir}/parsed")
+    parsed = write_in_two(parsed.select(
+        "id", "data", F.coalesce(F.col(J.RECORD), F.lit(False)).alias("document"), J.field_string("movie").alias("movie"),
+        J.field_bigint("user_id").alias("user_id"), J.field_double("rating").alias("rating")), "document", f"{out_dir}/parsed")
     parsed.where("not document").select("id", "data").write.parquet(f"{out_dir}/rejects")
     documents = parsed.where("document").select(F.col("id").alias("_id"), "data", "movie", "user_id", "rating")
     collection.insert_documents(documents, f"{out_dir}/documents")

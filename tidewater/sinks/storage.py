@@ -93,6 +93,23 @@ def finished_writes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {st.getPath().getParent().getName(): st.getModificationTime() for st in fs.globStatus(p) or []}
 
 
+def write_in_two(df: DataFrame, flag: str, folder: str) -> DataFrame:
+    """Write ``df`` with the rows where boolean column ``flag`` holds apart from the others,
+    and return the stored table, of which a filter on ``flag`` reads only one part.
+
+    Each task keeps a file open for both parts, so its rows need no sort by ``flag``.
+    Row groups of half the usual size keep the memory of two files at that of one."""
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, "2")
+    try:
+        df.write.partitionBy(flag).option("parquet.block.size", 64 << 20).parquet(folder)
+    finally:
+        conf.set(name, before)
+    # With a schema, a part without rows is no error.
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def replace_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
     """Make ``df`` the content of the table in ``folder`` at once; returns its path.
 
