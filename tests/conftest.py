@@ -80,23 +80,24 @@ def spark_rows(df) -> Counter:
     return out
 
 
-def shuffled_rows(df) -> int:
-    """How many rows all shuffles of a Spark frame write when it is computed."""
+def shuffled(df, metric: str = "shuffleRecordsWritten") -> int:
+    """How many rows all shuffles of a Spark frame write when it is computed; bytes
+    with ``dataSize``."""
     conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
     adaptive = conf.get(name)
     conf.set(name, "false")  # a plan without stages to look into
     try:
         df = df.select("*")
         df.collect()
-        plans, rows = [df._jdf.queryExecution().executedPlan()], 0
+        plans, total = [df._jdf.queryExecution().executedPlan()], 0
     finally:
         conf.set(name, adaptive)
     while plans:
         plan = plans.pop()
         if plan.nodeName() == "Exchange":
-            rows += plan.metrics().apply("shuffleRecordsWritten").value()
+            total += plan.metrics().apply(metric).value()
         plans += [plan.children().apply(i) for i in range(plan.children().size())]
-    return rows
+    return total
 
 
 def duck_rows(sql: str, folder: str) -> Counter:

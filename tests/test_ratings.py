@@ -16,7 +16,7 @@ from tidewater.operators import recommend
 from tidewater.plans import rating_jobs as jobs
 
 from . import model
-from .conftest import shuffled_rows
+from .conftest import shuffled
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -93,6 +93,14 @@ def test_similar_movies(spark, monkeypatch, folder, part):
     assert got == want
 
 
+def test_similar_movies_does_not_shuffle_titles_of_pairs(spark, tmp_path):
+    """Made-up titles of 1,000 letters."""
+    spark.range(3000).selectExpr("id % 100 as user_id", "rpad('m' || id div 100, 1000, 'x') as movie").write.parquet(f"{tmp_path}/in")
+    found = ops.similar_movies(spark.read.parquet(f"{tmp_path}/in"), 1)
+    assert shuffled(found, "dataSize") < 3000 * 1000 / 2
+    assert {(r.place, r.shared_users, r.similarity) for r in found.collect()} == {(1, 100, 1.0)} and found.count() == 30
+
+
 def test_recommendations(spark, odd, monkeypatch, tmp_path):
     monkeypatch.setattr(recommend, "BLOCK_MOVIES", 500)
     monkeypatch.setattr(recommend, "BLOCK_USERS", 3000)
@@ -201,7 +209,7 @@ def test_trending_counts_a_user_once_in_each_window(spark):
 def test_trending_does_not_shuffle_a_row_for_every_window(spark):
     raters = spark.range(3000).selectExpr("concat('m', id % 3) as movie", "timestamp_seconds(id % 50 * 3600) as hour",
                                           "id * 7 as user_id")
-    assert shuffled_rows(ops.trending(raters)) < 2 * 3000
+    assert shuffled(ops.trending(raters)) < 2 * 3000
 
 
 def test_sessions(spark, folder):

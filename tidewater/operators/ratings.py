similar_movies: count pairs of movies by short ids instead of titles

Symptom: similar_movies spent much of its CPU time on pairs of titles, which it hashed, compared and shuffled as texts.
Evidence: over 0.06 GB, the stage that pairs each user's movies took 13 s of JVM CPU and wrote 128 MB.
Fix: each movie gets a stored id, pairs are made and counted by these, and titles return in the joins that already add the numbers of users.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1338 -> 1068 s, shuffle 1.20 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 53 -> 46 s, peak JVM execution memory of a task 370 -> 269 MB; at 6 GB of input CPU 8468 -> 6232 s, shuffle 4.14 -> 3.52 GB, spill 0.25 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 497 -> 286 s, peak JVM execution memory of a task 571 -> 437 MB; with hot keys, at 1 GB of input CPU 1299 -> 1128 s, shuffle 1.20 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 59 -> 53 s, peak JVM execution memory of a task 370 -> 269 MB.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import json as J
 from tidewater.functions.text import movie_key, non_ascii, tidy_text, utc_date, utc_floor
 from tidewater.operators.common import POSITION
+from tidewater.session import new_run_dir
 
 RATING_FIELDS = ["movie", "user_id", "rating"]
 
@@ -76,29 +77,34 @@ def similar_movies(current: DataFrame, k: int = 10) -> DataFrame:
     """(movie, place, other_movie, shared_users, similarity): for every movie the ``k``
     others with the largest share of common users among the users of either.
 
-    Ties go to the smaller title.  A movie that shares no user has no row."""
-    rated = current.select("user_id", "movie")
-    sizes = (rated.groupBy("user_id").agg(F.count("*").alias("n")).where("n > 1")
+    Ties go to the smaller title.  A movie that shares no user has no row.  A user's
+    movies make many pairs, so these are counted by short ids instead of titles."""
+    path = new_run_dir(current.sparkSession, "movie_ids")
+    # Stored, so that a task that runs again sees the same ids.
+    (current.groupBy("movie").agg(F.count("*").alias("users"))
+     .withColumn("id", F.monotonically_increasing_id()).write.parquet(path))
+    movies = current.sparkSession.read.parquet(path)
+    rated = current.select("user_id", "movie").join(movies.select("movie", "id"), "movie").select("user_id", "id")
+    sizes = (current.groupBy("user_id").agg(F.count("*").alias("n")).where("n > 1")
              .select("user_id", F.ceil(F.col("n") / PART_MOVIES).cast("int").alias("parts")))
     lists = (rated.join(sizes, "user_id")
-             .withColumn("part", F.pmod(F.xxhash64("movie"), F.col("parts")).cast("int"))
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .groupBy("user_id", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-             .agg(F.collect_list(F.struct("part", "movie")).alias("movies")))
+             .agg(F.collect_list(F.struct("part", "id")).alias("movies")))
     # Within one part all pairs count, between two parts only those across.
     pairs = (lists.select("a", "b", "movies", F.explode("movies").alias("one"))
              .select("a", "b", "one", F.explode("movies").alias("two"))
-             .where("one.movie < two.movie and (a = b or one.part != two.part)")
-             .groupBy(F.col("one.movie").alias("one"), F.col("two.movie").alias("two"))
+             .where("one.id < two.id and (a = b or one.part != two.part)")
+             .groupBy(F.col("one.id").alias("one"), F.col("two.id").alias("two"))
              .agg(F.count("*").alias("shared_users")))
-    users = rated.groupBy("movie").agg(F.count("*").alias("users"))
     either = F.col("users_one") + F.col("users_two") - F.col("shared_users")
-    found = (pairs.join(users.withColumnsRenamed({"movie": "one", "users": "users_one"}), "one")
-             .join(users.withColumnsRenamed({"movie": "two", "users": "users_two"}), "two")
+    found = (pairs.join(movies.withColumnsRenamed({"id": "one", "movie": "movie_one", "users": "users_one"}), "one")
+             .join(movies.withColumnsRenamed({"id": "two", "movie": "movie_two", "users": "users_two"}), "two")
              .withColumn("similarity", F.col("shared_users") / either)
              .select("shared_users", "similarity", F.explode(F.array(
-                 F.struct(F.col("one").alias("movie"), F.col("two").alias("other_movie")),
-                 F.struct(F.col("two").alias("movie"), F.col("one").alias("other_movie")))).alias("pair")))
+                 F.struct(F.col("movie_one").alias("movie"), F.col("movie_two").alias("other_movie")),
+                 F.struct(F.col("movie_two").alias("movie"), F.col("movie_one").alias("other_movie")))).alias("pair")))
     by_likeness = Window.partitionBy("movie").orderBy(F.desc("similarity"), "other_movie")
     return (found.select("pair.*", "shared_users", "similarity")
             .withColumn("place", F.row_number().over(by_likeness)).where(F.col("place") <= k)
